@@ -102,6 +102,60 @@ def ranked_distances(xs: Sequence[Column], centers: Sequence[Sequence[float]]) -
     )
 
 
+def sql_double(x: float) -> str:
+    """A Spark SQL double literal that round-trips ``x`` exactly."""
+    return "(" + repr(float(x)).replace("e", "E") + "D)"
+
+
+def distance_sql(xs: Sequence[str], center: Sequence[str]) -> str:
+    """SQL for the squared distance between two vectors given as SQL terms."""
+    terms = [f"(({x} - {c}) * ({x} - {c}))" for x, c in zip(xs, center, strict=True)]
+    out = terms[0]
+    for t in terms[1:]:
+        out = f"({out} + {t})"
+    return out
+
+
+def nearest_sql(xs: Sequence[str], centers: Sequence[Sequence[str]]) -> tuple[list[str], str, str]:
+    """SQL for labelling a point with its nearest centre, ties to the lowest id.
+
+    Returns ``(distances, dmin, cid)``: one squared-distance expression per
+    centre, the smallest of them (``least`` over plain doubles), and the id of
+    the first centre at that distance (a ``CASE`` over the distances).  Run the
+    distances in one projection and the other two over its output: every
+    distance is then computed once, and nothing but double arithmetic and
+    comparisons reaches the generated code.  Each expression is one string,
+    so building it costs one call into the JVM however many centres there are.
+    """
+    distances = [distance_sql(xs, c) for c in centers]
+    return distances, _least([f"_d{j}" for j in range(len(centers))]), _first_at([f"_d{j}" for j in range(len(centers))])
+
+
+def _least(names: Sequence[str]) -> str:
+    return names[0] if len(names) == 1 else "least(" + ", ".join(names) + ")"
+
+
+def _first_at(names: Sequence[str], dmin: str = "_dmin") -> str:
+    if len(names) == 1:
+        return "0"
+    return "CASE " + " ".join(f"WHEN {n} = {dmin} THEN {j}" for j, n in enumerate(names)) + " END"
+
+
+def label_columns(df, xs: Sequence[str], centers: Sequence[Sequence[float]], keep: Sequence[str]):
+    """``df`` reduced to ``keep`` plus ``_dmin`` and ``_cid`` under fixed centres.
+
+    Centres are double literals; use for one-off labelling, where the plan
+    is built once.
+    """
+    lit = [[sql_double(v) for v in c] for c in centers]
+    distances, dmin, cid = nearest_sql(xs, lit)
+    with_d = df.select(*keep, *[F.expr(d).alias(f"_d{j}") for j, d in enumerate(distances)])
+    names = [f"_d{j}" for j in range(len(centers))]
+    return with_d.select(*keep, F.expr(dmin).alias("_dmin"), *names).select(
+        *keep, "_dmin", F.expr(cid).cast("int").alias("_cid")
+    )
+
+
 def md5_rank(seed: str | int, key: Column) -> Column:
     """Reproducible pseudo-random rank: lower-case hex MD5 of ``seed:key``.
 

@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from centroidal.functions.vectors import coord_names, nearest, squared_distance
+from centroidal.functions.vectors import coord_names, nearest, nearest_sql, squared_distance
 from centroidal.session import default_parallelism, join_path, list_dir, persist
 
 DEFAULT_TOL = 1e-3
@@ -73,6 +73,7 @@ class PointSet:
         if weight_col:
             cols.append(F.col(weight_col).cast("long").alias(weight_col))
         cols.append(F.size(feats).alias("_size"))
+        cols.append(F.lit(0).alias("_b"))
         prepared = df.select(*cols)
         if prepared.rdd.getNumPartitions() < default_parallelism(spark):
             # Small inputs arrive in a few large partitions; spread them once
@@ -144,22 +145,63 @@ class PassStats:
     sse: float
 
 
+def _model_table(spark: SparkSession, models: Sequence[tuple[int, Sequence[Vector]]]) -> DataFrame:
+    """The centres of a pass as one row: ``_b = 0`` and ``_cs``, all coordinates in order.
+
+    The points carry the same ``_b``, so a broadcast hash join hands every
+    point the centres (k x d numbers, a few kilobytes).  The generated code
+    depends only on how many centres there are, not on their values, so it is
+    compiled once and reused by every iteration instead of recompiled as the
+    centres move.
+    """
+    values = [float(v) for _, cs in models for c in cs for v in c]
+    schema = T.StructType(
+        [
+            T.StructField("_b", T.IntegerType(), False),
+            T.StructField("_cs", T.ArrayType(T.DoubleType(), False), False),
+        ]
+    )
+    return spark.createDataFrame([(0, values)], schema)
+
+
 def _pass(points: PointSet, models: Sequence[tuple[int, Sequence[Vector]]]) -> dict[int, PassStats]:
     """One labelling-and-aggregation job for a set of models."""
-    xs = points.columns()
-    w = points.weight()
     total_terms = sum(len(c) for _, c in models) * points.dim
     if total_terms > MAX_UNROLLED_TERMS:
         return _pass_arrays(points, models)
+    spark = points.df.sparkSession
+    xs = points.coords
+    dim = points.dim
+    extra = [points.weight_col] if points.weight_col else []
+    joined = points.df.join(F.broadcast(_model_table(spark, models)), "_b")
+    dist_cols, dmin_cols, cid_cols = [], [], []
+    base = 0
+    for g, (_, cs) in enumerate(models):
+        centre_terms = [[f"_cs[{(base + j) * dim + i}]" for i in range(dim)] for j in range(len(cs))]
+        base += len(cs)
+        distances, _, _ = nearest_sql(xs, centre_terms)
+        names = [f"_d{g}_{j}" for j in range(len(cs))]
+        dist_cols += [F.expr(d).alias(n) for d, n in zip(distances, names, strict=True)]
+        least = names[0] if len(names) == 1 else "least(" + ", ".join(names) + ")"
+        dmin_cols.append(F.expr(least).alias(f"_dmin{g}"))
+        case = "0" if len(names) == 1 else (
+            "CASE " + " ".join(f"WHEN {n} = _dmin{g} THEN {j}" for j, n in enumerate(names)) + " END"
+        )
+        cid_cols.append(F.expr(case).alias(f"_cid{g}"))
+    all_d = [c for c in (f"_d{g}_{j}" for g, (_, cs) in enumerate(models) for j in range(len(cs)))]
+    step1 = joined.select(*xs, *extra, *dist_cols)
+    step2 = step1.select(*xs, *extra, *dmin_cols, *all_d)
+    step3 = step2.select(*xs, *extra, *[f"_dmin{g}" for g in range(len(models))], *cid_cols)
     if len(models) == 1:
-        labelled = points.df.select(
-            F.lit(0).alias("_g"), nearest(xs, models[0][1]).alias("_m"), *xs, *([w] if w is not None else [])
+        labelled = step3.select(
+            F.lit(0).alias("_g"), F.struct(F.col("_dmin0").alias("d"), F.col("_cid0").alias("c")).alias("_m"),
+            *xs, *extra,
         )
     else:
-        arr = F.array(*[F.struct(F.lit(i).alias("g"), nearest(xs, c).alias("m")) for i, (_, c) in enumerate(models)])
-        labelled = points.df.select(
-            F.inline(arr).alias("_g", "_m"), *xs, *([w] if w is not None else [])
-        )
+        arr = "array(" + ", ".join(
+            f"named_struct('g', {g}, 'm', named_struct('d', _dmin{g}, 'c', _cid{g}))" for g in range(len(models))
+        ) + ")"
+        labelled = step3.select(F.inline(F.expr(arr)).alias("_g", "_m"), *xs, *extra)
     return _aggregate(labelled, points, models)
 
 
