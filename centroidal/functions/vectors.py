@@ -128,31 +128,32 @@ def nearest_sql(xs: Sequence[str], centers: Sequence[Sequence[str]]) -> tuple[li
     so building it costs one call into the JVM however many centres there are.
     """
     distances = [distance_sql(xs, c) for c in centers]
-    return distances, _least([f"_d{j}" for j in range(len(centers))]), _first_at([f"_d{j}" for j in range(len(centers))])
+    names = [f"_lbl_d{j}" for j in range(len(centers))]
+    return distances, _least(names), _first_at(names)
 
 
 def _least(names: Sequence[str]) -> str:
     return names[0] if len(names) == 1 else "least(" + ", ".join(names) + ")"
 
 
-def _first_at(names: Sequence[str], dmin: str = "_dmin") -> str:
+def _first_at(names: Sequence[str], dmin: str = "_lbl_dmin") -> str:
     if len(names) == 1:
         return "0"
     return "CASE " + " ".join(f"WHEN {n} = {dmin} THEN {j}" for j, n in enumerate(names)) + " END"
 
 
 def label_columns(df, xs: Sequence[str], centers: Sequence[Sequence[float]], keep: Sequence[str]):
-    """``df`` reduced to ``keep`` plus ``_dmin`` and ``_cid`` under fixed centres.
+    """``df`` reduced to ``keep`` plus ``_lbl_dmin`` and ``_lbl_cid`` under fixed centres.
 
     Centres are double literals; use for one-off labelling, where the plan
     is built once.
     """
     lit = [[sql_double(v) for v in c] for c in centers]
     distances, dmin, cid = nearest_sql(xs, lit)
-    with_d = df.select(*keep, *[F.expr(d).alias(f"_d{j}") for j, d in enumerate(distances)])
-    names = [f"_d{j}" for j in range(len(centers))]
-    return with_d.select(*keep, F.expr(dmin).alias("_dmin"), *names).select(
-        *keep, "_dmin", F.expr(cid).cast("int").alias("_cid")
+    names = [f"_lbl_d{j}" for j in range(len(centers))]
+    with_d = df.select(*keep, *[F.expr(d).alias(n) for d, n in zip(distances, names, strict=True)])
+    return with_d.select(*keep, F.expr(dmin).alias("_lbl_dmin"), *names).select(
+        *keep, "_lbl_dmin", F.expr(cid).cast("int").alias("_lbl_cid")
     )
 
 

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from centroidal.functions.vectors import nearest, ranked_distances, squared_distance
+from centroidal.functions.vectors import label_columns, nearest, ranked_distances, squared_distance
 
 Centers = Sequence[Sequence[float]]
 
@@ -50,7 +50,7 @@ def with_checked_coords(df: DataFrame, features_col: str, dim: int) -> tuple[Dat
     that follows stays small enough for whole-stage code generation even
     with many centres.
     """
-    names = [f"_x{i}" for i in range(dim)]
+    names = [f"_lbl_x{i}" for i in range(dim)]
     coords = checked_coords(F.col(features_col), dim)
     out = df.select("*", *[c.alias(n) for c, n in zip(coords, names, strict=True)])
     return out, [F.col(n) for n in names]
@@ -69,11 +69,11 @@ def assign_clusters(
     """
     dim = _dim_of(centers)
     with_coords, xs = with_checked_coords(points, features_col, dim)
-    m = nearest(xs, [tuple(c) for c in centers])
-    return with_coords.withColumn("_m", m).select(
+    labelled = label_columns(with_coords, [f"_lbl_x{i}" for i in range(dim)], centers, keep=points.columns)
+    return labelled.select(
         *points.columns,
-        F.col("_m.c").cast("int").alias(cluster_col),
-        F.col("_m.d").alias(distance_col),
+        F.col("_lbl_cid").alias(cluster_col),
+        F.col("_lbl_dmin").alias(distance_col),
     )
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from centroidal.functions.vectors import nearest
+from centroidal.functions.vectors import nearest_sql, sql_double
 from centroidal.operators.assign import assign_clusters, with_checked_coords
 from centroidal.operators.lloyd import (
     DEFAULT_MAX_ITER,
@@ -108,18 +108,38 @@ class KMeansResult:
         All models label a row in the same projection; the rows fan out with
         ``inline`` afterwards, so the input is scanned once.
         """
-        df, xs = with_checked_coords(df, features_col, self.dim)
+        df, _ = with_checked_coords(df, features_col, self.dim)
+        xs = [f"_lbl_x{i}" for i in range(self.dim)]
+        keys = sorted(self.runs)
+        dist_cols, dmin_cols, cid_cols, all_d = [], [], [], []
+        for g, key in enumerate(keys):
+            lits = [[sql_double(v) for v in c] for c in self.runs[key].centers]
+            distances, _, _ = nearest_sql(xs, lits)
+            names = [f"_d{g}_{j}" for j in range(len(lits))]
+            all_d += names
+            dist_cols += [F.expr(d).alias(n) for d, n in zip(distances, names, strict=True)]
+            dmin_cols.append(F.expr(names[0] if len(names) == 1 else f"least({', '.join(names)})").alias(f"_dmin{g}"))
+            case = "0" if len(names) == 1 else (
+                "CASE " + " ".join(f"WHEN {n} = _dmin{g} THEN {j}" for j, n in enumerate(names)) + " END"
+            )
+            cid_cols.append(F.expr(case).alias(f"_cid{g}"))
+        step = df.select(*keep, *dist_cols).select(*keep, *dmin_cols, *all_d)
+        step = step.select(*keep, *[f"_dmin{g}" for g in range(len(keys))], *cid_cols)
         per_model = F.array(
             *[
-                F.struct(F.lit(key).cast(self.key_type).alias("_key"), nearest(xs, run.centers).alias("_m"))
-                for key, run in sorted(self.runs.items())
+                F.struct(
+                    F.lit(key).cast(self.key_type).alias("_key"),
+                    F.col(f"_cid{g}").cast("int").alias("_c"),
+                    F.col(f"_dmin{g}").alias("_d"),
+                )
+                for g, key in enumerate(keys)
             ]
         )
-        return df.select(*keep, F.inline(per_model)).select(
+        return step.select(*keep, F.inline(per_model)).select(
             F.col("_key").alias(self.key_name or "model"),
             *keep,
-            F.col("_m.c").cast("int").alias("cluster_id"),
-            F.col("_m.d").alias("distance_sq"),
+            F.col("_c").alias("cluster_id"),
+            F.col("_d").alias("distance_sq"),
         )
 
 

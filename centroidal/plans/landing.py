@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from centroidal.functions.numbers import JAVA_DOUBLE_PATTERN
 from centroidal.operators import cleaning
 from centroidal.operators.stats import feature_profile as profile_features
 from centroidal.plans.common import DIM, load_lines, load_valid_points
@@ -63,3 +64,57 @@ def approx_distinct_vectors(spark: SparkSession, folder: str, rsd: float = 0.01)
 def read_points_from_text(spark: SparkSession, lines: DataFrame) -> DataFrame:
     """Strictly parsed vectors of comma-separated number lines: ``features``."""
     return parse_point_lines(lines)
+
+
+# ---------------------------------------------------------------------------
+# The cleaning rule in plain SQL (DuckDB dialect, 1-based lists), used to
+# check the DataFrame plans above on small tables.
+
+_FIELDS_SQL = r"""
+WITH split AS (
+    SELECT file_path, line_no, arrived_at, value,
+           string_split(regexp_replace(value, ',+$', ''), ',') AS f
+    FROM raw_lines
+),
+judged AS (
+    SELECT *,
+           len(f) >= 4
+           AND regexp_full_match(f[2], '[\x00-\x20]*{num}[\x00-\x20]*')
+           AND regexp_full_match(f[3], '[\x00-\x20]*{num}[\x00-\x20]*')
+           AND regexp_full_match(f[4], '[\x00-\x20]*{num}[\x00-\x20]*') AS kept
+    FROM split
+)""".replace("{num}", JAVA_DOUBLE_PATTERN)
+
+KEPT_LINES_SQL = _FIELDS_SQL + """
+SELECT file_path, line_no, value FROM judged WHERE coalesce(kept, false)"""
+
+CLEAN_RECORDS_SQL = _FIELDS_SQL + """
+SELECT file_path, line_no, f[2] || ',' || f[3] || ',' || f[4] AS value FROM judged WHERE coalesce(kept, false)"""
+
+DROPPED_LINES_SQL = _FIELDS_SQL + r"""
+SELECT file_path, line_no, value,
+       CASE WHEN regexp_full_match(value, '[\x00-\x20]*') THEN 'blank'
+            WHEN len(f) < 4 THEN 'too_few_fields'
+            ELSE 'not_numeric' END AS reason
+FROM judged WHERE NOT coalesce(kept, false)"""
+
+PROJECTED_FIELDS_SQL = _FIELDS_SQL + """
+SELECT file_path, line_no, f[2] AS f1, f[3] AS f2, f[4] AS f3 FROM judged"""
+
+LANDING_FILE_PROFILE_SQL = _FIELDS_SQL + """
+SELECT file_path, min(arrived_at) AS arrived_at, count(*) AS lines,
+       count(*) FILTER (WHERE coalesce(kept, false)) AS kept,
+       count(*) FILTER (WHERE NOT coalesce(kept, false)) AS dropped,
+       count(*) - count(DISTINCT (line_no, value)) AS repeated
+FROM judged GROUP BY file_path"""
+
+FEATURE_PROFILE_SQL = """
+WITH valid AS (
+    SELECT features FROM points
+    WHERE len(features) = 3 AND isfinite(features[1]) AND isfinite(features[2]) AND isfinite(features[3])
+),
+dims AS (SELECT unnest([0, 1, 2]) AS dim)
+SELECT CAST(dim AS INTEGER) AS dim, count(*) AS n, min(features[dim + 1]) AS min_value,
+       max(features[dim + 1]) AS max_value, avg(features[dim + 1]) AS mean,
+       stddev_pop(features[dim + 1]) AS stddev
+FROM valid, dims GROUP BY dim"""

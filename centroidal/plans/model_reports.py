@@ -66,8 +66,8 @@ def center_nearest_match(spark: SparkSession, folder: str) -> DataFrame:
 def assignment_changes(spark: SparkSession, folder: str) -> DataFrame:
     """How rows move between clusters when saved set 3 replaces saved set 2."""
     points = load_valid_points(spark, folder)
-    both = assign_clusters(points, load_model(spark, folder, 2), cluster_col="from_cluster", distance_col="_d2")
-    both = assign_clusters(both, load_model(spark, folder, 3), cluster_col="to_cluster", distance_col="_d3")
+    both = assign_clusters(points, load_model(spark, folder, 2), cluster_col="from_cluster", distance_col="_dist_from")
+    both = assign_clusters(both, load_model(spark, folder, 3), cluster_col="to_cluster", distance_col="_dist_to")
     return both.groupBy("from_cluster", "to_cluster").agg(F.count(F.lit(1)).alias("n"))
 
 
@@ -196,3 +196,135 @@ def chunked_members(labelled: DataFrame, chunk: int = MEMBER_CHUNK) -> DataFrame
 def score_points(spark: SparkSession, folder: str) -> DataFrame:
     """Every valid row labelled by saved set 2: ``point_id, cluster_id, distance_sq``."""
     return assign_clusters_query(spark, folder)
+
+
+# ---------------------------------------------------------------------------
+# The same reports in plain SQL (DuckDB dialect, 1-based arrays), used to
+# check the DataFrame plans above on small tables.
+
+_VALID_ROWS_SQL = """
+valid AS (
+    SELECT row_number() OVER () AS rid, point_id, source_code, features, observed_at
+    FROM points
+    WHERE len(features) = 3
+      AND isfinite(features[1]) AND isfinite(features[2]) AND isfinite(features[3])
+)"""
+
+_NEAREST_SQL = """
+model AS (SELECT DISTINCT cluster_id, center FROM center_sets WHERE set_id = {set_id}),
+dist AS (
+    SELECT v.rid, v.point_id, v.source_code, v.features, v.observed_at, m.cluster_id,
+           ((v.features[1] - m.center[1]) * (v.features[1] - m.center[1])
+            + (v.features[2] - m.center[2]) * (v.features[2] - m.center[2]))
+            + (v.features[3] - m.center[3]) * (v.features[3] - m.center[3]) AS distance_sq
+    FROM valid v, model m
+),
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY rid ORDER BY distance_sq, cluster_id) AS pos FROM dist
+),
+labelled AS (SELECT * FROM ranked WHERE pos = 1)"""
+
+
+def _labelled_sql(set_id: int) -> str:
+    return "WITH" + _VALID_ROWS_SQL + "," + _NEAREST_SQL.format(set_id=set_id)
+
+
+NEAREST_CENTRE_SQL = _labelled_sql(2) + """
+SELECT point_id, CAST(cluster_id AS INTEGER) AS cluster_id, distance_sq FROM labelled"""
+
+CENTRE_DISTANCES_SQL = _labelled_sql(1) + """
+SELECT point_id, CAST(cluster_id AS INTEGER) AS cluster_id, distance_sq FROM dist"""
+
+CLUSTER_SUMS_SQL = _labelled_sql(2) + """
+SELECT CAST(cluster_id AS INTEGER) AS cluster_id, count(*) AS n,
+       [sum(features[1]), sum(features[2]), sum(features[3])] AS sum
+FROM labelled GROUP BY cluster_id"""
+
+_ONE_STEP_SQL = """
+sums AS (
+    SELECT cluster_id, count(*) AS n, avg(features[1]) AS m1, avg(features[2]) AS m2, avg(features[3]) AS m3
+    FROM labelled GROUP BY cluster_id
+),
+step AS (
+    SELECT m.cluster_id, coalesce(s.n, 0) AS n, m.center AS old,
+           CASE WHEN s.n > 0 THEN [s.m1, s.m2, s.m3] ELSE m.center END AS center
+    FROM model m LEFT JOIN sums s USING (cluster_id)
+)"""
+
+ONE_LLOYD_STEP_SQL = _labelled_sql(4) + "," + _ONE_STEP_SQL + """
+SELECT CAST(cluster_id AS INTEGER) AS cluster_id, center, n FROM step"""
+
+CENTRE_SHIFT_SQL = _labelled_sql(1) + "," + _ONE_STEP_SQL + """
+SELECT CAST(cluster_id AS INTEGER) AS cluster_id,
+       ((center[1] - old[1]) * (center[1] - old[1]) + (center[2] - old[2]) * (center[2] - old[2]))
+       + (center[3] - old[3]) * (center[3] - old[3]) AS shift_sq
+FROM step"""
+
+SECOND_NEAREST_SQL = _labelled_sql(2) + """,
+second AS (SELECT rid, cluster_id AS second_id, distance_sq AS d2 FROM ranked WHERE pos = 2)
+SELECT l.point_id, CAST(l.cluster_id AS INTEGER) AS cluster_id, CAST(s.second_id AS INTEGER) AS second_id,
+       s.d2 - l.distance_sq AS margin_sq
+FROM labelled l JOIN second s USING (rid)"""
+
+CENTRE_MATCH_SQL = """
+WITH a AS (SELECT DISTINCT cluster_id, center FROM center_sets WHERE set_id = 2),
+b AS (SELECT DISTINCT cluster_id, center FROM center_sets WHERE set_id = 3),
+d AS (
+    SELECT a.cluster_id, b.cluster_id AS match_id,
+           ((a.center[1] - b.center[1]) * (a.center[1] - b.center[1])
+            + (a.center[2] - b.center[2]) * (a.center[2] - b.center[2]))
+            + (a.center[3] - b.center[3]) * (a.center[3] - b.center[3]) AS distance_sq
+    FROM a, b
+)
+SELECT CAST(cluster_id AS INTEGER) AS cluster_id, CAST(match_id AS INTEGER) AS match_id, distance_sq
+FROM (SELECT *, row_number() OVER (PARTITION BY cluster_id ORDER BY distance_sq, match_id) AS pos FROM d)
+WHERE pos = 1"""
+
+CLUSTER_PROFILE_SQL = _labelled_sql(2) + """
+SELECT CAST(cluster_id AS INTEGER) AS cluster_id, count(*) AS n,
+       [avg(features[1]), avg(features[2]), avg(features[3])] AS mean,
+       [min(features[1]), min(features[2]), min(features[3])] AS min_value,
+       [max(features[1]), max(features[2]), max(features[3])] AS max_value,
+       sum(distance_sq) AS sse, sqrt(max(distance_sq)) AS radius
+FROM labelled GROUP BY cluster_id"""
+
+CLUSTER_OUTLIERS_SQL = _labelled_sql(2) + """,
+points_once AS (SELECT DISTINCT cluster_id, point_id, distance_sq FROM labelled),
+top AS (
+    SELECT *, row_number() OVER (PARTITION BY cluster_id ORDER BY distance_sq DESC, point_id) AS rank
+    FROM points_once
+)
+SELECT CAST(cluster_id AS INTEGER) AS cluster_id, CAST(rank AS INTEGER) AS rank, point_id, distance_sq
+FROM top WHERE rank <= 10"""
+
+CLUSTER_REPRESENTATIVES_SQL = _labelled_sql(2) + """
+SELECT CAST(cluster_id AS INTEGER) AS cluster_id, point_id, features, distance_sq
+FROM (
+    SELECT *, row_number() OVER (PARTITION BY cluster_id ORDER BY distance_sq, point_id) AS best FROM labelled
+) WHERE best = 1"""
+
+SOURCE_MIX_SQL = _labelled_sql(2) + """
+SELECT CAST(cluster_id AS INTEGER) AS cluster_id, source_code, count(*) AS n,
+       count(*) / sum(count(*)) OVER (PARTITION BY cluster_id) AS share
+FROM labelled GROUP BY cluster_id, source_code"""
+
+DAILY_COUNTS_SQL = _labelled_sql(2) + """
+SELECT CAST(cluster_id AS INTEGER) AS cluster_id,
+       CAST(timezone('UTC', observed_at) AS DATE) AS day, count(*) AS n
+FROM labelled GROUP BY ALL"""
+
+ASSIGNMENT_CHANGES_SQL = _labelled_sql(2) + """,
+model3 AS (SELECT DISTINCT cluster_id, center FROM center_sets WHERE set_id = 3),
+dist3 AS (
+    SELECT v.rid, m.cluster_id,
+           ((v.features[1] - m.center[1]) * (v.features[1] - m.center[1])
+            + (v.features[2] - m.center[2]) * (v.features[2] - m.center[2]))
+            + (v.features[3] - m.center[3]) * (v.features[3] - m.center[3]) AS d
+    FROM valid v, model3 m
+),
+to3 AS (
+    SELECT rid, cluster_id AS to_cluster
+    FROM (SELECT *, row_number() OVER (PARTITION BY rid ORDER BY d, cluster_id) AS pos FROM dist3) WHERE pos = 1
+)
+SELECT CAST(l.cluster_id AS INTEGER) AS from_cluster, CAST(t.to_cluster AS INTEGER) AS to_cluster, count(*) AS n
+FROM labelled l JOIN to3 t USING (rid) GROUP BY ALL"""
