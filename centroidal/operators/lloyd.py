@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from centroidal.functions.vectors import coord_names, nearest, nearest_sql, squared_distance
+from centroidal.functions.vectors import coord_names, nearest_sql
 from centroidal.session import default_parallelism, join_path, list_dir, persist
 
 DEFAULT_TOL = 1e-3
@@ -525,14 +525,3 @@ def summary_frame(spark: SparkSession, runs: Mapping[int, ModelRun], key_name: s
         for key, r in sorted(runs.items())
     ]
     return spark.createDataFrame(rows, schema)
-
-
-def label_column(features, centers: Sequence[Sequence[float]], dim: int):
-    """Struct ``(d, c)`` of the nearest centre for an ``array<double>`` column."""
-    xs = [F.get(features, i).cast("double") for i in range(dim)]
-    return nearest(xs, [tuple(c) for c in centers])
-
-
-def distance_to(features, center: Sequence[float], dim: int):
-    xs = [F.get(features, i).cast("double") for i in range(dim)]
-    return squared_distance(xs, center)

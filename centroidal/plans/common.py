@@ -57,3 +57,8 @@ def read_k_values(spark: SparkSession, folder: str) -> DataFrame:
 def k_list(spark: SparkSession, folder: str) -> list[int]:
     """The k list, validated and deduplicated, ascending."""
     return sorted(int(r["k"]) for r in read_k_values(spark, folder).collect())
+
+
+# The k list rule in plain SQL (DuckDB dialect), used to check the plan above.
+K_VALUES_SQL = """
+SELECT DISTINCT CAST(trim(value) AS INTEGER) AS k FROM k_lines WHERE trim(value) <> ''"""

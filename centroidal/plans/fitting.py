@@ -187,3 +187,41 @@ def kmeans_fit_per_source(spark: SparkSession, folder: str, k: int = 3) -> DataF
     points = load_valid_points(spark, folder).filter(F.col("source_code").isNotNull())
     seeds = distinct_seeds_per_group(points, "source_code", k, 42, dim=DIM)
     return kmeans_fit_per_group(points, seeds, "source_code", DIM, tol=FIT_TOL, max_iter=MAX_ITER)
+
+
+# ---------------------------------------------------------------------------
+# Seeding and point summaries in plain SQL (DuckDB dialect, 1-based lists),
+# used to check the DataFrame plans above on small tables.
+
+_VALID_POINTS_SQL = """
+WITH valid AS (
+    SELECT * FROM points
+    WHERE len(features) = 3 AND isfinite(features[1]) AND isfinite(features[2]) AND isfinite(features[3])
+)"""
+
+SAMPLED_ROWS_SQL = _VALID_POINTS_SQL + """
+SELECT CAST(row_number() OVER (ORDER BY md5('42:' || point_id), point_id) - 1 AS INTEGER) AS cluster_id,
+       point_id, features AS center
+FROM valid ORDER BY md5('42:' || point_id), point_id LIMIT 20"""
+
+DISTINCT_SEEDS_SQL = _VALID_POINTS_SQL + """,
+best AS (
+    SELECT features, min((md5('42:' || point_id), point_id)) AS k FROM valid GROUP BY features
+)
+SELECT CAST(row_number() OVER (ORDER BY k) - 1 AS INTEGER) AS seed_no, k[2] AS point_id, features AS center
+FROM best ORDER BY k LIMIT 10"""
+
+DISTINCT_WEIGHTS_SQL = _VALID_POINTS_SQL + """
+SELECT features, count(*) AS weight FROM valid GROUP BY features"""
+
+STANDARDIZED_SQL = _VALID_POINTS_SQL + """,
+stats AS (
+    SELECT avg(features[1]) AS m1, avg(features[2]) AS m2, avg(features[3]) AS m3,
+           stddev_pop(features[1]) AS s1, stddev_pop(features[2]) AS s2, stddev_pop(features[3]) AS s3
+    FROM valid
+)
+SELECT point_id,
+       [CASE WHEN s1 = 0 THEN 0.0 ELSE (features[1] - m1) / s1 END,
+        CASE WHEN s2 = 0 THEN 0.0 ELSE (features[2] - m2) / s2 END,
+        CASE WHEN s3 = 0 THEN 0.0 ELSE (features[3] - m3) / s3 END] AS features
+FROM valid, stats"""

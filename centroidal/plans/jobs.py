@@ -274,3 +274,17 @@ def quarantine_raw_lines(spark: SparkSession, folder: str) -> DataFrame:
     out = new_work_dir(spark, "dropped-lines")
     write_table(quarantine_lines(load_lines(spark, folder)), out)
     return spark.read.parquet(out)
+
+
+# ---------------------------------------------------------------------------
+# Job outputs in plain SQL (DuckDB dialect, 1-based lists), used to check the
+# plans above on small tables.
+
+INVALID_POINTS_SQL = """
+SELECT point_id,
+       CASE WHEN features IS NULL OR len(features) <> 3 THEN 'wrong_length'
+            WHEN list_count(features) < len(features) THEN 'null_element'
+            ELSE 'non_finite' END AS reason
+FROM points
+WHERE NOT coalesce(len(features) = 3 AND isfinite(features[1]) AND isfinite(features[2])
+                   AND isfinite(features[3]), false)"""

@@ -118,3 +118,9 @@ SELECT CAST(dim AS INTEGER) AS dim, count(*) AS n, min(features[dim + 1]) AS min
        max(features[dim + 1]) AS max_value, avg(features[dim + 1]) AS mean,
        stddev_pop(features[dim + 1]) AS stddev
 FROM valid, dims GROUP BY dim"""
+
+LANDING_LINES_SQL = """
+SELECT file_path, line_no, value FROM raw_lines"""
+
+CLEANED_TEXT_SQL = _FIELDS_SQL + """
+SELECT f[2] || ',' || f[3] || ',' || f[4] AS value FROM judged WHERE coalesce(kept, false)"""

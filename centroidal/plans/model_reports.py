@@ -225,17 +225,18 @@ ranked AS (
 labelled AS (SELECT * FROM ranked WHERE pos = 1)"""
 
 
-def _labelled_sql(set_id: int) -> str:
+def labelled_sql(set_id: int) -> str:
+    """SQL prefix defining ``valid``, ``model``, ``dist``, ``ranked`` and ``labelled`` for a saved set."""
     return "WITH" + _VALID_ROWS_SQL + "," + _NEAREST_SQL.format(set_id=set_id)
 
 
-NEAREST_CENTRE_SQL = _labelled_sql(2) + """
+NEAREST_CENTRE_SQL = labelled_sql(2) + """
 SELECT point_id, CAST(cluster_id AS INTEGER) AS cluster_id, distance_sq FROM labelled"""
 
-CENTRE_DISTANCES_SQL = _labelled_sql(1) + """
+CENTRE_DISTANCES_SQL = labelled_sql(1) + """
 SELECT point_id, CAST(cluster_id AS INTEGER) AS cluster_id, distance_sq FROM dist"""
 
-CLUSTER_SUMS_SQL = _labelled_sql(2) + """
+CLUSTER_SUMS_SQL = labelled_sql(2) + """
 SELECT CAST(cluster_id AS INTEGER) AS cluster_id, count(*) AS n,
        [sum(features[1]), sum(features[2]), sum(features[3])] AS sum
 FROM labelled GROUP BY cluster_id"""
@@ -251,16 +252,16 @@ step AS (
     FROM model m LEFT JOIN sums s USING (cluster_id)
 )"""
 
-ONE_LLOYD_STEP_SQL = _labelled_sql(4) + "," + _ONE_STEP_SQL + """
+ONE_LLOYD_STEP_SQL = labelled_sql(4) + "," + _ONE_STEP_SQL + """
 SELECT CAST(cluster_id AS INTEGER) AS cluster_id, center, n FROM step"""
 
-CENTRE_SHIFT_SQL = _labelled_sql(1) + "," + _ONE_STEP_SQL + """
+CENTRE_SHIFT_SQL = labelled_sql(1) + "," + _ONE_STEP_SQL + """
 SELECT CAST(cluster_id AS INTEGER) AS cluster_id,
        ((center[1] - old[1]) * (center[1] - old[1]) + (center[2] - old[2]) * (center[2] - old[2]))
        + (center[3] - old[3]) * (center[3] - old[3]) AS shift_sq
 FROM step"""
 
-SECOND_NEAREST_SQL = _labelled_sql(2) + """,
+SECOND_NEAREST_SQL = labelled_sql(2) + """,
 second AS (SELECT rid, cluster_id AS second_id, distance_sq AS d2 FROM ranked WHERE pos = 2)
 SELECT l.point_id, CAST(l.cluster_id AS INTEGER) AS cluster_id, CAST(s.second_id AS INTEGER) AS second_id,
        s.d2 - l.distance_sq AS margin_sq
@@ -280,7 +281,7 @@ SELECT CAST(cluster_id AS INTEGER) AS cluster_id, CAST(match_id AS INTEGER) AS m
 FROM (SELECT *, row_number() OVER (PARTITION BY cluster_id ORDER BY distance_sq, match_id) AS pos FROM d)
 WHERE pos = 1"""
 
-CLUSTER_PROFILE_SQL = _labelled_sql(2) + """
+CLUSTER_PROFILE_SQL = labelled_sql(2) + """
 SELECT CAST(cluster_id AS INTEGER) AS cluster_id, count(*) AS n,
        [avg(features[1]), avg(features[2]), avg(features[3])] AS mean,
        [min(features[1]), min(features[2]), min(features[3])] AS min_value,
@@ -288,7 +289,7 @@ SELECT CAST(cluster_id AS INTEGER) AS cluster_id, count(*) AS n,
        sum(distance_sq) AS sse, sqrt(max(distance_sq)) AS radius
 FROM labelled GROUP BY cluster_id"""
 
-CLUSTER_OUTLIERS_SQL = _labelled_sql(2) + """,
+CLUSTER_OUTLIERS_SQL = labelled_sql(2) + """,
 points_once AS (SELECT DISTINCT cluster_id, point_id, distance_sq FROM labelled),
 top AS (
     SELECT *, row_number() OVER (PARTITION BY cluster_id ORDER BY distance_sq DESC, point_id) AS rank
@@ -297,23 +298,23 @@ top AS (
 SELECT CAST(cluster_id AS INTEGER) AS cluster_id, CAST(rank AS INTEGER) AS rank, point_id, distance_sq
 FROM top WHERE rank <= 10"""
 
-CLUSTER_REPRESENTATIVES_SQL = _labelled_sql(2) + """
+CLUSTER_REPRESENTATIVES_SQL = labelled_sql(2) + """
 SELECT CAST(cluster_id AS INTEGER) AS cluster_id, point_id, features, distance_sq
 FROM (
     SELECT *, row_number() OVER (PARTITION BY cluster_id ORDER BY distance_sq, point_id) AS best FROM labelled
 ) WHERE best = 1"""
 
-SOURCE_MIX_SQL = _labelled_sql(2) + """
+SOURCE_MIX_SQL = labelled_sql(2) + """
 SELECT CAST(cluster_id AS INTEGER) AS cluster_id, source_code, count(*) AS n,
        count(*) / sum(count(*)) OVER (PARTITION BY cluster_id) AS share
 FROM labelled GROUP BY cluster_id, source_code"""
 
-DAILY_COUNTS_SQL = _labelled_sql(2) + """
+DAILY_COUNTS_SQL = labelled_sql(2) + """
 SELECT CAST(cluster_id AS INTEGER) AS cluster_id,
        CAST(timezone('UTC', observed_at) AS DATE) AS day, count(*) AS n
 FROM labelled GROUP BY ALL"""
 
-ASSIGNMENT_CHANGES_SQL = _labelled_sql(2) + """,
+ASSIGNMENT_CHANGES_SQL = labelled_sql(2) + """,
 model3 AS (SELECT DISTINCT cluster_id, center FROM center_sets WHERE set_id = 3),
 dist3 AS (
     SELECT v.rid, m.cluster_id,

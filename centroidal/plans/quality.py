@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from centroidal.functions.vectors import squared_distance
 from centroidal.operators.assign import nearest_two
 from centroidal.plans.common import DIM, load_model, load_valid_points
-from centroidal.plans.model_reports import labelled_points
+from centroidal.plans.model_reports import labelled_points, labelled_sql
 
 
 def simplified_silhouette(spark: SparkSession, folder: str, set_id: int = 2) -> DataFrame:
@@ -109,3 +109,32 @@ def calinski_harabasz_index(spark: SparkSession, folder: str, set_id: int = 2) -
         [T.StructField("n", T.LongType()), T.StructField("clusters", T.IntegerType()), T.StructField("ch", T.DoubleType())]
     )
     return spark.createDataFrame([(n, c, ch)], schema)
+
+
+# ---------------------------------------------------------------------------
+# The same indices in plain SQL (DuckDB dialect), used to check the plans above.
+
+SIMPLIFIED_SILHOUETTE_SQL = labelled_sql(2) + """,
+second AS (SELECT rid, distance_sq AS d2 FROM ranked WHERE pos = 2),
+s AS (
+    SELECT l.cluster_id, sqrt(l.distance_sq) AS a, sqrt(s.d2) AS b FROM labelled l JOIN second s USING (rid)
+)
+SELECT CAST(cluster_id AS INTEGER) AS cluster_id, count(*) AS n,
+       avg(CASE WHEN greatest(a, b) = 0 THEN 0.0 ELSE (b - a) / greatest(a, b) END) AS mean_s
+FROM s GROUP BY cluster_id"""
+
+CALINSKI_HARABASZ_SQL = labelled_sql(2) + """,
+means AS (
+    SELECT cluster_id, count(*) AS n, avg(features[1]) AS m1, avg(features[2]) AS m2, avg(features[3]) AS m3
+    FROM labelled GROUP BY cluster_id
+),
+overall AS (SELECT avg(features[1]) AS g1, avg(features[2]) AS g2, avg(features[3]) AS g3, count(*) AS n FROM labelled),
+w AS (
+    SELECT sum((l.features[1] - m.m1) ** 2 + (l.features[2] - m.m2) ** 2 + (l.features[3] - m.m3) ** 2) AS w
+    FROM labelled l JOIN means m USING (cluster_id)
+),
+b AS (SELECT sum(m.n * ((m.m1 - o.g1) ** 2 + (m.m2 - o.g2) ** 2 + (m.m3 - o.g3) ** 2)) AS b, count(*) AS c
+      FROM means m, overall o)
+SELECT o.n, CAST(b.c AS INTEGER) AS clusters,
+       CASE WHEN b.c < 2 OR w.w = 0 THEN NULL ELSE (b.b / (b.c - 1)) / (w.w / (o.n - b.c)) END AS ch
+FROM overall o, w, b"""
