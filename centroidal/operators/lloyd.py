@@ -25,6 +25,7 @@ from __future__ import annotations
 
 import json
 import math
+import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -336,8 +337,8 @@ class IterationStore:
 
     def save(self, pass_no: int, rows: list[dict]) -> None:
         name = f"pass-{pass_no:05d}.json"
-        tmp = self._file(f"_tmp-{name}")
-        out = self._fs.create(tmp, True)
+        tmp = self._file(f"_tmp-{uuid.uuid4().hex}-{name}")
+        out = self._fs.create(tmp, False)
         try:
             out.write(bytearray(json.dumps(rows).encode("utf-8")))
         finally:
