@@ -24,7 +24,7 @@ def coord_names(dim: int, prefix: str = "_x") -> list[str]:
 
 def coords(features: Column, dim: int, prefix: str = "_x") -> list[Column]:
     """One double column per dimension of an array column."""
-    return [features[i].cast("double").alias(n) for i, n in enumerate(coord_names(dim, prefix))]
+    return [F.get(features, i).cast("double").alias(n) for i, n in enumerate(coord_names(dim, prefix))]
 
 
 def as_array(names: Sequence[str]) -> Column:
@@ -34,9 +34,11 @@ def as_array(names: Sequence[str]) -> Column:
 
 def is_valid_vector(features: Column, dim: int) -> Column:
     """True for an array of exactly ``dim`` elements, all non-null and finite."""
+    # ``get`` is null out of range: the optimizer may test an element before
+    # the size, and a short array must then fail the check, not the query.
     ok = F.size(features) == F.lit(dim)
     for i in range(dim):
-        ok = ok & is_finite(features[i])
+        ok = ok & is_finite(F.get(features, i))
     return F.coalesce(ok, F.lit(False))
 
 

@@ -29,17 +29,22 @@ def _dim_of(centers: Centers) -> int:
 
 
 def checked_coords(features: Column, dim: int) -> list[Column]:
-    """Coordinates of a vector, failing the query on a dimension mismatch.
+    """Coordinates of a vector; null past its end (``get``), never an error.
 
-    The check runs inside the same projection (``raise_error``), so a bad row
-    stops the job instead of being labelled with a wrong, null-padded distance.
+    Labelling functions give a row whose length differs from the model's
+    dimension a null label.  An error raised from inside the expression
+    would not be safe: the optimizer may evaluate it for rows that an
+    earlier filter removes.  Callers that must fail on a mismatch compare
+    dimensions before labelling (see ``require_dimension``).
     """
-    guard = F.when(
-        F.size(features) != F.lit(dim),
-        F.raise_error(F.concat(F.lit("point dimension differs from the model's "), F.lit(str(dim)))),
-    )
-    first = F.coalesce(guard.cast("double"), F.get(features, 0).cast("double"))
-    return [first] + [F.get(features, i).cast("double") for i in range(1, dim)]
+    return [F.get(features, i).cast("double") for i in range(dim)]
+
+
+def require_dimension(centers: Centers, dim: int) -> None:
+    """Raise when a model's centres do not have the points' dimension."""
+    found = _dim_of(centers)
+    if found != dim:
+        raise ValueError(f"the model has dimension {found}; the points have {dim}")
 
 
 def with_checked_coords(df: DataFrame, features_col: str, dim: int) -> tuple[DataFrame, list[Column]]:
@@ -65,15 +70,17 @@ def assign_clusters(
 ) -> DataFrame:
     """Label every row with its nearest centre and the squared distance to it.
 
-    Ties go to the lowest cluster id.  All input columns are kept.
+    Ties go to the lowest cluster id.  All input columns are kept.  A row
+    whose vector length differs from the model's dimension gets nulls.
     """
     dim = _dim_of(centers)
     with_coords, xs = with_checked_coords(points, features_col, dim)
     labelled = label_columns(with_coords, [f"_lbl_x{i}" for i in range(dim)], centers, keep=points.columns)
+    fits = F.size(F.col(features_col)) == F.lit(dim)
     return labelled.select(
         *points.columns,
-        F.col("_lbl_cid").alias(cluster_col),
-        F.col("_lbl_dmin").alias(distance_col),
+        F.when(fits, F.col("_lbl_cid")).alias(cluster_col),
+        F.when(fits, F.col("_lbl_dmin")).alias(distance_col),
     )
 
 
@@ -135,7 +142,7 @@ def match_centers(
     src = spark.createDataFrame(
         [(i, [float(v) for v in c]) for i, c in enumerate(source)], "cluster_id int, center array<double>"
     )
-    xs = [F.col("center")[i] for i in range(dim)]
+    xs = [F.get(F.col("center"), i) for i in range(dim)]
     m = nearest(xs, [tuple(c) for c in target])
     return src.withColumn("_m", m).select(
         "cluster_id",

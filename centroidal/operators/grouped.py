@@ -63,7 +63,7 @@ def kmeans_fit_per_group(
     checkpoint_root(spark)
     xs_names = coord_names(dim)
     feats = F.col(features_col)
-    pts = points.select(F.col(group_col), *[feats[i].cast("double").alias(n) for i, n in enumerate(xs_names)])
+    pts = points.select(F.col(group_col), *[F.get(feats, i).cast("double").alias(n) for i, n in enumerate(xs_names)])
     if pts.rdd.getNumPartitions() < default_parallelism(spark):
         pts = pts.repartition(default_parallelism(spark))
     pts = persist(pts)
@@ -73,7 +73,7 @@ def kmeans_fit_per_group(
     state = seeds.select(
         F.col(group_col),
         F.col("cluster_id").cast("int").alias("cluster_id"),
-        *[F.col("center")[i].cast("double").alias(c) for i, c in enumerate(cnames)],
+        *[F.get(F.col("center"), i).cast("double").alias(c) for i, c in enumerate(cnames)],
         F.lit(0).alias("iterations"),
         F.lit(None).cast("double").alias("delta"),
         F.lit(False).alias("done"),

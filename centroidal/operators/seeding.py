@@ -126,7 +126,7 @@ def _distinct_seed_rows_grouped(ranked: DataFrame, max_k: int, id_col: str, dim:
     names = coord_names(dim)
     # Grouping on the coordinates treats 0.0 and -0.0 as one value.
     best = (
-        ranked.select("_rank", id_col, *[F.col("_features")[i].alias(n) for i, n in enumerate(names)])
+        ranked.select("_rank", id_col, *[F.get(F.col("_features"), i).alias(n) for i, n in enumerate(names)])
         .groupBy(*names)
         .agg(F.min(F.struct("_rank", id_col)).alias("_best"))
         .select(F.col("_best._rank").alias("_rank"), F.col(f"_best.{id_col}").alias(id_col), *names)
@@ -181,7 +181,7 @@ def distinct_seeds_per_group(
     feats = F.col(features_col)
     per_vector = (
         _ranked(points, seed, id_col)
-        .select(group_col, "_rank", id_col, *[feats[i].alias(n) for i, n in enumerate(names)])
+        .select(group_col, "_rank", id_col, *[F.get(feats, i).alias(n) for i, n in enumerate(names)])
         .groupBy(group_col, *names)
         .agg(F.min(F.struct("_rank", id_col)).alias("_best"))
     )

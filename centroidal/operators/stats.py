@@ -34,10 +34,10 @@ def cluster_sums(
     if weight_col:
         w = F.col(weight_col)
         n = F.sum(w)
-        sums = [F.sum(feats[i] * w).alias(f"_s{i}") for i in range(dim)]
+        sums = [F.sum(F.get(feats, i) * w).alias(f"_s{i}") for i in range(dim)]
     else:
         n = F.count(F.lit(1))
-        sums = [F.sum(feats[i]).alias(f"_s{i}") for i in range(dim)]
+        sums = [F.sum(F.get(feats, i)).alias(f"_s{i}") for i in range(dim)]
     return (
         labelled.groupBy(*keys, cluster_col)
         .agg(n.cast("long").alias("n"), *sums)
@@ -92,7 +92,7 @@ def feature_profile(points: DataFrame, dim: int, features_col: str = "features")
     feats = F.col(features_col)
     aggs = [F.count(F.lit(1)).alias("n")]
     for i in range(dim):
-        x = feats[i]
+        x = F.get(feats, i)
         aggs += [
             F.min(x).alias(f"min{i}"),
             F.max(x).alias(f"max{i}"),
@@ -125,8 +125,8 @@ def standardize(points: DataFrame, dim: int, features_col: str = "features", kee
     """
     feats = F.col(features_col)
     stats = points.agg(
-        *[F.avg(feats[i]).alias(f"m{i}") for i in range(dim)],
-        *[F.stddev_pop(feats[i]).alias(f"s{i}") for i in range(dim)],
+        *[F.avg(F.get(feats, i)).alias(f"m{i}") for i in range(dim)],
+        *[F.stddev_pop(F.get(feats, i)).alias(f"s{i}") for i in range(dim)],
     ).first()
     scaled = []
     for i in range(dim):
@@ -134,5 +134,5 @@ def standardize(points: DataFrame, dim: int, features_col: str = "features", kee
         if m is None or not s:
             scaled.append(F.lit(0.0))
         else:
-            scaled.append((feats[i] - F.lit(float(m))) / F.lit(float(s)))
+            scaled.append((F.get(feats, i) - F.lit(float(m))) / F.lit(float(s)))
     return points.select(*keep, F.array(*scaled).alias(features_col))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from centroidal.operators.assign import require_dimension
 from centroidal.operators.validation import DEFAULT_DIM, valid_points
 from centroidal.sources.tables import center_set, read_table
 
@@ -24,8 +25,10 @@ def load_valid_points(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_model(spark: SparkSession, folder: str, set_id: int) -> list[tuple[float, ...]]:
-    """Centres of a saved set, in cluster id order."""
-    return center_set(spark, folder, set_id)
+    """Centres of a saved set, in cluster id order; their dimension must be the points'."""
+    centers = center_set(spark, folder, set_id)
+    require_dimension(centers, DIM)
+    return centers
 
 
 def load_lines(spark: SparkSession, folder: str) -> DataFrame:

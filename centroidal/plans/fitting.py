@@ -14,8 +14,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from centroidal.functions.vectors import md5_rank
+from centroidal.operators.assign import assign_clusters
 from centroidal.operators.grouped import kmeans_fit_per_group
 from centroidal.operators.kmeans import KMeansResult, kmeans_fit, kmeans_sweep
+from centroidal.operators.minibatch import minibatch_kmeans
+from centroidal.operators.parallel_seeding import kmeans_parallel_seeds
 from centroidal.operators.seeding import (
     distinct_seed_rows,
     distinct_seeds_per_group,
@@ -225,3 +228,61 @@ SELECT point_id,
         CASE WHEN s2 = 0 THEN 0.0 ELSE (features[2] - m2) / s2 END,
         CASE WHEN s3 = 0 THEN 0.0 ELSE (features[3] - m3) / s3 END] AS features
 FROM valid, stats"""
+
+
+# ---------------------------------------------------------------------------
+# Choosing k, approximate fits and spread-out seeding
+
+
+def choose_k_elbow(spark: SparkSession, folder: str) -> DataFrame:
+    """Per k of the sweep: SSE, distance below the chord, and the chosen elbow.
+
+    Both axes are scaled to [0, 1]; the chord joins the first and the last k.
+    The elbow is the k whose point lies farthest below the chord (ties to
+    the smaller k).  The sweep does the distributed work; the choice runs
+    over one row per k.
+    """
+    rows = sorted((r["k"], r["sse"]) for r in fit_k_list(spark, folder).summary().collect())
+    ks = [k for k, _ in rows]
+    sses = [s for _, s in rows]
+    k0, k1 = ks[0], ks[-1]
+    lo, hi = min(sses), max(sses)
+
+    def scaled(k, s):
+        x = 0.0 if k1 == k0 else (k - k0) / (k1 - k0)
+        y = 0.0 if hi == lo else (s - lo) / (hi - lo)
+        return x, y
+
+    (x0, y0), (x1, y1) = scaled(k0, sses[0]), scaled(k1, sses[-1])
+    gaps = []
+    for k, s in rows:
+        x, y = scaled(k, s)
+        chord = y0 + (y1 - y0) * (x - x0) / (x1 - x0) if x1 != x0 else y0
+        gaps.append(chord - y)
+    best = max(range(len(ks)), key=lambda i: (gaps[i], -ks[i]))
+    return spark.createDataFrame(
+        [(k, s, g, i == best) for i, (k, s, g) in enumerate(zip(ks, sses, gaps, strict=True))],
+        "k int, sse double, below_chord double, chosen boolean",
+    )
+
+
+def minibatch_kmeans_query(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """k=10 from seeded rows, moved by 5% random batches; sizes from one full pass."""
+    points = load_valid_points(spark, folder)
+    centers, _ = minibatch_kmeans(points, _first_rows_as_centers(points, k, 42))
+    counts = {
+        r["cluster_id"]: r["n"]
+        for r in assign_clusters(points, centers).groupBy("cluster_id").agg(F.count(F.lit(1)).alias("n")).collect()
+    }
+    return spark.createDataFrame(
+        [(j, [float(v) for v in c], int(counts.get(j, 0))) for j, c in enumerate(centers)],
+        "cluster_id int, center array<double>, n bigint",
+    )
+
+
+def kmeans_parallel_seeding(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """k=10 starting centres by k-means||: ``cluster_id, center, weight``."""
+    seeds = kmeans_parallel_seeds(load_valid_points(spark, folder), k)
+    return spark.createDataFrame(
+        [(j, list(c), w) for j, (c, w) in enumerate(seeds)], "cluster_id int, center array<double>, weight bigint"
+    )

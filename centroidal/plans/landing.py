@@ -55,7 +55,7 @@ def approx_distinct_vectors(spark: SparkSession, folder: str, rsd: float = 0.01)
     fixed-size aggregate: no shuffle of the vectors themselves.
     """
     feats = F.col("features")
-    key = F.xxhash64(*[feats[i] + F.lit(0.0) for i in range(DIM)])
+    key = F.xxhash64(*[F.get(feats, i) + F.lit(0.0) for i in range(DIM)])
     return load_valid_points(spark, folder).agg(
         F.count(F.lit(1)).alias("rows"), F.approx_count_distinct(key, rsd).alias("distinct_vectors")
     )

@@ -77,7 +77,7 @@ def cluster_profile(spark: SparkSession, folder: str) -> DataFrame:
     feats = F.col("features")
     aggs = [F.count(F.lit(1)).alias("n")]
     for i in range(DIM):
-        aggs += [F.avg(feats[i]).alias(f"mean{i}"), F.min(feats[i]).alias(f"min{i}"), F.max(feats[i]).alias(f"max{i}")]
+        aggs += [F.avg(F.get(feats, i)).alias(f"mean{i}"), F.min(F.get(feats, i)).alias(f"min{i}"), F.max(F.get(feats, i)).alias(f"max{i}")]
     aggs += [F.sum("distance_sq").alias("sse"), F.max("distance_sq").alias("_max_d")]
     return labelled.groupBy("cluster_id").agg(*aggs).select(
         "cluster_id",

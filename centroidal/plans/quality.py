@@ -37,7 +37,7 @@ def _cluster_means(labelled: DataFrame) -> dict[int, tuple[int, tuple[float, ...
     feats = F.col("features")
     rows = (
         labelled.groupBy("cluster_id")
-        .agg(F.count(F.lit(1)).alias("n"), *[F.avg(feats[i]).alias(f"m{i}") for i in range(DIM)])
+        .agg(F.count(F.lit(1)).alias("n"), *[F.avg(F.get(feats, i)).alias(f"m{i}") for i in range(DIM)])
         .collect()
     )
     return {int(r["cluster_id"]): (int(r["n"]), tuple(float(r[f"m{i}"]) for i in range(DIM))) for r in rows}
@@ -59,7 +59,7 @@ def davies_bouldin_index(spark: SparkSession, folder: str, set_id: int = 2) -> D
     """
     labelled = labelled_points(spark, folder, set_id)
     means = _cluster_means(labelled)
-    xs = [F.col("features")[i] for i in range(DIM)]
+    xs = [F.get(F.col("features"), i) for i in range(DIM)]
     dist = _by_cluster(F.col("cluster_id"), {c: F.sqrt(squared_distance(xs, m)) for c, (_, m) in means.items()})
     spread = {
         int(r["cluster_id"]): float(r["s"])
@@ -97,7 +97,7 @@ def calinski_harabasz_index(spark: SparkSession, folder: str, set_id: int = 2) -
     means = _cluster_means(labelled)
     n = sum(c for c, _ in means.values())
     c = len(means)
-    xs = [F.col("features")[i] for i in range(DIM)]
+    xs = [F.get(F.col("features"), i) for i in range(DIM)]
     within = _by_cluster(F.col("cluster_id"), {cid: squared_distance(xs, m) for cid, (_, m) in means.items()})
     w = labelled.agg(F.sum(within).alias("w")).first()["w"] if means else None
     overall = tuple(sum(cnt * m[i] for cnt, m in means.values()) / n for i in range(DIM)) if n else None

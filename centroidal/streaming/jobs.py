@@ -157,7 +157,7 @@ def start_cluster_running_stats(
     labelled = assign_clusters(valid_points(points, "features", dim), centers)
     feats = F.col("features")
     totals = labelled.groupBy("cluster_id").agg(
-        F.count(F.lit(1)).alias("n"), *[F.sum(feats[i]).alias(f"s{i}") for i in range(dim)]
+        F.count(F.lit(1)).alias("n"), *[F.sum(F.get(feats, i)).alias(f"s{i}") for i in range(dim)]
     )
 
     def write_snapshot(batch: DataFrame, batch_id: int) -> None:
