@@ -20,6 +20,7 @@ DEFAULT_SEED = 42
 # this the search switches to a distributed group-by, which is exact at any size.
 MAX_SEED_ROWS = 200_000
 
+
 def _ranked(points: DataFrame, seed, id_col: str, rank_key: Column | None = None) -> DataFrame:
     key = rank_key if rank_key is not None else F.col(id_col)
     return points.withColumn("_rank", md5_rank(seed, key))
