@@ -34,7 +34,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from centroidal.functions.vectors import coord_names, nearest_sql
+from centroidal.functions.vectors import coord_names, nearest_sql, sql_double
 from centroidal.session import default_parallelism, join_path, list_dir, persist
 
 DEFAULT_TOL = 1e-3
@@ -155,14 +155,11 @@ def _model_table(spark: SparkSession, models: Sequence[tuple[int, Sequence[Vecto
     compiled once and reused by every iteration instead of recompiled as the
     centres move.
     """
-    values = [float(v) for _, cs in models for c in cs for v in c]
-    schema = T.StructType(
-        [
-            T.StructField("_b", T.IntegerType(), False),
-            T.StructField("_cs", T.ArrayType(T.DoubleType(), False), False),
-        ]
-    )
-    return spark.createDataFrame([(0, values)], schema)
+    values = ", ".join(sql_double(v) for _, cs in models for c in cs for v in c)
+    # An inline table becomes a local relation: Spark broadcasts it from the
+    # driver without running a job to collect it first, and its values stay
+    # data (they are not folded into the generated code).
+    return spark.sql(f"SELECT * FROM VALUES (0, array({values})) AS model(_b, _cs)")
 
 
 def _pass(points: PointSet, models: Sequence[tuple[int, Sequence[Vector]]]) -> dict[int, PassStats]:

@@ -286,3 +286,109 @@ def kmeans_parallel_seeding(spark: SparkSession, folder: str, k: int = 10) -> Da
     return spark.createDataFrame(
         [(j, list(c), w) for j, (c, w) in enumerate(seeds)], "cluster_id int, center array<double>, weight bigint"
     )
+
+
+def lloyd_sql(start_sql: str, tol: float, max_iter: int = 300) -> str:
+    """A recursive-CTE statement of Lloyd's k-means for DuckDB.
+
+    ``start_sql`` yields ``model, cluster_id, center`` (starting centres of
+    every model).  The statement defines ``valid`` (the valid observations),
+    ``fit`` (one row per model, iteration and cluster: ``center`` after the
+    iteration, ``prev`` before it, the iteration's ``delta`` and the ``sse``
+    at its start) and ``final`` (the last row of every model and cluster).
+    Queries append their own ``SELECT``.
+    """
+    dist = (
+        "((v.features[1] - c.{col}[1]) * (v.features[1] - c.{col}[1])"
+        " + (v.features[2] - c.{col}[2]) * (v.features[2] - c.{col}[2]))"
+        " + (v.features[3] - c.{col}[3]) * (v.features[3] - c.{col}[3])"
+    )
+    return f"""
+WITH RECURSIVE valid AS (
+    SELECT row_number() OVER () AS rid, features FROM points
+    WHERE len(features) = 3 AND isfinite(features[1]) AND isfinite(features[2]) AND isfinite(features[3])
+),
+start AS ({start_sql}),
+fit(model, iteration, cluster_id, center, prev, delta, sse) AS (
+    SELECT model, -1, cluster_id, center, center, CAST(NULL AS DOUBLE), CAST(NULL AS DOUBLE) FROM start
+    UNION ALL
+    SELECT * FROM (
+        WITH cur AS (
+            SELECT * FROM fit WHERE (delta IS NULL OR delta > {tol!r}) AND iteration + 1 < {max_iter}
+        ),
+        dist AS (
+            SELECT c.model, v.rid, v.features, c.cluster_id, {dist.format(col="center")} AS d
+            FROM valid v JOIN cur c ON true
+        ),
+        lab AS (
+            SELECT * FROM (
+                SELECT *, row_number() OVER (PARTITION BY model, rid ORDER BY d, cluster_id) AS pos FROM dist
+            ) WHERE pos = 1
+        ),
+        agg AS (
+            SELECT model, cluster_id, count(*) AS n, sum(features[1]) AS s1, sum(features[2]) AS s2,
+                   sum(features[3]) AS s3
+            FROM lab GROUP BY model, cluster_id
+        ),
+        err AS (SELECT model, sum(d) AS sse FROM lab GROUP BY model),
+        moved AS (
+            SELECT c.model, c.iteration + 1 AS iteration, c.cluster_id,
+                   CASE WHEN a.n > 0 THEN [a.s1 / a.n, a.s2 / a.n, a.s3 / a.n] ELSE c.center END AS center,
+                   c.center AS prev
+            FROM cur c LEFT JOIN agg a ON a.model = c.model AND a.cluster_id = c.cluster_id
+        )
+        SELECT m.model, m.iteration, m.cluster_id, m.center, m.prev,
+               sum(((m.center[1] - m.prev[1]) * (m.center[1] - m.prev[1])
+                    + (m.center[2] - m.prev[2]) * (m.center[2] - m.prev[2]))
+                    + (m.center[3] - m.prev[3]) * (m.center[3] - m.prev[3])) OVER (PARTITION BY m.model) AS delta,
+               e.sse
+        FROM moved m JOIN err e ON e.model = m.model
+    )
+),
+final AS (
+    SELECT f.* FROM fit f
+    JOIN (SELECT model, max(iteration) AS last FROM fit GROUP BY model) l
+      ON l.model = f.model AND l.last = f.iteration
+),
+final_dist AS (
+    SELECT c.model, v.rid, c.cluster_id, {dist.format(col="center")} AS d,
+           {dist.format(col="prev")} AS d_prev
+    FROM valid v JOIN final c ON true
+),
+final_counts AS (
+    SELECT model, cluster_id, count(*) AS n FROM (
+        SELECT *, row_number() OVER (PARTITION BY model, rid ORDER BY d, cluster_id) AS pos FROM final_dist
+    ) WHERE pos = 1 GROUP BY model, cluster_id
+),
+last_step_counts AS (
+    SELECT model, cluster_id, count(*) AS n FROM (
+        SELECT *, row_number() OVER (PARTITION BY model, rid ORDER BY d_prev, cluster_id) AS pos FROM final_dist
+    ) WHERE pos = 1 GROUP BY model, cluster_id
+)"""
+
+
+_SAVED_SET_START = "SELECT DISTINCT set_id AS model, cluster_id, center FROM center_sets"
+
+KMEANS_FIT_SQL = lloyd_sql(_SAVED_SET_START + " WHERE set_id = 1", FIT_TOL) + """
+SELECT CAST(f.cluster_id AS INTEGER) AS cluster_id, f.center, coalesce(c.n, 0) AS n,
+       CAST(f.iteration + 1 AS INTEGER) AS iterations, f.delta <= 0.001 AS converged
+FROM final f LEFT JOIN final_counts c USING (model, cluster_id)"""
+
+LAST_STEP_LABELS_SQL = lloyd_sql(_SAVED_SET_START + " WHERE set_id = 1", FIT_TOL) + """
+SELECT CAST(f.cluster_id AS INTEGER) AS cluster_id, f.center, coalesce(c.n, 0) AS n
+FROM final f LEFT JOIN last_step_counts c USING (model, cluster_id)"""
+
+FIT_SSE_TRACE_SQL = lloyd_sql(_SAVED_SET_START + " WHERE set_id = 1", FIT_TOL) + """
+SELECT DISTINCT CAST(iteration AS INTEGER) AS iteration, sse FROM fit WHERE iteration >= 0"""
+
+SAVED_SETS_SWEEP_SQL = lloyd_sql(_SAVED_SET_START, FIT_TOL) + """
+SELECT model AS set_id, CAST(f.cluster_id AS INTEGER) AS cluster_id, f.center, coalesce(c.n, 0) AS n
+FROM final f LEFT JOIN final_counts c USING (model, cluster_id)"""
+
+CONVERGENCE_TRACE_SQL = lloyd_sql(_SAVED_SET_START, FIT_TOL) + """
+SELECT DISTINCT model AS set_id, CAST(iteration AS INTEGER) AS iteration, delta FROM fit WHERE iteration >= 0"""
+
+CENTER_REPORT_SQL = lloyd_sql(_SAVED_SET_START, FIT_TOL) + """
+SELECT model AS set_id, CAST(cluster_id AS INTEGER) AS cluster_id, CAST(d.dim AS INTEGER) AS dim,
+       center[d.dim + 1] AS value
+FROM final, (SELECT unnest([0, 1, 2]) AS dim) d"""
