@@ -18,11 +18,18 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint directory, set to a fresh local one only when unset."""
+    """The session's checkpoint directory.
+
+    A local-mode session without one gets a fresh temporary directory; on a
+    cluster a machine-local folder would not be shared by the executors, so
+    the setting is required there.
+    """
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder on storage shared by the cluster")
         root = tempfile.mkdtemp(prefix="centroidal-")
         spark.conf.set(CHECKPOINT_CONF, root)
     if spark.sparkContext.getCheckpointDir() is None:
