@@ -82,11 +82,17 @@ class KMeansResult:
         """``key, iterations, converged, last_delta, sse`` per model."""
         return summary_frame(self.spark, self.runs, self.key_name or "model", self.key_type)
 
-    def center_values(self) -> DataFrame:
-        """Final centres in long form: ``[key,] cluster_id, dim, value``."""
-        cols = ([self.key_name] if self.key_name else []) + ["cluster_id"]
-        return self.centers().select(*cols, F.posexplode("center").alias("dim", "value")).select(
-            *cols, F.col("dim").cast("int").alias("dim"), "value"
+    def center_values(self, id_base: int = 0) -> DataFrame:
+        """Final centres in long form: ``[key,] cluster_id, dim, value``.
+
+        ``id_base=1`` numbers clusters from 1 instead of 0.
+        """
+        keys = [self.key_name] if self.key_name else []
+        return self.centers().select(*keys, "cluster_id", F.posexplode("center").alias("dim", "value")).select(
+            *keys,
+            (F.col("cluster_id") + F.lit(id_base)).cast("int").alias("cluster_id"),
+            F.col("dim").cast("int").alias("dim"),
+            "value",
         )
 
     # -- labelling ------------------------------------------------------------

@@ -145,10 +145,17 @@ def cluster_listing(spark: SparkSession, folder: str, chunk: int = 10_000) -> Da
     """Text report of the set 1 fit: one line per cluster chunk, ``id -> [a, b, c] | ...``."""
     points = valid_points(load_points(spark, folder), "features", DIM)
     model = kmeans_fit(points, load_model(spark, folder, 1), tol=FIT_TOL, max_iter=MAX_ITER)
-    chunks = chunked_members(model.transform(points), chunk)
-    line = F.concat(
-        F.col("cluster_id").cast("string"), F.lit(" -> "), F.array_join(F.transform("members", _vector_text), " | ")
-    )
+    return listing_lines(chunked_members(model.transform(points), chunk))
+
+
+def listing_lines(chunks: DataFrame, id_base: int = 0) -> DataFrame:
+    """``cluster_id, chunk, line`` from member chunks, ordered by cluster and chunk.
+
+    Every vector is written ``[a, b, c]`` with six decimals; ``id_base=1``
+    numbers clusters from 1 in the text.
+    """
+    shown = (F.col("cluster_id") + F.lit(id_base)).cast("string")
+    line = F.concat(shown, F.lit(" -> "), F.array_join(F.transform("members", _vector_text), " | "))
     return chunks.select("cluster_id", "chunk", line.alias("line")).orderBy("cluster_id", "chunk")
 
 
