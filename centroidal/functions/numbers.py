@@ -45,9 +45,25 @@ def field(fields: Column, position: int) -> Column:
     return F.get(fields, position)
 
 
+# Every code point up to U+0020, the characters Java's String.trim() removes.
+_PAD_CHARS = "".join(chr(i) for i in range(0x21))
+
+
 def trim_java(text: Column) -> Column:
     """Trim every character up to U+0020 from both ends, as Java's trim does."""
-    return F.regexp_replace(text, "^" + _PAD + "+|" + _PAD + r"+\z", "")
+    return F.trim(text, F.lit(_PAD_CHARS))
+
+
+def head_fields(value: Column, count: int) -> Column:
+    """The first ``count`` comma-separated fields (fewer when the line is short).
+
+    ``substring_index`` cuts the line after the ``count``-th field with a plain
+    byte scan, so a long tail (a note of several kilobytes) is never split.
+    Trailing empty fields are not dropped: use this where an empty field
+    fails the check anyway, and ``split_fields`` where the count must follow
+    the JVM rule exactly.
+    """
+    return F.split(F.substring_index(value, ",", count), ",")
 
 
 def is_java_double(text: Column) -> Column:

@@ -7,8 +7,10 @@ stand.  Nothing is deduplicated, range-checked or reformatted.
 
 All of it is one narrow projection and filter over the scan: no shuffle,
 so cleaning scales with the number of input splits.  Only the first four
-fields are split out (``limit=5`` keeps the rest of a long note in one
-piece), so multi-kilobyte notes cost one scan, not one string per comma.
+fields are cut out (``substring_index``, no regular expression), so a
+multi-kilobyte note costs a scan to its fourth comma, not one string per
+comma; the optimizer may evaluate the cut more than once per line, so it
+is kept cheap.
 """
 
 from __future__ import annotations
@@ -18,15 +20,34 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from centroidal.functions.numbers import field, is_blank, is_finite, is_java_double, parse_double, split_fields
+from centroidal.functions.numbers import (
+    field,
+    head_fields,
+    is_blank,
+    is_finite,
+    is_java_double,
+    parse_double,
+    split_fields,
+)
 
 DEFAULT_POSITIONS = (1, 2, 3)
 
 
 def _fields(value: Column, positions: Sequence[int]) -> Column:
+    """Fields up to the last chosen position, with the JVM's trailing-empty rule."""
     return split_fields(value, max(positions) + 2)
 
 
+def _head(value: Column, positions: Sequence[int]) -> Column:
+    """Fields up to the last chosen position, cut without regular expressions.
+
+    A kept line's chosen fields are numbers, hence non-empty, so the
+    trailing-empty rule never changes whether a line is kept or what its
+    record is; the cheaper cut gives the same answer there.
+    """
+    return head_fields(value, max(positions) + 1)
+
+
 def project_fields(
     lines: DataFrame,
     positions: Sequence[int] = DEFAULT_POSITIONS,
@@ -42,7 +63,7 @@ def project_fields(
 
 def numeric_fields_condition(value: Column, positions: Sequence[int] = DEFAULT_POSITIONS) -> Column:
     """True when the line has enough fields and every chosen field is numeric."""
-    return _numeric(_fields(value, positions), positions)
+    return _numeric(_head(value, positions), positions)
 
 
 def _numeric(fields: Column, positions: Sequence[int]) -> Column:
@@ -71,7 +92,7 @@ def clean_records(
     ``keep`` columns pass through; the record replaces ``value_col``.  With
     ``finite_only`` lines holding ``NaN`` or ``Infinity`` are dropped too.
     """
-    kept = lines.withColumn("_fields", _fields(F.col(value_col), positions)).filter(
+    kept = lines.withColumn("_fields", _head(F.col(value_col), positions)).filter(
         _numeric(F.col("_fields"), positions)
     )
     if finite_only:
@@ -88,11 +109,10 @@ def drop_reason(value: Column, positions: Sequence[int] = DEFAULT_POSITIONS) ->
     shorter than the chosen positions require, otherwise ``not_numeric``
     (headers included).
     """
-    fields = _fields(value, positions)
     return (
         F.when(is_blank(value), F.lit("blank"))
-        .when(F.size(fields) < F.lit(max(positions) + 1), F.lit("too_few_fields"))
-        .when(~_numeric(fields, positions), F.lit("not_numeric"))
+        .when(F.size(_fields(value, positions)) < F.lit(max(positions) + 1), F.lit("too_few_fields"))
+        .when(~_numeric(_head(value, positions), positions), F.lit("not_numeric"))
     )
 
 
@@ -130,7 +150,7 @@ def parse_records(
     for v in values[1:]:
         finite = finite & is_finite(v)
     out = (
-        lines.withColumn("_fields", _fields(F.col(value_col), positions))
+        lines.withColumn("_fields", _head(F.col(value_col), positions))
         .filter(_numeric(fields, positions))
         .filter(finite)
         .withColumn(features_col, F.array(*values))
