@@ -182,8 +182,9 @@ def run_kmeans_sweep_job(
     """Independent fits for every k from distinct-vector seeds, in shared passes.
 
     Raises when a k exceeds the distinct valid vectors.  Each k's state is
-    saved every iteration in ``state_dir``; membership of every k is written
-    under ``out_dir`` partitioned by ``k``.
+    saved every iteration in ``state_dir``, and its iterations, convergence,
+    last delta and SSE under ``state_dir/summary`` at the end; membership of
+    every k is written under ``out_dir`` partitioned by ``k``.
     """
     spark = points.sparkSession
     _require_new(spark, out_dir)
@@ -192,6 +193,9 @@ def run_kmeans_sweep_job(
     result = kmeans_sweep(valid, models, key_name="k", key_type=T.IntegerType(), tol=tol, max_iter=MAX_ITER,
                           state_dir=state_dir)
     write_partitioned(result.transform_all(valid, keep=[id_col]).drop("distance_sq"), out_dir, ["k"])
+    summary_dir = join_path(state_dir, "summary")
+    if not path_exists(spark, summary_dir):
+        write_table(result.summary().coalesce(1), summary_dir)
     return SweepJobResult(result, result.centers().orderBy("k", "cluster_id"), out_dir)
 
 
