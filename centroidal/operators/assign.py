@@ -1,6 +1,6 @@
 """Nearest-centre joins: points against a small, fixed set of centres.
 
-The reference join here is a nested loop of every point with every centre.
+Labelling is a nearest-neighbour join of every point with every centre.
 With the centres embedded in the plan as literals it becomes a narrow
 projection: no shuffle, no broadcast, and the arithmetic stays inside
 whole-stage code generation.  Centre sets are bounded by the model size

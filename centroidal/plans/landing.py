@@ -76,7 +76,7 @@ WITH split AS (
            string_split(regexp_replace(value, ',+$', ''), ',') AS f
     FROM raw_lines
 ),
-judged AS (
+checked AS (
     SELECT *,
            len(f) >= 4
            AND regexp_full_match(f[2], '[\x00-\x20]*{num}[\x00-\x20]*')
@@ -86,27 +86,27 @@ judged AS (
 )""".replace("{num}", JAVA_DOUBLE_PATTERN)
 
 KEPT_LINES_SQL = _FIELDS_SQL + """
-SELECT file_path, line_no, value FROM judged WHERE coalesce(kept, false)"""
+SELECT file_path, line_no, value FROM checked WHERE coalesce(kept, false)"""
 
 CLEAN_RECORDS_SQL = _FIELDS_SQL + """
-SELECT file_path, line_no, f[2] || ',' || f[3] || ',' || f[4] AS value FROM judged WHERE coalesce(kept, false)"""
+SELECT file_path, line_no, f[2] || ',' || f[3] || ',' || f[4] AS value FROM checked WHERE coalesce(kept, false)"""
 
 DROPPED_LINES_SQL = _FIELDS_SQL + r"""
 SELECT file_path, line_no, value,
        CASE WHEN regexp_full_match(value, '[\x00-\x20]*') THEN 'blank'
             WHEN len(f) < 4 THEN 'too_few_fields'
             ELSE 'not_numeric' END AS reason
-FROM judged WHERE NOT coalesce(kept, false)"""
+FROM checked WHERE NOT coalesce(kept, false)"""
 
 PROJECTED_FIELDS_SQL = _FIELDS_SQL + """
-SELECT file_path, line_no, f[2] AS f1, f[3] AS f2, f[4] AS f3 FROM judged"""
+SELECT file_path, line_no, f[2] AS f1, f[3] AS f2, f[4] AS f3 FROM checked"""
 
 LANDING_FILE_PROFILE_SQL = _FIELDS_SQL + """
 SELECT file_path, min(arrived_at) AS arrived_at, count(*) AS lines,
        count(*) FILTER (WHERE coalesce(kept, false)) AS kept,
        count(*) FILTER (WHERE NOT coalesce(kept, false)) AS dropped,
        count(*) - count(DISTINCT (line_no, value)) AS repeated
-FROM judged GROUP BY file_path"""
+FROM checked GROUP BY file_path"""
 
 FEATURE_PROFILE_SQL = """
 WITH valid AS (
@@ -123,4 +123,4 @@ LANDING_LINES_SQL = """
 SELECT file_path, line_no, value FROM raw_lines"""
 
 CLEANED_TEXT_SQL = _FIELDS_SQL + """
-SELECT f[2] || ',' || f[3] || ',' || f[4] AS value FROM judged WHERE coalesce(kept, false)"""
+SELECT f[2] || ',' || f[3] || ',' || f[4] AS value FROM checked WHERE coalesce(kept, false)"""

@@ -193,6 +193,27 @@ def chunked_members(labelled: DataFrame, chunk: int = MEMBER_CHUNK) -> DataFrame
     )
 
 
+def cluster_size_balance(spark: SparkSession, folder: str, set_id: int = 2) -> DataFrame:
+    """How evenly saved set 2 splits the observations, to flag degenerate models.
+
+    One row: ``clusters`` (centres in the model), ``non_empty``, ``smallest``
+    and ``largest`` (rows in the smallest and largest non-empty cluster),
+    ``largest_share`` (of all valid rows) and ``size_ratio`` (largest over
+    smallest).  Sizes come from one partial aggregate; the summary runs over
+    one row per cluster.
+    """
+    k = len(load_model(spark, folder, set_id))
+    sizes = labelled_points(spark, folder, set_id).groupBy("cluster_id").agg(F.count(F.lit(1)).alias("n"))
+    return sizes.agg(
+        F.lit(k).cast("int").alias("clusters"),
+        F.count(F.lit(1)).cast("int").alias("non_empty"),
+        F.min("n").alias("smallest"),
+        F.max("n").alias("largest"),
+        (F.max("n") / F.sum("n")).alias("largest_share"),
+        (F.max("n") / F.min("n")).alias("size_ratio"),
+    )
+
+
 def score_points(spark: SparkSession, folder: str) -> DataFrame:
     """Every valid row labelled by saved set 2: ``point_id, cluster_id, distance_sq``."""
     return assign_clusters_query(spark, folder)
@@ -329,3 +350,9 @@ to3 AS (
 )
 SELECT CAST(l.cluster_id AS INTEGER) AS from_cluster, CAST(t.to_cluster AS INTEGER) AS to_cluster, count(*) AS n
 FROM labelled l JOIN to3 t USING (rid) GROUP BY ALL"""
+
+CLUSTER_SIZE_BALANCE_SQL = labelled_sql(2) + """,
+sizes AS (SELECT cluster_id, count(*) AS n FROM labelled GROUP BY cluster_id)
+SELECT CAST((SELECT count(*) FROM model) AS INTEGER) AS clusters, CAST(count(*) AS INTEGER) AS non_empty,
+       min(n) AS smallest, max(n) AS largest, max(n) / sum(n) AS largest_share, max(n) / min(n) AS size_ratio
+FROM sizes"""

@@ -7,7 +7,7 @@ from collections import defaultdict
 
 from centroidal.operators.grouped import kmeans_fit_per_group
 from centroidal.operators.seeding import distinct_seeds_per_group
-from tests import reference_lloyd
+from tests import numpy_lloyd
 from tests.helpers import assert_close
 
 
@@ -30,7 +30,7 @@ def _expected(rows, k):
         if len(best) < k:
             continue
         seeds = [list(v) for v, _ in sorted(best.items(), key=lambda kv: kv[1])][:k]
-        out[g] = reference_lloyd.fit([f for _, f in members], seeds, tol=1e-3)
+        out[g] = numpy_lloyd.fit([f for _, f in members], seeds, tol=1e-3)
     return out
 
 

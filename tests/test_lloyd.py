@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from centroidal import kmeans_fit, kmeans_sweep
-from tests import reference_lloyd
+from tests import numpy_lloyd
 from tests.helpers import assert_close
 
 
@@ -101,7 +101,7 @@ def test_fit_matches_numpy(spark, sf001):
     points = _valid(sf001, spark)
     init = load_model(spark, sf001, 1)
     result = kmeans_fit(points, init, tol=1e-3)
-    ref = reference_lloyd.fit(_numpy_points(points), init, tol=1e-3)
+    ref = numpy_lloyd.fit(_numpy_points(points), init, tol=1e-3)
     run = result.run()
     assert run.iterations == ref["iterations"]
     assert run.converged == ref["converged"]
@@ -121,7 +121,7 @@ def test_sweep_equals_separate_fits(spark, sf001):
     sweep = kmeans_sweep(points, models, key_name="set_id")
     x = _numpy_points(points)
     for key, init in models.items():
-        ref = reference_lloyd.fit(x, init, tol=1e-3)
+        ref = numpy_lloyd.fit(x, init, tol=1e-3)
         run = sweep.run(key)
         assert run.iterations == ref["iterations"], key
         assert_close([list(c) for c in run.centers], ref["centers"].tolist(), rel=1e-9)

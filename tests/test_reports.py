@@ -9,7 +9,7 @@ import numpy as np
 
 from centroidal.plans import fitting, model_reports, quality
 from centroidal.plans.common import load_model, load_valid_points
-from tests import reference_lloyd
+from tests import numpy_lloyd
 from tests.helpers import assert_close
 
 
@@ -85,7 +85,7 @@ def test_best_of_seeds_keeps_the_lowest_sse(spark, sf001):
     best = None
     for seed in range(42, 47):
         order = sorted(valid, key=lambda r: (_rank(seed, r[0]), r[0]))[:10]
-        ref = reference_lloyd.fit(x, [f for _, f in order], tol=0.5)
+        ref = numpy_lloyd.fit(x, [f for _, f in order], tol=0.5)
         if best is None or ref["sse"] < best[1]["sse"]:
             best = (seed, ref)
     got = sorted(fitting.kmeans_best_of_seeds(spark, sf001).collect(), key=lambda r: r["cluster_id"])
@@ -99,8 +99,8 @@ def test_sample_then_refine_matches_numpy(spark, sf001):
     valid = [(r["point_id"], list(r["features"])) for r in load_valid_points(spark, sf001).collect()]
     sample = [r for r in valid if _rank(7, r[0])[:2] in ("00", "01", "02")]
     init = [f for _, f in sorted(sample, key=lambda r: (_rank(42, r[0]), r[0]))[:10]]
-    stage1 = reference_lloyd.fit(np.array([f for _, f in sample]), init, tol=1e-3)
-    stage2 = reference_lloyd.fit(np.array([f for _, f in valid]), stage1["centers"], tol=1e-3)
+    stage1 = numpy_lloyd.fit(np.array([f for _, f in sample]), init, tol=1e-3)
+    stage2 = numpy_lloyd.fit(np.array([f for _, f in valid]), stage1["centers"], tol=1e-3)
     got = sorted(fitting.kmeans_sample_then_refine(spark, sf001).collect(), key=lambda r: r["cluster_id"])
     assert_close([list(r["center"]) for r in got], stage2["centers"].tolist(), rel=1e-8)
     assert [r["n"] for r in got] == stage2["counts"].tolist()
@@ -118,7 +118,7 @@ def test_standardized_fit_matches_numpy(spark, sf001):
     z = np.where(sd == 0, 0.0, (x - mean) / np.where(sd == 0, 1.0, sd))
     ids = [pid for pid, _ in valid]
     order = sorted(range(len(ids)), key=lambda i: (_rank(42, ids[i]), ids[i]))[:10]
-    ref = reference_lloyd.fit(z, z[order], tol=1e-3)
+    ref = numpy_lloyd.fit(z, z[order], tol=1e-3)
     got = sorted(fitting.kmeans_fit_standardized(spark, sf001).collect(), key=lambda r: r["cluster_id"])
     assert_close([list(r["center"]) for r in got], ref["centers"].tolist(), rel=1e-6, abs_tol=1e-9)
     assert [r["n"] for r in got] == ref["counts"].tolist()

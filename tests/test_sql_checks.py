@@ -21,6 +21,7 @@ CASES = [
     (model_reports.cluster_source_mix, model_reports.SOURCE_MIX_SQL),
     (model_reports.cluster_daily_counts, model_reports.DAILY_COUNTS_SQL),
     (model_reports.assignment_changes, model_reports.ASSIGNMENT_CHANGES_SQL),
+    (model_reports.cluster_size_balance, model_reports.CLUSTER_SIZE_BALANCE_SQL),
     (landing.filter_numeric, landing.KEPT_LINES_SQL),
     (landing.clean_records, landing.CLEAN_RECORDS_SQL),
     (landing.project_fields, landing.PROJECTED_FIELDS_SQL),
