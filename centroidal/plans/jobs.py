@@ -108,7 +108,7 @@ def run_kmeans_fit_job(
     seeds = [tuple(r["_features"]) for r in sample_rows(valid, k, seed, id_col)]
     model = kmeans_fit(valid, seeds, tol=tol, max_iter=MAX_ITER, state_dir=state_dir)
     membership = model.transform(valid).select(id_col, "features", "cluster_id")
-    write_partitioned(membership, out_dir, ["cluster_id"])
+    write_partitioned(membership, out_dir, ["cluster_id"], spread_by=[id_col])
     return FitJobResult(model, model.centers().orderBy("cluster_id"), out_dir)
 
 
@@ -131,7 +131,9 @@ def write_clusters(spark: SparkSession, folder: str) -> DataFrame:
     points = valid_points(load_points(spark, folder), "features", DIM)
     model = kmeans_fit(points, load_model(spark, folder, 1), tol=FIT_TOL, max_iter=MAX_ITER)
     out = join_path(new_work_dir(spark, "fit"), "clusters")
-    write_partitioned(model.transform(points).select("point_id", "features", "cluster_id"), out, ["cluster_id"])
+    write_partitioned(
+        model.transform(points).select("point_id", "features", "cluster_id"), out, ["cluster_id"], spread_by=["point_id"]
+    )
     back = read_membership(spark, out)
     return back.select("point_id", "features", F.col("cluster_id").cast("int").alias("cluster_id"))
 
@@ -192,7 +194,7 @@ def run_kmeans_sweep_job(
     models = sweep_models(valid, ks, seed)
     result = kmeans_sweep(valid, models, key_name="k", key_type=T.IntegerType(), tol=tol, max_iter=MAX_ITER,
                           state_dir=state_dir)
-    write_partitioned(result.transform_all(valid, keep=[id_col]).drop("distance_sq"), out_dir, ["k"])
+    write_partitioned(result.transform_all(valid, keep=[id_col]).drop("distance_sq"), out_dir, ["k"], spread_by=[id_col])
     summary_dir = join_path(state_dir, "summary")
     if not path_exists(spark, summary_dir):
         write_table(result.summary().coalesce(1), summary_dir)
@@ -240,7 +242,7 @@ def clean_then_fit_job(spark: SparkSession, folder: str, k: int = 10, tol: float
     ]
     model = kmeans_fit(records, seeds, tol=tol, max_iter=MAX_ITER, state_dir=join_path(base, "state"))
     membership = model.transform(records).select("file_path", "line_no", "features", "cluster_id")
-    write_partitioned(membership, join_path(base, "clusters"), ["cluster_id"])
+    write_partitioned(membership, join_path(base, "clusters"), ["cluster_id"], spread_by=["file_path", "line_no"])
     return model.centers()
 
 
@@ -259,7 +261,7 @@ def run_score_points(
     _require_new(spark, out_dir)
     _quarantine(spark, invalid_points(points, "features", DIM, id_col), quarantine_dir)
     labelled = assign_clusters(valid_points(points, "features", DIM), centers)
-    write_partitioned(labelled.select(id_col, "distance_sq", "cluster_id"), out_dir, ["cluster_id"])
+    write_partitioned(labelled.select(id_col, "distance_sq", "cluster_id"), out_dir, ["cluster_id"], spread_by=[id_col])
     return out_dir
 
 

@@ -37,13 +37,19 @@ def write_partitioned(
     path: str,
     partition_by: Sequence[str],
     mode: str = "errorifexists",
+    spread_by: Sequence[str] = (),
 ) -> str:
     """Write Parquet partitioned by the given columns (one folder per value).
 
-    Tasks write their rows where they are: there is no shuffle by the
-    partition value, which would hand a value holding most rows to a single
-    writer.  Each task writes one file per value it holds.
+    Never shuffled by the partition value alone, which would hand a value
+    holding most rows to a single writer.  With ``spread_by`` the rows are
+    range-partitioned on ``(partition columns, spread columns)``: Spark
+    samples the keys, so a hot value spans many equally sized tasks and
+    each task writes about one file.  Without it, tasks write their rows
+    where they are (one file per value each task holds).
     """
+    if spread_by:
+        df = df.repartitionByRange(*partition_by, *spread_by)
     df.write.mode(mode).partitionBy(*partition_by).parquet(path)
     return path
 
