@@ -81,6 +81,7 @@ class PointSet:
             # so that every pass uses all cores.
             prepared = prepared.repartition(default_parallelism(spark))
         self.df = persist(prepared)
+        self.partitions = prepared.rdd.getNumPartitions()
         finite = [
             F.col(n).isNotNull() & ~F.isnan(F.col(n)) & (F.abs(F.col(n)) != float("inf"))
             for n in self.coords
@@ -237,18 +238,24 @@ def _pass_arrays(points: PointSet, models: Sequence[tuple[int, Sequence[Vector]]
     return _aggregate(labelled, points, models)
 
 
+# Partial rows (one per map task and cluster) that one reducer of a pass takes.
+ROWS_PER_REDUCER = 200_000
+
+
 @contextmanager
-def _loop_settings(spark: SparkSession, clusters: int) -> Iterator[None]:
+def _loop_settings(spark: SparkSession, clusters: int, map_tasks: int) -> Iterator[None]:
     """Settings for one pass's aggregate, restored afterwards.
 
     The pass always has the same shape (cached scan, projection, partial
     aggregate, exchange of at most ``tasks x clusters`` rows, final aggregate),
-    so adaptive re-planning only adds latency to every iteration, and more
-    reducers than clusters would sit idle.
+    so adaptive re-planning only adds latency to every iteration.  The
+    reducer count follows the partial rows to merge: one reducer for a
+    small job, more as the map tasks multiply, never more than the clusters.
     """
+    reducers = max(1, min(clusters, -(-map_tasks * clusters // ROWS_PER_REDUCER)))
     wanted = {
         "spark.sql.adaptive.enabled": "false",
-        "spark.sql.shuffle.partitions": str(max(1, min(clusters, default_parallelism(spark)))),
+        "spark.sql.shuffle.partitions": str(reducers),
     }
     saved = {k: spark.conf.get(k, None) for k in wanted}
     for k, v in wanted.items():
@@ -275,7 +282,7 @@ def _aggregate(labelled: DataFrame, points: PointSet, models) -> dict[int, PassS
         aggs += [F.sum(F.col(c) * w).alias(f"s{i}") for i, c in enumerate(points.coords)]
         aggs.append(F.sum(d * w).alias("sse"))
     clusters = sum(len(c) for _, c in models)
-    with _loop_settings(labelled.sparkSession, clusters):
+    with _loop_settings(labelled.sparkSession, clusters, points.partitions):
         rows = labelled.groupBy(F.col("_g").alias("g"), F.col("_m.c").alias("c")).agg(*aggs).collect()
     out: dict[int, PassStats] = {}
     for i, (_, centers) in enumerate(models):
