@@ -79,19 +79,20 @@ def kmeans_fit_per_group(
         F.lit(False).alias("done"),
     ).checkpoint(eager=True)
 
-    def centres_by_group(df: DataFrame) -> DataFrame:
+    def centres_by_group(df: DataFrame, rows: int) -> DataFrame:
+        """One row per group with its centres; broadcast when the row count allows."""
         grouped = df.groupBy(group_col).agg(
             F.sort_array(F.collect_list(F.struct("cluster_id", *cnames))).alias("_cs")
         )
-        rows = df.count()
         return F.broadcast(grouped) if rows <= MAX_BROADCAST_CENTERS else grouped
 
     try:
         while True:
             active = state.filter(~F.col("done"))
-            if active.isEmpty():
+            active_rows = active.count()
+            if active_rows == 0:
                 break
-            labelled = pts.join(centres_by_group(active), group_col).select(
+            labelled = pts.join(centres_by_group(active, active_rows), group_col).select(
                 group_col, _nearest_in_array(xs, F.col("_cs")).alias("_m"), *xs
             )
             sums = labelled.groupBy(F.col(group_col), F.col("_m.c").alias("cluster_id")).agg(
@@ -113,7 +114,7 @@ def kmeans_fit_per_group(
             state = state.filter(F.col("done")).unionByName(stepped).checkpoint(eager=True)
 
         final = state.select(group_col, "cluster_id", *cnames)
-        labelled = pts.join(centres_by_group(final), group_col).select(
+        labelled = pts.join(centres_by_group(final, final.count()), group_col).select(
             group_col, _nearest_in_array(xs, F.col("_cs"))["c"].alias("cluster_id")
         )
         counts = labelled.groupBy(group_col, "cluster_id").agg(F.count(F.lit(1)).alias("n"))
