@@ -27,11 +27,6 @@ def coords(features: Column, dim: int, prefix: str = "_x") -> list[Column]:
     return [F.get(features, i).cast("double").alias(n) for i, n in enumerate(coord_names(dim, prefix))]
 
 
-def as_array(names: Sequence[str]) -> Column:
-    """Pack scalar coordinate columns back into an ``array<double>``."""
-    return F.array(*[F.col(n) for n in names])
-
-
 def is_valid_vector(features: Column, dim: int) -> Column:
     """True for an array of exactly ``dim`` elements, all non-null and finite."""
     # ``get`` is null out of range: the optimizer may test an element before
