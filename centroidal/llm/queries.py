@@ -13,6 +13,7 @@ from centroidal.llm.repeated_spans import remove_repeated_passages
 from centroidal.llm.secret_scan import with_secrets
 from centroidal.llm.simhash import near_duplicate_groups
 from centroidal.llm.source_mixing import mix_sources
+from centroidal.llm.text_search import search_documents
 from centroidal.llm.token_counts import count_tokens
 
 #: Documents longer than this many tokens need splitting before training.
@@ -102,3 +103,9 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     languages = learn_languages(docs.where(~is_held_out()))
     found = identify_languages(docs, languages, keep=["doc_id"])
     return found.select("doc_id", is_held_out().alias("held_out"), "lang_pred", "score")
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents closest to each benchmark passage, to find leaked test items."""
+    passages = spark.read.parquet(f"{folder}/benchmark.parquet")
+    return search_documents(documents(spark, folder), passages, k=10, query_id="item_id", query="text")
