@@ -23,7 +23,7 @@ BLOCK_ROWS = 32
 #: Slots in which weights are met exactly; finer weights are rounded to this.
 PERIOD = 1000
 #: Rows of a source that one task numbers, about.
-NUMBERED_ROWS = 50_000
+NUMBERED_ROWS = 10_000
 
 _PHASES = "array<struct<first_block: long, quota: long, first_slot: long, period: long, slots: array<int>>>"
 
