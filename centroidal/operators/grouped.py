@@ -8,9 +8,10 @@ lineage stays one iteration long).
 
 Each iteration joins the points of the still-active groups to their centres,
 labels every point, and aggregates sums and counts per ``(group, cluster)``.
-The centre side is broadcast only when its row count, checked first, is
-small; otherwise it is a shuffle join, whose skewed partitions (a group with
-a third of all rows) adaptive execution splits.  The aggregate combines on
+The centre side is broadcast only when its size, checked first, is small;
+otherwise it is a shuffle join.  The centres are written down before that
+join, so nothing but the join needs its partitioning, and adaptive execution
+can split the partition of a group that holds a third of all rows.  The aggregate combines on
 the map side, so a hot group costs one partial row per task and cluster.
 Groups stop on their own (summed squared shift ``<= tol``, or ``max_iter``)
 and then leave the active set.
@@ -24,8 +25,8 @@ from pyspark.sql import functions as F
 from centroidal.functions.vectors import coord_names
 from centroidal.session import checkpoint_root, default_parallelism, persist
 
-# Centre rows up to which the centre side of the join is broadcast.
-MAX_BROADCAST_CENTERS = 2_000_000
+# Bytes of centres up to which that side of the join is broadcast.
+BROADCAST_BYTES = 64 << 20
 
 
 def _nearest_in_array(xs: list[Column], centers: Column) -> Column:
@@ -80,11 +81,12 @@ def kmeans_fit_per_group(
     ).checkpoint(eager=True)
 
     def centres_by_group(df: DataFrame, rows: int) -> DataFrame:
-        """One row per group with its centres; broadcast when the row count allows."""
+        """One row per group with its centres; broadcast when their size allows."""
         grouped = df.groupBy(group_col).agg(
             F.sort_array(F.collect_list(F.struct("cluster_id", *cnames))).alias("_cs")
         )
-        return F.broadcast(grouped) if rows <= MAX_BROADCAST_CENTERS else grouped
+        small = rows * 8 * (dim + 4) <= BROADCAST_BYTES
+        return F.broadcast(grouped) if small else grouped.checkpoint()
 
     try:
         while True:

@@ -1,15 +1,15 @@
 """Lloyd's k-means over a distributed point set, for one model or many at once.
 
-Each iteration is one Spark job over the persisted points:
-
-1. every point is labelled with its nearest centre of every active model
-   (squared Euclidean distance, ties to the lowest cluster id), computed as
-   plain arithmetic on scalar coordinate columns inside whole-stage codegen;
-2. a hash aggregate keyed by ``(model, cluster)`` sums coordinates, counts
-   points and sums the squared distances; map-side partial aggregation means
-   only ``partitions x sum(k)`` rows cross the shuffle, however skewed the
-   clusters are;
-3. the Spark driver collects those ``sum(k)`` rows (never the points), moves
+The points are packed once into blocks of doubles and persisted.  Each
+iteration is one Spark job over the blocks:
+
+1. a NumPy kernel labels every point with its nearest centre of every active
+   model (squared Euclidean distance, ties to the lowest cluster id) and
+   sums coordinates, counts and squared distances per centre; a task returns
+   one row per centre, however many points it holds;
+2. those rows are added up by ``(model, cluster)``, so only
+   ``tasks x sum(k)`` rows cross the shuffle, however skewed the clusters are;
+3. the Spark driver collects the ``sum(k)`` totals (never the points), moves
    each centre with points to the mean of its points, keeps empty centres
    where they are, and sums the squared centre shifts into ``delta``.
 
@@ -30,95 +30,93 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from centroidal.functions.vectors import coord_names, nearest_sql, sql_double
+from centroidal.functions.vectors import coord_names
 from centroidal.session import default_parallelism, join_path, list_dir, persist
 
 DEFAULT_TOL = 1e-3
 DEFAULT_MAX_ITER = 300
-# Above this many centre coordinates per pass the unrolled expression would
-# grow too large for code generation; the array form is used instead.
-MAX_UNROLLED_TERMS = 4096
+#: Points in a block, and distances that a task holds at once.
+BLOCK_POINTS = 1 << 14
+DISTANCES_AT_ONCE = 1 << 20
+#: Packed bytes that one task of a pass reads, about: at most, and at least if cores are free.
+TASK_BYTES = 32 << 20
+LEAST_TASK_BYTES = 1 << 20
 
 Vector = tuple[float, ...]
 
+_BLOCKS = "block binary, n long, weight double, shortest int, longest int, bad long, mark long"
+
+
+def _pack(dim: int):
+    """Turn batches of coordinates and a weight into blocks, with what the checks need."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, BLOCK_POINTS):
+                part = batch.slice(start, BLOCK_POINTS)
+                x = np.column_stack([c.to_numpy(zero_copy_only=False).astype(float) for c in part.columns[: dim + 1]])
+                size = part.column(dim + 1).to_numpy(zero_copy_only=False)
+                # adding 0.0 makes the two zeros one; the sum does not depend on the order of the rows
+                mixed = (x + 0.0).view(np.uint64) * np.arange(1, 2 * dim + 3, 2, dtype=np.uint64)
+                mixed = np.bitwise_xor.reduce(mixed ^ (mixed >> np.uint64(29)), axis=1) * np.uint64(0x9E3779B97F4A7C15)
+                row = [x.tobytes(), len(x), float(x[:, dim].sum()), int(size.min()), int(size.max())]
+                row += [int((~np.isfinite(x[:, :dim]).all(axis=1)).sum()), int((mixed >> np.uint64(40)).sum())]
+                kinds = [pa.binary(), pa.int64(), pa.float64(), pa.int32(), pa.int32(), pa.int64(), pa.int64()]
+                yield pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row, kinds, strict=True)], schema_names)
+
+    schema_names = [c.split()[0] for c in _BLOCKS.split(", ")]
+    return pack
+
 
 class PointSet:
-    """Points prepared for repeated passes: unrolled, persisted and checked.
+    """Points packed for repeated passes, persisted and checked.
 
-    ``features_col`` is unrolled into one double column per dimension; an
-    optional ``weight_col`` (a count of identical rows) and any ``keep``
-    columns ride along.  Building the set runs one aggregate that fills the
+    ``features_col`` holds the vectors; an optional ``weight_col`` is a count
+    of identical rows.  Building the set runs one aggregate that fills the
     cache and checks every vector: empty input, a vector whose length is not
-    ``dim`` or a null or non-finite element raises ``ValueError``.
+    ``dim`` or a null or non-finite element raises ``ValueError``.  ``mark``
+    is a checksum of the points that does not depend on their order.
     """
 
-    def __init__(
-        self,
-        df: DataFrame,
-        dim: int,
-        features_col: str = "features",
-        weight_col: str | None = None,
-        keep: Sequence[str] = (),
-    ) -> None:
+    def __init__(self, df: DataFrame, dim: int, features_col: str = "features", weight_col: str | None = None) -> None:
         self.dim = dim
-        self.coords = coord_names(dim)
-        self.weight_col = weight_col
-        spark = df.sparkSession
         feats = F.col(features_col)
-        cols = [F.col(c) for c in keep]
-        cols += [F.get(feats, i).cast("double").alias(n) for i, n in enumerate(self.coords)]
-        if weight_col:
-            cols.append(F.col(weight_col).cast("long").alias(weight_col))
-        cols.append(F.size(feats).alias("_size"))
-        cols.append(F.lit(0).alias("_b"))
-        prepared = df.select(*cols)
-        if prepared.rdd.getNumPartitions() < default_parallelism(spark):
-            # Small inputs arrive in a few large partitions; spread them once
-            # so that every pass uses all cores.
-            prepared = prepared.repartition(default_parallelism(spark))
-        self.df = persist(prepared)
-        self.partitions = prepared.rdd.getNumPartitions()
-        finite = [
-            F.col(n).isNotNull() & ~F.isnan(F.col(n)) & (F.abs(F.col(n)) != float("inf"))
-            for n in self.coords
-        ]
-        all_finite = finite[0]
-        for f in finite[1:]:
-            all_finite = all_finite & f
-        check = self.df.agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.min("_size").alias("min_size"),
-            F.max("_size").alias("max_size"),
-            F.sum(F.when(all_finite, 0).otherwise(1)).alias("bad"),
-            (F.sum(F.col(weight_col)) if weight_col else F.count(F.lit(1))).alias("weight"),
-        ).first()
-        if check["rows"] == 0:
-            self.unpersist()
-            raise ValueError("no points to cluster")
-        if check["min_size"] != dim or check["max_size"] != dim:
-            self.unpersist()
-            raise ValueError(
-                f"point dimension {check['min_size']}..{check['max_size']} differs from the centres' {dim}"
-            )
-        if check["bad"]:
-            self.unpersist()
-            raise ValueError(f"{check['bad']} points hold a null, NaN or infinite coordinate")
-        self.rows = int(check["rows"])
-        self.total_weight = int(check["weight"])
+        coords = [F.get(feats, i).cast("double").alias(n) for i, n in enumerate(coord_names(dim))]
+        weight = F.col(weight_col).cast("double") if weight_col else F.lit(1.0)
+        rows = df.select(*coords, weight.alias("_weight"), F.coalesce(F.size(feats), F.lit(-1)).alias("_size"))
+        packed = persist(rows.mapInArrow(_pack(dim), _BLOCKS))
+        try:
+            check = packed.agg(
+                F.sum("n").alias("rows"), F.sum("weight").alias("weight"), F.min("shortest").alias("shortest"),
+                F.max("longest").alias("longest"), F.sum("bad").alias("bad"), F.sum("mark").alias("mark"),
+            ).first()
+            if not check["rows"]:
+                raise ValueError("no points to cluster")
+            if check["shortest"] != dim or check["longest"] != dim:
+                raise ValueError(
+                    f"point dimension {check['shortest']}..{check['longest']} differs from the centres' {dim}"
+                )
+            if check["bad"]:
+                raise ValueError(f"{check['bad']} points hold a null, NaN or infinite coordinate")
+            self.rows, self.total_weight, self.mark = int(check["rows"]), int(check["weight"]), int(check["mark"])
+            # Even tasks for all passes to come: one exchange of packed blocks.
+            size = self.rows * (dim + 1) * 8
+            useful = min(default_parallelism(df.sparkSession), -(-size // LEAST_TASK_BYTES))
+            self.partitions = max(useful, -(-size // TASK_BYTES))
+            self.df = persist(packed.select("block").repartition(self.partitions))
+            self.df.count()
+        finally:
+            packed.unpersist()
 
     def unpersist(self) -> None:
         self.df.unpersist()
 
-    def columns(self) -> list:
-        return [F.col(c) for c in self.coords]
-
-    def weight(self):
-        return F.col(self.weight_col) if self.weight_col else None
-
 
 @dataclass
 class ModelRun:
@@ -147,95 +145,55 @@ class PassStats:
     sse: float
 
 
-def _model_table(spark: SparkSession, models: Sequence[tuple[int, Sequence[Vector]]]) -> DataFrame:
-    """The centres of a pass as one row: ``_b = 0`` and ``_cs``, all coordinates in order.
-
-    The points carry the same ``_b``, so a broadcast hash join hands every
-    point the centres (k x d numbers, a few kilobytes).  The generated code
-    depends only on how many centres there are, not on their values, so it is
-    compiled once and reused by every iteration instead of recompiled as the
-    centres move.
-    """
-    values = ", ".join(sql_double(v) for _, cs in models for c in cs for v in c)
-    # An inline table becomes a local relation: Spark broadcasts it from the
-    # driver without running a job to collect it first, and its values stay
-    # data (they are not folded into the generated code).
-    return spark.sql(f"SELECT * FROM VALUES (0, array({values})) AS model(_b, _cs)")
+def _kernel(dim: int, models: Sequence[Sequence[Vector]]):
+    """Per-centre totals of the blocks of a task, for every model."""
+    centers = np.array([c for cs in models for c in cs], float)
+    edges = np.cumsum([0, *(len(cs) for cs in models)])
+    names = ["g", "c", "n", *[f"s{i}" for i in range(dim)], "sse"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros((len(centers), dim + 2))  # weight, coordinates, squared distances
+        step = max(1, DISTANCES_AT_ONCE // len(centers))
+        for batch in batches:
+            for block in batch.column(0):
+                points = np.frombuffer(block.as_buffer(), float).reshape(-1, dim + 1)
+                for start in range(0, len(points), step):
+                    part = points[start : start + step]
+                    weight = part[:, dim]
+                    distance = np.square(part[:, :1] - centers[:, 0])
+                    for i in range(1, dim):
+                        distance += np.square(part[:, i : i + 1] - centers[:, i])
+                    for first, last in zip(edges, edges[1:], strict=False):
+                        own = distance[:, first:last]
+                        label = own.argmin(axis=1)
+                        nearest = own[np.arange(len(own)), label]
+                        for i, values in enumerate([weight, *(part[:, :dim] * weight[:, None]).T, nearest * weight]):
+                            totals[first:last, i] += np.bincount(label, values, last - first)
+        used = np.flatnonzero(totals[:, 0])
+        model = np.searchsorted(edges, used, side="right") - 1
+        columns = [model.astype(np.int32), (used - edges[model]).astype(np.int32), totals[used, 0].astype(np.int64)]
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in [*columns, *totals[used, 1:].T]], names)
+
+    return run, "g int, c int, n long, " + ", ".join(f"{n} double" for n in names[3:])
 
 
 def _pass(points: PointSet, models: Sequence[tuple[int, Sequence[Vector]]]) -> dict[int, PassStats]:
     """One labelling-and-aggregation job for a set of models."""
-    total_terms = sum(len(c) for _, c in models) * points.dim
-    if total_terms > MAX_UNROLLED_TERMS:
-        return _pass_arrays(points, models)
-    spark = points.df.sparkSession
-    xs = points.coords
-    dim = points.dim
-    extra = [points.weight_col] if points.weight_col else []
-    joined = points.df.join(F.broadcast(_model_table(spark, models)), "_b")
-    dist_cols, dmin_cols, cid_cols = [], [], []
-    base = 0
-    for g, (_, cs) in enumerate(models):
-        centre_terms = [[f"_cs[{(base + j) * dim + i}]" for i in range(dim)] for j in range(len(cs))]
-        base += len(cs)
-        distances, _, _ = nearest_sql(xs, centre_terms)
-        names = [f"_d{g}_{j}" for j in range(len(cs))]
-        dist_cols += [F.expr(d).alias(n) for d, n in zip(distances, names, strict=True)]
-        least = names[0] if len(names) == 1 else "least(" + ", ".join(names) + ")"
-        dmin_cols.append(F.expr(least).alias(f"_dmin{g}"))
-        case = "0" if len(names) == 1 else (
-            "CASE " + " ".join(f"WHEN {n} = _dmin{g} THEN {j}" for j, n in enumerate(names)) + " END"
-        )
-        cid_cols.append(F.expr(case).alias(f"_cid{g}"))
-    all_d = [c for c in (f"_d{g}_{j}" for g, (_, cs) in enumerate(models) for j in range(len(cs)))]
-    step1 = joined.select(*xs, *extra, *dist_cols)
-    step2 = step1.select(*xs, *extra, *dmin_cols, *all_d)
-    step3 = step2.select(*xs, *extra, *[f"_dmin{g}" for g in range(len(models))], *cid_cols)
-    if len(models) == 1:
-        labelled = step3.select(
-            F.lit(0).alias("_g"), F.struct(F.col("_dmin0").alias("d"), F.col("_cid0").alias("c")).alias("_m"),
-            *xs, *extra,
-        )
-    else:
-        arr = "array(" + ", ".join(
-            f"named_struct('g', {g}, 'm', named_struct('d', _dmin{g}, 'c', _cid{g}))" for g in range(len(models))
-        ) + ")"
-        labelled = step3.select(F.inline(F.expr(arr)).alias("_g", "_m"), *xs, *extra)
-    return _aggregate(labelled, points, models)
-
-
-def _pass_arrays(points: PointSet, models: Sequence[tuple[int, Sequence[Vector]]]) -> dict[int, PassStats]:
-    """The same pass with centres as one array literal, for very large k x d."""
-    xs = points.columns()
-    w = points.weight()
-    lit_models = F.array(
-        *[
-            F.struct(
-                F.lit(i).alias("g"),
-                F.array(*[F.array(*[F.lit(float(v)) for v in c]) for c in centers]).alias("cs"),
-            )
-            for i, (_, centers) in enumerate(models)
-        ]
-    )
-
-    def best(model):
-        dists = F.transform(
-            model["cs"],
-            lambda c, j: F.struct(
-                F.aggregate(
-                    F.zip_with(F.array(*xs), c, lambda a, b: (a - b) * (a - b)),
-                    F.lit(0.0),
-                    lambda acc, v: acc + v,
-                ).alias("d"),
-                j.alias("c"),
-            ),
-        )
-        return F.struct(model["g"].alias("g"), F.array_min(dists).alias("m"))
-
-    labelled = points.df.select(
-        F.inline(F.transform(lit_models, best)).alias("_g", "_m"), *xs, *([w] if w is not None else [])
-    )
-    return _aggregate(labelled, points, models)
+    run, schema = _kernel(points.dim, [cs for _, cs in models])
+    sums = [f"s{i}" for i in range(points.dim)]
+    clusters = sum(len(cs) for _, cs in models)
+    with _loop_settings(points.df.sparkSession, clusters, points.partitions):
+        partial = points.df.mapInArrow(run, schema)
+        rows = partial.groupBy("g", "c").agg(*[F.sum(n).alias(n) for n in ("n", *sums, "sse")]).collect()
+    out = {
+        i: PassStats([0] * len(cs), [(0.0,) * points.dim] * len(cs), 0.0) for i, (_, cs) in enumerate(models)
+    }
+    for r in rows:
+        st = out[r["g"]]
+        st.counts[r["c"]] = int(r["n"])
+        st.sums[r["c"]] = tuple(float(r[n]) for n in sums)
+        st.sse += float(r["sse"])
+    return out
 
 
 # Partial rows (one per map task and cluster) that one reducer of a pass takes.
@@ -270,35 +228,6 @@ def _loop_settings(spark: SparkSession, clusters: int, map_tasks: int) -> Iterat
                 spark.conf.set(k, v)
 
 
-def _aggregate(labelled: DataFrame, points: PointSet, models) -> dict[int, PassStats]:
-    w = points.weight()
-    d = F.col("_m.d")
-    if w is None:
-        aggs = [F.count(F.lit(1)).alias("n")]
-        aggs += [F.sum(F.col(c)).alias(f"s{i}") for i, c in enumerate(points.coords)]
-        aggs.append(F.sum(d).alias("sse"))
-    else:
-        aggs = [F.sum(w).alias("n")]
-        aggs += [F.sum(F.col(c) * w).alias(f"s{i}") for i, c in enumerate(points.coords)]
-        aggs.append(F.sum(d * w).alias("sse"))
-    clusters = sum(len(c) for _, c in models)
-    with _loop_settings(labelled.sparkSession, clusters, points.partitions):
-        rows = labelled.groupBy(F.col("_g").alias("g"), F.col("_m.c").alias("c")).agg(*aggs).collect()
-    out: dict[int, PassStats] = {}
-    for i, (_, centers) in enumerate(models):
-        out[i] = PassStats(
-            counts=[0] * len(centers),
-            sums=[tuple(0.0 for _ in range(points.dim))] * len(centers),
-            sse=0.0,
-        )
-    for r in rows:
-        st = out[r["g"]]
-        st.counts[r["c"]] = int(r["n"])
-        st.sums[r["c"]] = tuple(float(r[f"s{i}"]) for i in range(points.dim))
-        st.sse += float(r["sse"])
-    return out
-
-
 def _update(centers: Sequence[Vector], stats: PassStats) -> tuple[list[Vector], float]:
     """New centres (means; empty clusters stay) and the summed squared shift."""
     new: list[Vector] = []
@@ -321,7 +250,8 @@ class IterationStore:
     file system, to a temporary name first and then renamed, so a file that
     exists is complete.  A restarted run reads the files back and resumes
     after the last complete pass.  These files hold centres only (``k x d``
-    numbers per model), never points.
+    numbers per model), never points.  ``run.json`` says which run they belong
+    to; another tolerance, other seeds or other points are refused.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -339,8 +269,20 @@ class IterationStore:
     def completed_passes(self) -> list[str]:
         return [n for n in list_dir(self.spark, self.path) if n.startswith("pass-") and n.endswith(".json")]
 
+    def identify(self, identity: dict) -> None:
+        """Claim the folder for a run, or check that it belongs to the same one."""
+        known = "run.json" in list_dir(self.spark, self.path)
+        if known and self._read("run.json") != json.loads(json.dumps(identity)):
+            raise ValueError(f"the state in {self.path} belongs to a run with another tolerance, seeds or points")
+        if not known:
+            if self.completed_passes():
+                raise ValueError(f"the state in {self.path} does not say which run it belongs to")
+            self._write("run.json", identity)
+
     def save(self, pass_no: int, rows: list[dict]) -> None:
-        name = f"pass-{pass_no:05d}.json"
+        self._write(f"pass-{pass_no:05d}.json", rows)
+
+    def _write(self, name: str, rows: list[dict] | dict) -> None:
         tmp = self._file(f"_tmp-{uuid.uuid4().hex}-{name}")
         out = self._fs.create(tmp, False)
         try:
@@ -350,21 +292,20 @@ class IterationStore:
         if not self._fs.rename(tmp, self._file(name)):
             raise OSError(f"could not commit iteration state {name} in {self.path}")
 
+    def _read(self, name: str) -> list[dict] | dict:
+        stream = self._fs.open(self._file(name))
+        try:
+            reader = self._jvm.java.io.BufferedReader(self._jvm.java.io.InputStreamReader(stream, "UTF-8"))
+            return json.loads("\n".join(iter(reader.readLine, None)))
+        finally:
+            stream.close()
+
     def load(self) -> tuple[int, list[dict]]:
-        rows: list[dict] = []
         passes = self.completed_passes()
-        for name in passes:
-            stream = self._fs.open(self._file(name))
-            try:
-                reader = self._jvm.java.io.BufferedReader(self._jvm.java.io.InputStreamReader(stream, "UTF-8"))
-                text = "\n".join(iter(reader.readLine, None))
-            finally:
-                stream.close()
-            rows.extend(json.loads(text))
-        return len(passes), rows
-
-
-def _restore(runs: dict[int, ModelRun], rows: list) -> None:
+        return len(passes), [row for name in passes for row in self._read(name)]
+
+
+def _restore(runs: dict[int, ModelRun], rows: list, tol: float) -> None:
     by_model: dict[int, dict[int, list]] = {}
     for r in rows:
         by_model.setdefault(int(r["model"]), {}).setdefault(int(r["iteration"]), []).append(r)
@@ -380,7 +321,7 @@ def _restore(runs: dict[int, ModelRun], rows: list) -> None:
             run.last_delta = float(rs[0]["delta"])
             run.trace.append((it, run.last_delta, float(rs[0]["sse"])))
             run.iterations = it + 1
-            run.converged = bool(rs[0]["converged"])
+            run.converged = run.last_delta <= tol
 
 
 def lloyd(
@@ -417,8 +358,10 @@ def lloyd(
     store = IterationStore(points.df.sparkSession, state_dir) if state_dir else None
     pass_no = 0
     if store is not None:
+        seeds = {str(key): [list(c) for c in run.centers] for key, run in runs.items()}
+        store.identify({"tol": tol, "seeds": seeds, "points": points.rows, "weight": points.total_weight, "mark": points.mark})
         pass_no, rows = store.load()
-        _restore(runs, rows)
+        _restore(runs, rows, tol)
 
     while True:
         active = [r for r in runs.values() if not r.converged and r.iterations < max_iter]

@@ -1,17 +1,17 @@
 """Mini-batch k-means: centres moved by reproducible random batches of points.
 
-Each step draws a Bernoulli sample of the points (``md5('<seed>:<step>:<id>')``
-below a threshold, so the batch is the same on every run and independent of
-partitioning), labels it with the current centres and aggregates per-cluster
-sums and counts in one Spark job.  A centre then moves towards its batch mean
-with a step that shrinks as it has seen more points:
+One scan of the points deals them into the batches of all steps: each row
+joins a batch with a fixed probability, decided by a hash of its id and the
+step, so batches are the same on every run and independent of partitioning.
+The batches are stored apart, and a step labels and aggregates only its own.
+A centre then moves towards its batch mean with a step that shrinks as it has
+seen more points:
 
     seen_j += n_j
     c_j    += (n_j / seen_j) * (batch_mean_j - c_j)
 
 which is the aggregated form of the per-point update of Sculley's web-scale
-k-means (2010).  A pass touches only the batch, so a step costs a fraction of
-a full Lloyd iteration.
+k-means (2010).
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from centroidal.operators.assign import assign_clusters
 from centroidal.operators.stats import cluster_sums
+from centroidal.session import new_work_dir
 
 
 def minibatch_kmeans(
@@ -47,10 +48,17 @@ def minibatch_kmeans(
     dim = len(centers[0])
     seen = [0] * len(centers)
     threshold = int(batch_fraction * 2**32)
+    spark = points.sparkSession
+    stored = new_work_dir(spark, "batches")
+    drawn = F.filter(
+        F.sequence(F.lit(0), F.lit(steps - 1)),
+        lambda step: F.pmod(F.xxhash64(F.lit(seed), step, F.col(id_col)), F.lit(2**32)) < threshold,
+    )
+    points.select(F.explode(drawn).alias("step"), F.col(features_col)).write.partitionBy("step").parquet(stored)
+    dealt = spark.read.parquet(stored)
     trace = []
     for step in range(steps):
-        draw = F.conv(F.substring(F.md5(F.concat(F.lit(f"{seed}:{step}:"), F.col(id_col).cast("string"))), 1, 8), 16, 10)
-        batch = points.filter(draw.cast("long") < F.lit(threshold))
+        batch = dealt.filter(F.col("step") == step)
         stats = cluster_sums(assign_clusters(batch, centers, features_col), dim).collect()
         shift = 0.0
         rows = 0

@@ -11,8 +11,7 @@
    reduce the weighted candidates to ``k`` centres with a weighted Lloyd
    fit over them, started from the ``k`` heaviest.
 
-Only candidates (about ``rounds * l + 1`` vectors) reach the Spark driver;
-their number is checked before they are fetched.
+Only candidates (about ``rounds * l + 1`` vectors) reach the Spark driver.
 """
 
 from __future__ import annotations
@@ -23,11 +22,7 @@ from pyspark.sql import functions as F
 from centroidal.operators.assign import assign_clusters
 from centroidal.operators.kmeans import kmeans_fit
 from centroidal.operators.seeding import sample_rows
-
-# Candidates fetched per round at most; a draw above it means the cost was
-# computed wrongly, not that the data are large.
-MAX_ROUND_CANDIDATES = 100_000
-
+from centroidal.session import persist
 
 def kmeans_parallel_seeds(
     points: DataFrame,
@@ -39,9 +34,22 @@ def kmeans_parallel_seeds(
     oversample: float = 2.0,
     seed: int = 42,
 ) -> list[tuple[tuple[float, ...], int]]:
-    """``k`` starting centres with the weight of the candidates they absorbed."""
+    """``k`` starting centres with the weight of the candidates they absorbed.
+
+    Raises when the points hold too few distinct vectors for ``k`` centres.
+    """
     if k < 1:
         raise ValueError("k must be at least 1")
+    points = persist(points.select(id_col, features_col))
+    try:
+        return _seeds(points, k, id_col, features_col, rounds, oversample, seed)
+    finally:
+        points.unpersist()
+
+
+def _seeds(
+    points: DataFrame, k: int, id_col: str, features_col: str, rounds: int, oversample: float, seed: int
+) -> list[tuple[tuple[float, ...], int]]:
     first = sample_rows(points, 1, seed, id_col, features_col)[0]
     candidates = [tuple(float(v) for v in first["_features"])]
     ell = oversample * k
@@ -53,9 +61,6 @@ def kmeans_parallel_seeds(
         draw = F.conv(F.substring(F.md5(F.concat(F.lit(f"{seed}:round{r}:"), F.col(id_col).cast("string"))), 1, 8), 16, 10)
         uniform = draw.cast("double") / F.lit(float(2**32))
         chosen = labelled.filter(uniform < F.lit(ell) * F.col("_d2") / F.lit(psi)).select(features_col)
-        count = chosen.count()
-        if count > MAX_ROUND_CANDIDATES:
-            raise ValueError(f"round {r} drew {count} candidates; expected about {ell:.0f}")
         candidates += [tuple(float(v) for v in row[features_col]) for row in chosen.collect()]
     candidates = list(dict.fromkeys(candidates))
     spark = points.sparkSession
@@ -70,9 +75,8 @@ def kmeans_parallel_seeds(
         [(list(c), int(weights.get(i, 0))) for i, c in enumerate(candidates) if weights.get(i, 0) > 0],
         "features array<double>, weight long",
     )
-    if weighted.count() <= k:
-        rows = weighted.collect()
-        return [(tuple(r["features"]), int(r["weight"])) for r in rows]
+    if len(weights) < k:
+        raise ValueError(f"k={k} exceeds the {len(weights)} distinct vectors drawn")
     heaviest = sorted(((w, i) for i, w in weights.items()), key=lambda t: (-t[0], t[1]))[:k]
     init = [candidates[i] for _, i in heaviest]
     fit = kmeans_fit(weighted, init, weight_col="weight", tol=1e-6)

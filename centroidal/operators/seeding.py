@@ -16,9 +16,8 @@ from pyspark.sql import types as T
 from centroidal.functions.vectors import coord_names, md5_rank
 
 DEFAULT_SEED = 42
-# Rows pulled to the Spark driver while looking for distinct vectors.  Past
-# this the search switches to a distributed group-by, which is exact at any size.
-MAX_SEED_ROWS = 200_000
+# Leading hex digits of a rank that fit a long; as good as the whole for ordering.
+RANK_DIGITS = 15
 
 
 def _ranked(points: DataFrame, seed, id_col: str, rank_key: Column | None = None) -> DataFrame:
@@ -78,9 +77,9 @@ def sample_centers(
     )
 
 
-def _vector_key(v) -> tuple:
-    # 0.0 and -0.0 are the same vector; Python compares and hashes them equal.
-    return tuple(float(x) for x in v)
+def _rank_number(rank: str = "_rank") -> Column:
+    """The first digits of a rank as a number, so that a minimum needs no sort."""
+    return F.conv(F.substring(rank, 1, RANK_DIGITS), 16, 10).cast("long")
 
 
 def distinct_seed_rows(
@@ -90,52 +89,27 @@ def distinct_seed_rows(
     id_col: str = "point_id",
     features_col: str = "features",
     dim: int = 3,
-) -> list[tuple[int, tuple]]:
+) -> list[tuple[object, tuple]]:
     """Up to ``max_k`` distinct vectors, ordered by their best row's rank.
 
-    A vector's key is the smallest ``(rank, id)`` over the rows holding it,
-    so frequent vectors are likelier to come first, and the seeds for k are
-    always a prefix of those for k + 1.  The search takes the best ``n`` rows
-    by rank and keeps the first row of each vector; ``n`` grows until enough
-    distinct vectors turn up or every row was seen.  Heavily duplicated data
-    past ``MAX_SEED_ROWS`` rows switches to an exact distributed group-by.
-    Returns ``(id, vector)`` pairs; fewer than ``max_k`` only when the data
-    hold fewer distinct vectors.
+    A vector counts with the lowest rank over the rows holding it, so
+    frequent vectors are likelier to come first, and the seeds for k are
+    always a prefix of those for k + 1.  One aggregation by vector, combined
+    on the map side, finds the best; a second scan fetches the ids of those
+    rows.  Returns ``(id, vector)`` pairs; fewer than ``max_k`` only when the
+    data hold fewer distinct vectors.
     """
     if max_k < 1:
         raise ValueError(f"k must be at least 1, got {max_k}")
-    ranked = _ranked(points, seed, id_col).select("_rank", id_col, F.col(features_col).alias("_features"))
-    n = max(4 * max_k, 64)
-    while True:
-        rows = ranked.orderBy("_rank", id_col).limit(n).collect()
-        seen: dict[tuple, tuple[int, tuple]] = {}
-        for r in rows:
-            key = _vector_key(r["_features"])
-            if key not in seen:
-                seen[key] = (int(r[id_col]), tuple(float(x) for x in r["_features"]))
-                if len(seen) == max_k:
-                    return list(seen.values())
-        if len(rows) < n:
-            return list(seen.values())
-        if n >= MAX_SEED_ROWS:
-            break
-        n = min(n * 8, MAX_SEED_ROWS)
-    return _distinct_seed_rows_grouped(ranked, max_k, id_col, dim)
-
-
-def _distinct_seed_rows_grouped(ranked: DataFrame, max_k: int, id_col: str, dim: int) -> list[tuple[int, tuple]]:
     names = coord_names(dim)
     # Grouping on the coordinates treats 0.0 and -0.0 as one value.
-    best = (
-        ranked.select("_rank", id_col, *[F.get(F.col("_features"), i).alias(n) for i, n in enumerate(names)])
-        .groupBy(*names)
-        .agg(F.min(F.struct("_rank", id_col)).alias("_best"))
-        .select(F.col("_best._rank").alias("_rank"), F.col(f"_best.{id_col}").alias(id_col), *names)
-        .orderBy("_rank", id_col)
-        .limit(max_k)
-        .collect()
+    rows = _ranked(points, seed, id_col).select(
+        _rank_number().alias("_number"), id_col, *[F.get(F.col(features_col), i).alias(n) for i, n in enumerate(names)]
     )
-    return [(int(r[id_col]), tuple(float(r[n]) for n in names)) for r in best]
+    best = rows.groupBy(*names).agg(F.min("_number").alias("_number")).orderBy("_number").limit(max_k).collect()
+    owners = rows.filter(F.col("_number").isin([r["_number"] for r in best])).groupBy("_number").agg(F.min(id_col).alias("id"))
+    ids = {r["_number"]: r["id"] for r in owners.collect()}
+    return [(ids[r["_number"]], tuple(float(r[n]) for n in names)) for r in best]
 
 
 def sample_distinct_centers(
@@ -182,9 +156,9 @@ def distinct_seeds_per_group(
     feats = F.col(features_col)
     per_vector = (
         _ranked(points, seed, id_col)
-        .select(group_col, "_rank", id_col, *[F.get(feats, i).alias(n) for i, n in enumerate(names)])
+        .select(group_col, "_rank", *[F.get(feats, i).alias(n) for i, n in enumerate(names)])
         .groupBy(group_col, *names)
-        .agg(F.min(F.struct("_rank", id_col)).alias("_best"))
+        .agg(F.min(_rank_number()).alias("_best"))
     )
     w = Window.partitionBy(group_col).orderBy(F.col("_best"))
     top = per_vector.withColumn("_pos", F.row_number().over(w)).filter(F.col("_pos") <= k)

@@ -37,16 +37,3 @@ def invalid_points(
         points.filter(~is_valid_vector(features, dim))
         .select(F.col(id_col), invalid_reason(features, dim).alias("reason"))
     )
-
-
-def split_points(
-    points: DataFrame,
-    features_col: str = "features",
-    dim: int = DEFAULT_DIM,
-    id_col: str = "point_id",
-) -> tuple[DataFrame, DataFrame]:
-    """``(valid rows, invalid rows with reason)`` from one input."""
-    return (
-        valid_points(points, features_col, dim),
-        invalid_points(points, features_col, dim, id_col),
-    )

@@ -37,16 +37,20 @@ def load_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_k_values(spark: SparkSession, folder: str) -> DataFrame:
-    """The cluster counts that drive a sweep: one row per distinct ``k``.
+    """The cluster counts that drive a sweep: one row per distinct ``k``."""
+    return parse_k_values(read_table(spark, folder, "k_lines"))
 
-    Values are trimmed and blank ones skipped; any other text fails the read
-    (strict cast), and so does a count below 1.
+
+def parse_k_values(lines: DataFrame) -> DataFrame:
+    """Cluster counts from text lines (column ``value``): one row per distinct ``k``.
+
+    All white space around a value is trimmed and blank lines are skipped;
+    any other text fails the read (strict cast), and so does a count below 1.
     """
-    text = F.trim(F.col("value"))
+    text = F.btrim(F.col("value"), F.lit(" \t\n\x0b\f\r"))
     k = text.cast("int")
     return (
-        read_table(spark, folder, "k_lines")
-        .filter(text != F.lit(""))
+        lines.filter(text != F.lit(""))
         .select(
             F.when(k < 1, F.raise_error(F.concat(F.lit("cluster count below 1: "), text)))
             .otherwise(k)

@@ -9,7 +9,7 @@ squared centre shift.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -392,3 +392,25 @@ CENTER_REPORT_SQL = lloyd_sql(_SAVED_SET_START, FIT_TOL) + """
 SELECT model AS set_id, CAST(cluster_id AS INTEGER) AS cluster_id, CAST(d.dim AS INTEGER) AS dim,
        center[d.dim + 1] AS value
 FROM final, (SELECT unnest([0, 1, 2]) AS dim) d"""
+
+
+def fit_drift_by_month(spark: SparkSession, folder: str, set_id: int = 2) -> DataFrame:
+    """Saved set 2 refitted on each UTC month of observations, with how far each centre moved.
+
+    ``moved`` is the distance from the saved centre, ``moved_since_last``
+    that from the month before (null in the first).
+    """
+    saved = load_model(spark, folder, set_id)
+    day = F.date_from_unix_date(F.floor(F.unix_micros("observed_at") / F.lit(86_400_000_000)).cast("int"))
+    points = load_valid_points(spark, folder).select(F.trunc(day, "month").alias("month"), "features")
+    start = F.array(*[F.array(*map(F.lit, c)) for c in saved])
+    seeds = points.select("month").distinct().select("month", F.posexplode(start).alias("cluster_id", "center"))
+    fitted = kmeans_fit_per_group(points, seeds, "month", DIM, tol=SWEEP_TOL, max_iter=MAX_ITER)
+
+    def distance(a: Column, b: Column) -> Column:
+        squares = F.zip_with(a, b, lambda x, y: (x - y) * (x - y))
+        return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, x: total + x))
+
+    before = F.lag("center").over(Window.partitionBy("cluster_id").orderBy("month"))
+    moved = distance(F.col("center"), F.get(start, F.col("cluster_id")))
+    return fitted.select("month", "cluster_id", "center", "n", moved.alias("moved"), distance(F.col("center"), before).alias("moved_since_last"))

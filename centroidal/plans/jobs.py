@@ -28,7 +28,7 @@ from centroidal.plans.common import DIM, MAX_ITER, k_list, load_lines, load_mode
 from centroidal.plans.fitting import FIT_TOL, SWEEP_TOL, sweep_models
 from centroidal.plans.model_reports import chunked_members
 from centroidal.session import join_path, new_work_dir, path_exists
-from centroidal.sources.sinks import is_complete, read_text, write_partitioned, write_table, write_text
+from centroidal.sources.sinks import is_complete, read_text, write_partitioned, write_table, write_text, write_whole
 
 
 def _require_new(spark: SparkSession, path: str) -> None:
@@ -40,7 +40,7 @@ def _quarantine(spark: SparkSession, rows: DataFrame, path: str | None) -> None:
     """Write rows set aside, once: a resumed run finds them already written."""
     if path is None or is_complete(spark, path):
         return
-    write_table(rows, path)
+    write_whole(spark, path, lambda attempt: write_table(rows, attempt))
 
 
 # ---------------------------------------------------------------------------
@@ -55,7 +55,8 @@ def run_clean_records(
     _require_new(spark, out_dir)
     if quarantine_dir is not None:
         _quarantine(spark, quarantine_lines(lines), quarantine_dir)
-    return write_text(clean_records(lines, keep=()), out_dir, single_file=single_file)
+    records = clean_records(lines, keep=())
+    return write_whole(spark, out_dir, lambda attempt: write_text(records, attempt, single_file=single_file))
 
 
 def clean_records_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -108,7 +109,7 @@ def run_kmeans_fit_job(
     seeds = [tuple(r["_features"]) for r in sample_rows(valid, k, seed, id_col)]
     model = kmeans_fit(valid, seeds, tol=tol, max_iter=MAX_ITER, state_dir=state_dir)
     membership = model.transform(valid).select(id_col, "features", "cluster_id")
-    write_partitioned(membership, out_dir, ["cluster_id"], spread_by=[id_col])
+    write_whole(spark, out_dir, lambda attempt: write_partitioned(membership, attempt, ["cluster_id"], spread=True))
     return FitJobResult(model, model.centers().orderBy("cluster_id"), out_dir)
 
 
@@ -132,7 +133,7 @@ def write_clusters(spark: SparkSession, folder: str) -> DataFrame:
     model = kmeans_fit(points, load_model(spark, folder, 1), tol=FIT_TOL, max_iter=MAX_ITER)
     out = join_path(new_work_dir(spark, "fit"), "clusters")
     write_partitioned(
-        model.transform(points).select("point_id", "features", "cluster_id"), out, ["cluster_id"], spread_by=["point_id"]
+        model.transform(points).select("point_id", "features", "cluster_id"), out, ["cluster_id"], spread=True
     )
     back = read_membership(spark, out)
     return back.select("point_id", "features", F.col("cluster_id").cast("int").alias("cluster_id"))
@@ -194,13 +195,24 @@ def run_kmeans_sweep_job(
     models = sweep_models(valid, ks, seed)
     result = kmeans_sweep(valid, models, key_name="k", key_type=T.IntegerType(), tol=tol, max_iter=MAX_ITER,
                           state_dir=state_dir)
-    write_partitioned(result.transform_all(valid, keep=[id_col]).drop("distance_sq"), out_dir, ["k"], spread_by=[id_col])
+    _write_sweep_membership(result, valid, out_dir, id_col)
     summary_dir = join_path(state_dir, "summary")
-    if not path_exists(spark, summary_dir):
-        write_table(result.summary().coalesce(1), summary_dir)
+    if not is_complete(spark, summary_dir):
+        write_whole(spark, summary_dir, lambda attempt: write_table(result.summary().coalesce(1), attempt))
     return SweepJobResult(result, result.centers().orderBy("k", "cluster_id"), out_dir)
 
 
+def _write_sweep_membership(result: KMeansResult, points: DataFrame, out_dir: str, id_col: str) -> str:
+    """Membership of every k under ``k=<k>``, written one k at a time from the rows where they are."""
+
+    def write(attempt: str) -> None:
+        for k in result.keys():
+            members = result.transform(points, key=k).select(id_col, "cluster_id")
+            write_table(members, join_path(attempt, f"k={k}"))
+
+    return write_whole(points.sparkSession, out_dir, write)
+
+
 def kmeans_sweep_job(spark: SparkSession, folder: str) -> DataFrame:
     """Every k of the k list (tol 0.001); writes membership per k; reports centres."""
     base = new_work_dir(spark, "kmeans-sweep-job")
@@ -225,15 +237,15 @@ def write_sweep(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_then_fit_job(spark: SparkSession, folder: str, k: int = 10, tol: float = 0.5) -> DataFrame:
-    """Landing lines cleaned, written, parsed into points and fitted (k=10, tol 0.5).
+    """Landing lines cleaned and written once, then fitted from that output (k=10, tol 0.5).
 
     Records are ranked by ``md5('42:<file>:<line>')`` for seeding; membership
     is written partitioned by ``cluster_id``.
     """
     base = new_work_dir(spark, "clean-then-fit")
-    lines = load_lines(spark, folder)
-    run_clean_records(lines, join_path(base, "clean"), single_file=False)
-    records = parse_records(lines, id_position=None).withColumn(
+    cleaned = join_path(base, "clean")
+    write_table(parse_records(load_lines(spark, folder), id_position=None), cleaned)
+    records = spark.read.parquet(cleaned).withColumn(
         "_record", F.concat_ws(":", "file_path", F.col("line_no").cast("string"))
     )
     seeds = [
@@ -242,7 +254,7 @@ def clean_then_fit_job(spark: SparkSession, folder: str, k: int = 10, tol: float
     ]
     model = kmeans_fit(records, seeds, tol=tol, max_iter=MAX_ITER, state_dir=join_path(base, "state"))
     membership = model.transform(records).select("file_path", "line_no", "features", "cluster_id")
-    write_partitioned(membership, join_path(base, "clusters"), ["cluster_id"], spread_by=["file_path", "line_no"])
+    write_partitioned(membership, join_path(base, "clusters"), ["cluster_id"], spread=True)
     return model.centers()
 
 
@@ -261,8 +273,8 @@ def run_score_points(
     _require_new(spark, out_dir)
     _quarantine(spark, invalid_points(points, "features", DIM, id_col), quarantine_dir)
     labelled = assign_clusters(valid_points(points, "features", DIM), centers)
-    write_partitioned(labelled.select(id_col, "distance_sq", "cluster_id"), out_dir, ["cluster_id"], spread_by=[id_col])
-    return out_dir
+    labelled = labelled.select(id_col, "distance_sq", "cluster_id")
+    return write_whole(spark, out_dir, lambda attempt: write_partitioned(labelled, attempt, ["cluster_id"], spread=True))
 
 
 def score_points_job(spark: SparkSession, folder: str) -> DataFrame:

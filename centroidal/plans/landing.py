@@ -9,7 +9,6 @@ from centroidal.functions.numbers import JAVA_DOUBLE_PATTERN
 from centroidal.operators import cleaning
 from centroidal.operators.stats import feature_profile as profile_features
 from centroidal.plans.common import DIM, load_lines, load_valid_points
-from centroidal.sources.text import parse_point_lines
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,11 +60,6 @@ def approx_distinct_vectors(spark: SparkSession, folder: str, rsd: float = 0.01)
     )
 
 
-def read_points_from_text(spark: SparkSession, lines: DataFrame) -> DataFrame:
-    """Strictly parsed vectors of comma-separated number lines: ``features``."""
-    return parse_point_lines(lines)
-
-
 # ---------------------------------------------------------------------------
 # The cleaning rule in plain SQL (DuckDB dialect, 1-based lists), used to
 # check the DataFrame plans above on small tables.

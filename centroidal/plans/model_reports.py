@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from centroidal.operators.assign import assign_clusters, center_distances, match_centers, nearest_two
 from centroidal.operators.stats import centers_frame, cluster_sums, update_centers
 from centroidal.plans.common import DIM, load_model, load_valid_points
+from centroidal.session import checkpoint_root
 
 MEMBER_CHUNK = 10_000
 
@@ -112,23 +113,19 @@ def cluster_outliers(spark: SparkSession, folder: str, top: int = 10) -> DataFra
 def cluster_representatives(spark: SparkSession, folder: str) -> DataFrame:
     """The observation nearest each non-empty cluster's centre (ties to the lowest id).
 
-    ``min`` over ``(distance, id, features)`` structs is an ordinary partial
-    aggregate: no sort, no window, bounded state per cluster.
+    A rank filter over a window keeps one row per cluster and partition
+    before the shuffle, so the size of a cluster does not matter.
     """
-    best = labelled_points(spark, folder).groupBy("cluster_id").agg(
-        F.min(F.struct("distance_sq", "point_id", "features")).alias("_b")
-    )
-    return best.select(
-        "cluster_id", F.col("_b.point_id").alias("point_id"), F.col("_b.features").alias("features"),
-        F.col("_b.distance_sq").alias("distance_sq"),
-    )
+    nearest = Window.partitionBy("cluster_id").orderBy("distance_sq", "point_id")
+    rows = labelled_points(spark, folder).select("cluster_id", "point_id", "features", "distance_sq")
+    return rows.withColumn("_rank", F.row_number().over(nearest)).filter("_rank = 1").drop("_rank")
 
 
 def cluster_source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Station make-up of every cluster of set 2: counts and shares."""
     counts = labelled_points(spark, folder).groupBy("cluster_id", "source_code").agg(F.count(F.lit(1)).alias("n"))
-    total = F.sum("n").over(Window.partitionBy("cluster_id"))
-    return counts.select("cluster_id", "source_code", "n", (F.col("n") / total).alias("share"))
+    totals = counts.groupBy("cluster_id").agg(F.sum("n").alias("total"))
+    return counts.join(totals, "cluster_id").select("cluster_id", "source_code", "n", (F.col("n") / F.col("total")).alias("share"))
 
 
 def cluster_daily_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -168,14 +165,16 @@ def chunked_members(labelled: DataFrame, chunk: int = MEMBER_CHUNK) -> DataFrame
     starting position within each cluster, and positions become chunk
     numbers.  Each output row then gathers at most ``chunk`` vectors.
     """
-    # Both uses below read the same range exchange (Spark reuses it within
-    # the query), so partition ids and row numbers agree between them.
+    checkpoint_root(labelled.sparkSession)
+    # Partition ids and row numbers are only good for one run of the sort, so
+    # they are written down with the rows before both uses below.
     sorted_rows = (
         labelled.select("cluster_id", "features")
         .repartitionByRange("cluster_id", "features")
         .sortWithinPartitions("cluster_id", "features")
         .select("cluster_id", "features", F.spark_partition_id().alias("_part"),
                 F.monotonically_increasing_id().alias("_row"))
+        .checkpoint()
     )
     runs = sorted_rows.groupBy("_part", "cluster_id").agg(
         F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first")
@@ -186,7 +185,7 @@ def chunked_members(labelled: DataFrame, chunk: int = MEMBER_CHUNK) -> DataFrame
     )
     pos = F.col("_offset") + F.col("_row") - F.col("_first")
     return (
-        sorted_rows.join(F.broadcast(offsets), ["_part", "cluster_id"])
+        sorted_rows.join(offsets, ["_part", "cluster_id"])
         .withColumn("chunk", F.floor(pos / F.lit(chunk)).cast("int"))
         .groupBy("cluster_id", "chunk")
         .agg(F.sort_array(F.collect_list("features")).alias("members"))

@@ -6,7 +6,8 @@ is already there fails the write.  ``mode`` can ask for anything else.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,12 +23,12 @@ def write_text(
 ) -> str:
     """Write one text line per row of ``value_col``.
 
-    ``single_file`` funnels the rows through one task into one part file;
-    leave it off for large outputs, which then write in parallel.
+    ``single_file`` writes one part file: the rows are made in parallel and
+    only the writing is left to one task.
     """
     out = df.select(value_col)
     if single_file:
-        out = out.coalesce(1)
+        out = out.repartition(1)
     out.write.mode(mode).text(path)
     return path
 
@@ -37,19 +38,17 @@ def write_partitioned(
     path: str,
     partition_by: Sequence[str],
     mode: str = "errorifexists",
-    spread_by: Sequence[str] = (),
+    spread: bool = False,
 ) -> str:
     """Write Parquet partitioned by the given columns (one folder per value).
 
-    Never shuffled by the partition value alone, which would hand a value
-    holding most rows to a single writer.  With ``spread_by`` the rows are
-    range-partitioned on ``(partition columns, spread columns)``: Spark
-    samples the keys, so a hot value spans many equally sized tasks and
-    each task writes about one file.  Without it, tasks write their rows
-    where they are (one file per value each task holds).
+    With ``spread`` the rows of a value are brought together, and a value that
+    holds many rows is split over evenly sized tasks, each writing about one
+    file.  Without it, tasks write their rows where they are (one file per
+    value each task holds).
     """
-    if spread_by:
-        df = df.repartitionByRange(*partition_by, *spread_by)
+    if spread:
+        df = df.hint("rebalance", *partition_by)
     df.write.mode(mode).partitionBy(*partition_by).parquet(path)
     return path
 
@@ -64,6 +63,25 @@ def read_text(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("lineSep", "\n").text(path)
 
 
+def write_whole(spark: SparkSession, path: str, write: Callable[[str], object]) -> str:
+    """Let ``write`` fill a folder that appears under ``path`` only once it is complete.
+
+    The rows go to a new folder beside ``path``, which is renamed at the end.
+    A run that was cut off leaves ``path`` free for the next one.  A folder
+    that is already there fails the write.
+    """
+    if path_exists(spark, path):
+        raise FileExistsError(f"output folder already exists: {path}")
+    attempt = f"{path.rstrip('/')}.attempt-{uuid.uuid4().hex}"
+    write(attempt)
+    jvm = spark.sparkContext._jvm
+    source, target = jvm.org.apache.hadoop.fs.Path(attempt), jvm.org.apache.hadoop.fs.Path(path.rstrip("/"))
+    files = source.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if path_exists(spark, path) or not files.rename(source, target):
+        raise FileExistsError(f"could not move the finished output to {path}")
+    return path
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether a folder holds a finished Spark write (its commit marker)."""
     return path_exists(spark, path.rstrip("/") + "/_SUCCESS")

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -31,7 +33,7 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     return raw.join(starts, ["file_path", "_block"]).select("file_path", line_no.alias("line_no"), "value")
 
 
-def parse_point_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
+def parse_point_lines(lines: DataFrame, value_col: str = "value", keep: Mapping[str, Column] | None = None) -> DataFrame:
     """Comma-separated numbers per line as ``features: array<double>``, strictly.
 
     Trailing commas are ignored; every other token must be a number, or the
@@ -44,7 +46,8 @@ def parse_point_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
         v = t.try_cast("double")
         return F.when(v.isNull(), F.raise_error(F.concat(F.lit("not a number: "), t))).otherwise(v)
 
-    return lines.select(F.transform(tokens, strict).cast("array<double>").alias("features"))
+    more = [column.alias(name) for name, column in (keep or {}).items()]
+    return lines.select(*more, F.transform(tokens, strict).cast("array<double>").alias("features"))
 
 
 def read_points(spark: SparkSession, path: str) -> DataFrame:

@@ -29,29 +29,12 @@ def test_cluster_stats_aggregate_partially_before_the_shuffle(spark, sf0001):
     assert plan.count("Exchange") == 1
 
 
-def test_lloyd_pass_broadcasts_the_centres_and_stays_in_codegen(spark, sf0001):
+def test_a_pass_reads_packed_points_and_returns_totals(spark, sf0001):
     points = lloyd.PointSet(load_valid_points(spark, sf0001), 3)
-    seen = {}
-    original = lloyd._aggregate
-
-    def capture(labelled, point_set, models):
-        # The pass runs with adaptive execution off; read the plan the same way.
-        with lloyd._loop_settings(spark, 3, point_set.partitions):
-            seen["plan"] = plan_text(labelled.groupBy("_g", "_m.c").count())
-        return original(labelled, point_set, models)
-
-    lloyd._aggregate = capture
-    try:
-        lloyd._pass(points, [(0, [(0.0, 0.0, 1.0), (10.0, 10.0, 100.0)]), (1, [(5.0, 5.0, 5.0)])])
-    finally:
-        lloyd._aggregate = original
-        points.unpersist()
-    plan = seen["plan"]
-    assert "BroadcastHashJoin" in plan
-    assert "InMemoryTableScan" in plan
-    assert "partial_count" in plan
-    # The centres reach the code as an array column, not as literals.
-    assert "_cs" in plan and "100.0" not in plan.split("BroadcastHashJoin")[0]
-    for operator in ("BroadcastHashJoin", "Generate inline", "HashAggregate"):
-        line = [row for row in plan.splitlines() if operator in row][0]
-        assert "*(" in line, f"{operator} is outside whole-stage codegen"
+    run, schema = lloyd._kernel(3, [[(0.0, 0.0, 1.0), (10.0, 10.0, 100.0)], [(5.0, 5.0, 5.0)]])
+    totals = points.df.mapInArrow(run, schema)
+    assert totals.count() <= 3 * points.partitions
+    assert "InMemoryTableScan" in plan_text(totals)
+    assert totals.groupBy("g").sum("n").collect()[0][1] == points.rows
+    points.unpersist()
+
