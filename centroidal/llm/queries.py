@@ -109,3 +109,9 @@ def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
     """The ten documents closest to each benchmark passage, to find leaked test items."""
     passages = spark.read.parquet(f"{folder}/benchmark.parquet")
     return search_documents(documents(spark, folder), passages, k=10, query_id="item_id", query="text")
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents closest to every twentieth one, itself included; whole texts are the queries."""
+    docs = documents(spark, folder)
+    return search_documents(docs, docs.where("doc_id % 20 = 0"), k=10, query_id="doc_id", query="text")

@@ -1,13 +1,17 @@
 """Exact BM25 search for a set of queries, with block-max WAND pruning.
 
-The documents are dealt into shards, each with an inverted index of the words
-that the queries ask for.  A word's postings are cut at fixed document
-blocks, and every block keeps the highest score the word reaches in it.  As
-in WAND, documents are only scored where the upper bounds of the query's
-words add up to more than the k-th best score so far; blocks are visited by
-falling bound, so the threshold rises early.  Word and length statistics are
-those of all documents, so the shards' best can be merged into the exact
-answer.
+The documents are dealt into shards, each with an inverted index.  In a shard,
+the postings of a query's rare words are added up directly.  For its frequent
+words every block of documents keeps the highest score each word reaches in
+it, and a block is only scored for the queries whose bound there (what the rare
+words gave, plus those highest scores) reaches their k-th best score so far.
+Blocks are visited by falling bound, and a task carries its best documents from
+shard to shard, so the threshold rises early.  Word and length statistics are
+those of all documents, so the tasks' best can be merged into the exact answer.
+
+The query set may grow with the documents.  It is answered in parts of bounded
+size, each in one pass over the stored index; no part holds more than
+``QUERY_BYTES``, about.
 """
 
 from __future__ import annotations
@@ -19,20 +23,28 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from centroidal.llm.frames import TEXTS_PER_CALL, saved
 
 K1, B = 1.2, 0.75
+SHARD_DOCS = 8192
 #: Documents whose postings share an upper bound.
-BLOCK_DOCS = 64
-#: Blocks scored between two looks at the threshold.
-STEP_BLOCKS = 4
-#: Bytes of query text that one pass over the index answers; more queries take more passes.
-QUERY_BYTES = 4 << 20
+BLOCK_DOCS = 128
+#: A word is frequent in a shard if more than one in so many of its documents hold it.
+FREQUENT = 20
+#: Queries scored together.
+BATCH = 128
+#: Bytes of packed queries that one pass over the index answers; more queries take more passes.
+QUERY_BYTES = 16 << 20
+#: Scores that differ by less are ties; sums in another order differ in their last digits.
+DIGITS = 9
 
-_INDEX = "ids binary, sizes binary, words binary, docs binary, times binary, length long, found array<struct<word: int, docs: int>>"
+_INDEX = "ids binary, sizes binary, words binary, begins binary, docs binary, times binary, length long"
+_QUERIES = "query_id long, draw long, words binary, times binary"
+_FOUND = "query_id long, draw long, doc_id long, score double"
 _WORD = re.compile(r"[^\W_]+")
 
 
@@ -41,99 +53,174 @@ def words_of(text: str | None) -> list[str]:
     return _WORD.findall((text or "").lower())
 
 
+def _codes(words: list[str]) -> np.ndarray:
+    """64-bit hashes that stand for words."""
+    return np.fromiter((xxhash.xxh64_intdigest(w.encode()) for w in words), np.uint64, len(words)).view(np.int64)
+
+
+def _expanded(begins: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """All places of runs given by where they begin and how long they are."""
+    return np.repeat(begins - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+
+
+def _shard(batch: pa.RecordBatch) -> dict:
+    """Postings of some documents, sorted by word and document."""
+    vocabulary: dict[str, int] = {}
+    sizes, places = [], []
+    for start in range(0, batch.num_rows, TEXTS_PER_CALL):
+        for text in batch["text"].slice(start, TEXTS_PER_CALL).to_pylist():
+            words = words_of(text)
+            sizes.append(len(words))
+            places.append(np.array([vocabulary.setdefault(w, len(vocabulary)) for w in words], np.int64))
+    codes = _codes(list(vocabulary))
+    order = np.argsort(codes)
+    rank = np.empty_like(order)
+    rank[order] = np.arange(len(order))
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    postings, times = np.unique(rank[np.concatenate(places)] * len(sizes) + owner, return_counts=True)
+    word, docs = np.divmod(postings, len(sizes))
+    return {
+        "ids": batch["id"].to_numpy().tobytes(),
+        "sizes": np.array(sizes, np.int32).tobytes(),
+        "words": codes[order].tobytes(),
+        "begins": np.searchsorted(word, np.arange(len(codes) + 1)).astype(np.int32).tobytes(),
+        "docs": docs.astype(np.uint16).tobytes(),
+        "times": times.astype(np.int32).tobytes(),
+        "length": sum(sizes),
+    }
+
+
+def _index_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, batch.num_rows, SHARD_DOCS):
+            yield pa.RecordBatch.from_pylist([_shard(batch.slice(start, SHARD_DOCS))])
+
+
+def _count_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many documents of each shard hold each word."""
+    for batch in batches:
+        for row in batch.to_pylist():
+            yield pa.RecordBatch.from_pydict({"word": np.frombuffer(row["words"], np.int64), "docs": np.diff(np.frombuffer(row["begins"], np.int32)).astype(np.int64)})
+
+
+def _pack_queries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, batch.num_rows, TEXTS_PER_CALL):
+            part = batch.slice(start, TEXTS_PER_CALL)
+            counts = [Counter(words_of(t)) for t in part["text"].to_pylist()]
+            words = pa.array([_codes(list(c)).tobytes() for c in counts], pa.binary())
+            times = pa.array([np.array(list(c.values()), np.int32).tobytes() for c in counts], pa.binary())
+            yield pa.RecordBatch.from_arrays([part["id"], part["draw"], words, times], ["query_id", "draw", "words", "times"])
+
+
+class Queries:
+    """A bounded part of the queries: their words as places in one vocabulary, with weights."""
+
+    def __init__(self, table: pa.Table):
+        self.ids, self.draws = table["query_id"].to_numpy(), table["draw"].to_numpy()
+        words = np.frombuffer(b"".join(table["words"].to_pylist()), np.int64)
+        self.vocabulary, self.words = np.unique(words, return_inverse=True)
+        self.weights = np.frombuffer(b"".join(table["times"].to_pylist()), np.int32).astype(float)
+        self.begins = np.cumsum([0, *(len(w) // 8 for w in table["words"].to_pylist())])
+
+    def weigh(self, holders: pa.Table, count: int) -> None:
+        """Weight each word by how few of all ``count`` documents hold it."""
+        holding = np.zeros(len(self.vocabulary))
+        holding[np.searchsorted(self.vocabulary, holders["word"].to_numpy())] = holders["docs"].to_numpy()
+        self.weights *= np.log1p((count - holding + 0.5) / (holding + 0.5))[self.words]
+
+
 class Shard:
-    """Postings of some documents, with scores that use the statistics of all."""
+    """The part of a shard's index that a set of queries asks for."""
 
-    def __init__(self, row: dict, idf: np.ndarray, mean: float):
+    def __init__(self, row: dict, vocabulary: np.ndarray, mean: float):
         self.ids = np.frombuffer(row["ids"], np.int64)
-        sizes = np.frombuffer(row["sizes"], np.int32)
-        words, times = np.frombuffer(row["words"], np.int32), np.frombuffer(row["times"], np.int32)
-        self.docs = np.frombuffer(row["docs"], np.int32)
-        self.scores = idf[words] * times * (K1 + 1) / (times + K1 * (1 - B + B * sizes[self.docs] / mean))
-        blocks = -(-len(self.ids) // BLOCK_DOCS)
-        #: where each word's postings begin in every block, and one more for the end
-        place = words.astype(np.int64) * blocks + self.docs // BLOCK_DOCS
-        self.begins = np.searchsorted(place, np.arange(len(idf) * blocks + 1))
-        self.highest = np.zeros((len(idf), blocks))
-        np.maximum.at(self.highest.reshape(-1), place, self.scores)
-        self.blocks = blocks
-
-    def best(self, words: np.ndarray, times: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and scores of the k best documents that hold a word of the query."""
-        bounds = times @ self.highest[words]
-        order = np.argsort(-bounds, kind="stable")
-        docs, scores = np.zeros(0, np.int64), np.zeros(0)
-        for at in range(0, len(order), STEP_BLOCKS):
-            step = order[at : at + STEP_BLOCKS]
-            if not bounds[step[0]] or len(docs) == k and bounds[step[0]] * (1 + 1e-9) < scores[-1]:
-                break
-            place = (words[:, None] * self.blocks + step).reshape(-1)
-            begin, count = self.begins[place], self.begins[place + 1] - self.begins[place]
-            posting = np.repeat(begin - np.cumsum(count) + count, count) + np.arange(count.sum())
-            met, which = np.unique(self.docs[posting], return_inverse=True)
-            total = np.bincount(which, self.scores[posting] * np.repeat(np.repeat(times, len(step)), count))
-            docs, scores = np.concatenate([docs, met]), np.concatenate([scores, total])
-            top = np.lexsort((self.ids[docs], -scores))[:k]
-            docs, scores = docs[top], scores[top]
-        return self.ids[docs], scores
-
-
-def _index_documents(docs: DataFrame, vocabulary: dict[str, int]) -> DataFrame:
-    """One row per shard: document ids and lengths, and postings sorted by word and document."""
-
-    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sizes, codes, owners = [], [], []
-            for start in range(0, batch.num_rows, TEXTS_PER_CALL):
-                for i, text in enumerate(batch["text"].slice(start, TEXTS_PER_CALL).to_pylist(), start):
-                    words = words_of(text)
-                    found = [c for w in words if (c := vocabulary.get(w)) is not None]
-                    sizes.append(len(words))
-                    codes.append(np.array(found, np.int64))
-                    owners.append(np.full(len(found), i))
-            if not sizes:
+        self.docs = np.frombuffer(row["docs"], np.uint16)
+        sizes, times = np.frombuffer(row["sizes"], np.int32), np.frombuffer(row["times"], np.int32)
+        self.scores = times * (K1 + 1) / (times + (K1 * (1 - B + B * sizes / mean))[self.docs])
+        words, begins = np.frombuffer(row["words"], np.int64), np.frombuffer(row["begins"], np.int32)
+        at = np.searchsorted(words, vocabulary)
+        held = np.append(words, 0)[at] == vocabulary
+        held &= at < len(words)
+        at[~held] = 0
+        self.begins = begins[at].astype(np.int64)
+        self.counts = np.where(held, np.append(begins, begins[-1])[at + 1] - self.begins, 0)
+        self.blocks = -(-len(self.ids) // BLOCK_DOCS)
+        frequent = np.flatnonzero(self.counts * FREQUENT > len(self.ids))
+        self.column = np.full(len(vocabulary), -1)
+        self.column[frequent] = np.arange(len(frequent))
+        posting = _expanded(self.begins[frequent], self.counts[frequent])
+        self.table = np.zeros((len(frequent), self.blocks * BLOCK_DOCS))
+        self.table[np.repeat(np.arange(len(frequent)), self.counts[frequent]), self.docs[posting]] = self.scores[posting]
+        self.highest = self.table.reshape(len(frequent), self.blocks, BLOCK_DOCS).max(axis=2)
+
+    def search(self, owner: np.ndarray, words: np.ndarray, weights: np.ndarray, least: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Query, id and score of all documents that may be among a query's k best.
+
+        ``least`` holds each query's k-th best score so far and is raised.
+        """
+        column = self.column[words]
+        often = column >= 0
+        asked = np.zeros((len(least), len(self.table)))
+        asked[owner[often], column[often]] = weights[often]
+        rare = np.flatnonzero(~often & (self.counts[words] > 0))
+        counts = self.counts[words[rare]]
+        posting = _expanded(self.begins[words[rare]], counts)
+        width = self.blocks * BLOCK_DOCS
+        sums = np.bincount(np.repeat(owner[rare] * width, counts) + self.docs[posting], np.repeat(weights[rare], counts) * self.scores[posting], len(least) * width)
+        sums = sums.reshape(len(least), self.blocks, BLOCK_DOCS)
+        bounds = sums.max(axis=2) + asked @ self.highest
+        bounds = np.where(bounds > 0, bounds * (1 + 1e-9) + 0.1**DIGITS, -1)  # room for rounding
+        found = []
+        for block in np.argsort(-bounds.max(axis=0), kind="stable").tolist():
+            alive = np.flatnonzero(bounds[:, block] >= least)
+            if not len(alive):
                 continue
-            postings, times = np.unique(np.concatenate(codes) * len(sizes) + np.concatenate(owners), return_counts=True)
-            words, docs = np.divmod(postings, len(sizes))
-            each, count = np.unique(words, return_counts=True)
-            row = {
-                "ids": batch["id"].to_numpy().tobytes(),
-                "sizes": np.array(sizes, np.int32).tobytes(),
-                "words": words.astype(np.int32).tobytes(),
-                "docs": docs.astype(np.int32).tobytes(),
-                "times": times.astype(np.int32).tobytes(),
-                "length": sum(sizes),
-                "found": [{"word": w, "docs": n} for w, n in zip(each.tolist(), count.tolist(), strict=True)],
-            }
-            found = pa.list_(pa.struct([("word", pa.int32()), ("docs", pa.int32())]))
-            kinds = dict.fromkeys(("ids", "sizes", "words", "docs", "times"), pa.binary()) | {"length": pa.int64(), "found": found}
-            yield pa.RecordBatch.from_arrays([pa.array([row[n]], t) for n, t in kinds.items()], names=list(kinds))
-
-    return docs.mapInArrow(build, _INDEX)
-
-
-def _answer(docs: DataFrame, asked: list[tuple[int, Counter]], k: int) -> DataFrame:
-    """Best documents of each shard for a bounded list of queries."""
-    vocabulary = {w: i for i, w in enumerate(sorted({w for _, words in asked for w in words}))}
-    index = saved(_index_documents(docs, vocabulary), "index")
-    spread = index.select(F.explode("found").alias("f")).groupBy("f.word").agg(F.sum("f.docs").alias("docs")).collect()
-    count, length = index.agg(F.sum(F.length("ids") / 8), F.sum("length")).first()
-    holding = np.zeros(len(vocabulary))
-    for row in spread:
-        holding[row["word"]] = row["docs"]
-    idf = np.log1p(((count or 0) - holding + 0.5) / (holding + 0.5))
-    mean = max((length or 0) / max(count or 0, 1), 1e-9)
-    wanted = [(i, np.array([vocabulary[w] for w in sorted(c)]), np.array([c[w] for w in sorted(c)], float)) for i, c in asked if c]
+            first = block * BLOCK_DOCS
+            weighed = asked if len(alive) == len(asked) else asked[alive]
+            scores = np.round(sums[alive, block] + weighed @ self.table[:, first : first + BLOCK_DOCS], DIGITS)
+            if k <= BLOCK_DOCS:
+                least[alive] = np.maximum(least[alive], np.partition(scores, -k, axis=1)[:, -k])
+            query, doc = np.nonzero((scores >= least[alive, None]) & (scores > 0))
+            found.append((alive[query], self.ids[first + doc], scores[query, doc]))
+        if not found:
+            return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
+        return tuple(np.concatenate(part) for part in zip(*found, strict=True))
+
+
+def _best(query: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The k best of each query, by falling score and then by id."""
+    order = np.lexsort((ids, -scores, query))
+    ranked = query[order]
+    top = order[np.arange(len(order)) - np.searchsorted(ranked, ranked) < k]
+    return query[top], ids[top], scores[top]
+
+
+def _answer(index: DataFrame, queries: Queries, mean: float, k: int) -> DataFrame:
+    """Best documents of each task for a bounded part of the queries."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        starts = range(0, len(queries.ids), BATCH)
+        best = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)) for _ in starts]
+        least = np.zeros(len(queries.ids))
         for batch in batches:
-            for row in batch.to_pylist():
-                shard = Shard(row, idf, mean)
-                for query, words, times in wanted:
-                    ids, scores = shard.best(words, times, k)
-                    yield pa.RecordBatch.from_arrays([pa.array([query] * len(ids), pa.int64()), pa.array(ids), pa.array(scores)], ["query_id", "doc_id", "score"])
+            for i in range(batch.num_rows):
+                shard = Shard(batch.slice(i, 1).to_pylist()[0], queries.vocabulary, mean)
+                for n, start in enumerate(starts):
+                    begins = queries.begins[start : start + BATCH + 1]
+                    part = slice(begins[0], begins[-1])
+                    lowest = least[start : start + BATCH]
+                    owner = np.repeat(np.arange(len(lowest)), np.diff(begins))
+                    found = shard.search(owner, queries.words[part], queries.weights[part], lowest, k)
+                    query, ids, scores = (np.concatenate(both) for both in zip(best[n], found, strict=True))
+                    near = scores >= lowest[query]
+                    best[n] = query, ids, scores = _best(query[near], ids[near], scores[near], k)
+                    full = np.flatnonzero(np.bincount(query, minlength=len(lowest)) == k)
+                    lowest[full] = scores[np.searchsorted(query, full, side="right") - 1]
+        for start, (query, ids, scores) in zip(starts, best, strict=True):
+            yield pa.RecordBatch.from_pydict({"query_id": queries.ids[start + query], "draw": queries.draws[start + query], "doc_id": ids, "score": scores})
 
-    return index.select("ids", "sizes", "words", "docs", "times").mapInArrow(search, "query_id long, doc_id long, score double")
+    return index.drop("length").mapInArrow(search, _FOUND)
 
 
 def search_documents(
@@ -144,16 +231,26 @@ def search_documents(
     Returns ``query_id``, ``rank`` (from 1), ``doc_id`` and ``score``; equal
     scores are ranked by id.  Only documents that share a word with the query
     are returned, so null and empty texts never are, and an empty query has no
-    rows.  A repeated word counts as often as the query holds it.  Rows with a
-    null id are left out.  Ids are integers.
+    rows.  A repeated word counts as often as the query holds it.  Equal query
+    rows are one query; different texts under one id are ranked separately.
+    Rows with a null id are left out.  Ids are integers.
     """
+    spark = docs.sparkSession
     asked = queries.select(F.col(query_id).cast("long").alias("id"), F.coalesce(F.col(query), F.lit("")).alias("text")).where("id is not null")
+    asked = asked.withColumn("draw", F.xxhash64("id", "text")).mapInArrow(_pack_queries, _QUERIES).where(F.length("words") > 0)
+    asked = saved(asked.dropDuplicates(["query_id", "draw"]), "queries")
     rows = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text")).where("id is not null")
-    passes = (asked.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // QUERY_BYTES + 1
+    index = saved(rows.mapInArrow(_index_documents, _INDEX), "index")
+    holders = saved(index.select("words", "begins").mapInArrow(_count_holders, "word long, docs long").groupBy("word").agg(F.sum("docs").alias("docs")), "holders")
+    count, length = index.agg(F.sum(F.length("ids") / 8), F.sum("length")).first()
+    mean = max((length or 0) / max(count or 0, 1), 1e-9)
+    passes = (asked.agg(F.sum(F.length("words") + F.length("times"))).first()[0] or 0) // QUERY_BYTES + 1
     found = []
     for part in range(passes):
-        share = asked.where(F.pmod(F.xxhash64("id"), F.lit(passes)) == part).collect()
-        found.append(_answer(rows, [(r["id"], Counter(words_of(r["text"]))) for r in share], k))
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id")
+        share = Queries(asked.where(F.pmod("draw", F.lit(passes)) == part).toArrow())
+        wanted = spark.createDataFrame(pa.table({"word": share.vocabulary}), "word long")
+        share.weigh(holders.join(F.broadcast(wanted), "word").toArrow(), count or 0)
+        found.append(_answer(index, share, mean, k))
+    best = Window.partitionBy("query_id", "draw").orderBy(F.desc("score"), "doc_id")
     merged = reduce(DataFrame.unionByName, found).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
     return merged.select("query_id", "rank", "doc_id", "score")

@@ -4,11 +4,13 @@ import math
 import random
 from collections import Counter
 
+from centroidal.llm import text_search
 from centroidal.llm.text_search import K1, B, search_documents, words_of
 
 
 def brute_force(docs, queries, k):
     texts = {i: Counter(words_of(t)) for i, t in docs}
+    holding = Counter(w for c in texts.values() for w in c)
     mean = sum(sum(c.values()) for c in texts.values()) / len(texts)
     out = []
     for q, query in queries:
@@ -17,7 +19,7 @@ def brute_force(docs, queries, k):
             size = sum(c.values())
             for w, times in Counter(words_of(query)).items():
                 if c[w]:
-                    n = sum(w in x for x in texts.values())
+                    n = holding[w]
                     idf = math.log(1 + (len(texts) - n + 0.5) / (n + 0.5))
                     scores[i] = scores.get(i, 0) + times * idf * c[w] * (K1 + 1) / (c[w] + K1 * (1 - B + B * size / mean))
         ranked = sorted(scores.items(), key=lambda s: (-round(s[1], 9), s[0]))[:k]
@@ -39,6 +41,22 @@ def test_matches_scores_of_all_documents(spark):
     assert sorted((r.query_id, r["rank"], r.doc_id, round(r.score, 6)) for r in found) == brute_force(docs, queries, 5)
 
 
+def test_many_queries_take_several_passes(spark, monkeypatch):
+    monkeypatch.setattr(text_search, "QUERY_BYTES", 20_000)
+    draw = random.Random(4)
+    docs = [(i, " ".join(f"w{int(draw.paretovariate(0.5)) % 900}" for _ in range(draw.randrange(120)))) for i in range(600)]
+    docs += [(i + 600, t) for i, t in docs[:40]]
+    table = spark.createDataFrame(docs, "doc_id long, text string").repartition(3)
+    queries = table.where("doc_id % 4 = 0")
+    repeated = queries.union(queries.where("doc_id < 50"))
+    found = search_documents(table, repeated, k=7, query_id="doc_id", query="text").collect()
+    assert sorted((r.query_id, r["rank"], r.doc_id, round(r.score, 6)) for r in found) == brute_force(docs, docs_every(docs, 4), 7)
+
+
+def docs_every(docs, n):
+    return [(i, t) for i, t in docs if i % n == 0]
+
+
 def test_no_documents(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert search_documents(docs, spark.createDataFrame([(1, "a")], "query_id long, query string")).count() == 0
