@@ -17,9 +17,10 @@ size, each in one pass over the stored index; no part holds more than
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import reduce
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -45,12 +46,12 @@ DIGITS = 9
 _INDEX = "ids binary, sizes binary, words binary, begins binary, docs binary, times binary, length long"
 _QUERIES = "query_id long, draw long, words binary, times binary"
 _FOUND = "query_id long, draw long, doc_id long, score double"
-_WORD = re.compile(r"[^\W_]+")
+_WORD = re.compile(r"\w+")
 
 
 def words_of(text: str | None) -> list[str]:
     """Lower-cased runs of letters and digits."""
-    return _WORD.findall((text or "").lower())
+    return _WORD.findall((text or "").lower().replace("_", " "))
 
 
 def _codes(words: list[str]) -> np.ndarray:
@@ -60,18 +61,29 @@ def _codes(words: list[str]) -> np.ndarray:
 
 def _expanded(begins: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """All places of runs given by where they begin and how long they are."""
-    return np.repeat(begins - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+    places = np.repeat(begins - np.cumsum(counts) + counts, counts)
+    places += np.arange(len(places))
+    return places
+
+
+def _alike(word: np.ndarray, docs: np.ndarray, times: np.ndarray, count: int) -> np.ndarray:
+    """An order that puts documents with the same commonest word together, so that a block's bounds are tight."""
+    ranked = np.sort(docs << 48 | np.minimum(times, 2**20 - 1) << 28 | word)
+    last = np.flatnonzero(np.diff(ranked >> 48, append=-1))
+    commonest = np.zeros(count, np.int64)
+    commonest[ranked[last] >> 48] = ranked[last] & 2**28 - 1
+    return np.argsort(commonest, kind="stable")
 
 
 def _shard(batch: pa.RecordBatch) -> dict:
-    """Postings of some documents, sorted by word and document."""
-    vocabulary: dict[str, int] = {}
+    """Postings of some documents, sorted by word."""
+    vocabulary: dict[str, int] = defaultdict(count().__next__)
     sizes, places = [], []
     for start in range(0, batch.num_rows, TEXTS_PER_CALL):
         for text in batch["text"].slice(start, TEXTS_PER_CALL).to_pylist():
             words = words_of(text)
             sizes.append(len(words))
-            places.append(np.array([vocabulary.setdefault(w, len(vocabulary)) for w in words], np.int64))
+            places.append(np.fromiter(map(vocabulary.__getitem__, words), np.int64, len(words)))
     codes = _codes(list(vocabulary))
     order = np.argsort(codes)
     rank = np.empty_like(order)
@@ -79,12 +91,15 @@ def _shard(batch: pa.RecordBatch) -> dict:
     owner = np.repeat(np.arange(len(sizes)), sizes)
     postings, times = np.unique(rank[np.concatenate(places)] * len(sizes) + owner, return_counts=True)
     word, docs = np.divmod(postings, len(sizes))
+    alike = _alike(word, docs, times, len(sizes))
+    place = np.empty_like(alike)
+    place[alike] = np.arange(len(alike))
     return {
-        "ids": batch["id"].to_numpy().tobytes(),
-        "sizes": np.array(sizes, np.int32).tobytes(),
+        "ids": batch["id"].to_numpy()[alike].tobytes(),
+        "sizes": np.array(sizes, np.int32)[alike].tobytes(),
         "words": codes[order].tobytes(),
         "begins": np.searchsorted(word, np.arange(len(codes) + 1)).astype(np.int32).tobytes(),
-        "docs": docs.astype(np.uint16).tobytes(),
+        "docs": place[docs].astype(np.uint16).tobytes(),
         "times": times.astype(np.int32).tobytes(),
         "length": sum(sizes),
     }
@@ -123,11 +138,11 @@ class Queries:
         self.weights = np.frombuffer(b"".join(table["times"].to_pylist()), np.int32).astype(float)
         self.begins = np.cumsum([0, *(len(w) // 8 for w in table["words"].to_pylist())])
 
-    def weigh(self, holders: pa.Table, count: int) -> None:
-        """Weight each word by how few of all ``count`` documents hold it."""
+    def weigh(self, holders: pa.Table, total: int) -> None:
+        """Weight each word by how few of all ``total`` documents hold it."""
         holding = np.zeros(len(self.vocabulary))
         holding[np.searchsorted(self.vocabulary, holders["word"].to_numpy())] = holders["docs"].to_numpy()
-        self.weights *= np.log1p((count - holding + 0.5) / (holding + 0.5))[self.words]
+        self.weights *= np.log1p((total - holding + 0.5) / (holding + 0.5))[self.words]
 
 
 class Shard:
@@ -150,9 +165,13 @@ class Shard:
         self.column = np.full(len(vocabulary), -1)
         self.column[frequent] = np.arange(len(frequent))
         posting = _expanded(self.begins[frequent], self.counts[frequent])
-        self.table = np.zeros((len(frequent), self.blocks * BLOCK_DOCS))
-        self.table[np.repeat(np.arange(len(frequent)), self.counts[frequent]), self.docs[posting]] = self.scores[posting]
-        self.highest = self.table.reshape(len(frequent), self.blocks, BLOCK_DOCS).max(axis=2)
+        #: scores of the frequent words by document, exact and in single precision
+        self.exact = np.zeros((self.blocks * BLOCK_DOCS, len(frequent)))
+        self.exact[self.docs[posting], np.repeat(np.arange(len(frequent)), self.counts[frequent])] = self.scores[posting]
+        self.table = self.exact.astype(np.float32)
+        #: share by which a sum in single precision can be off, as all its terms are positive
+        self.slack = (len(frequent) + 16) * 2.0**-23
+        self.highest = self.table.reshape(self.blocks, BLOCK_DOCS, len(frequent)).max(axis=1)
 
     def search(self, owner: np.ndarray, words: np.ndarray, weights: np.ndarray, least: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Query, id and score of all documents that may be among a query's k best.
@@ -161,31 +180,47 @@ class Shard:
         """
         column = self.column[words]
         often = column >= 0
-        asked = np.zeros((len(least), len(self.table)))
+        asked = np.zeros((len(least), self.table.shape[1]))
         asked[owner[often], column[often]] = weights[often]
         rare = np.flatnonzero(~often & (self.counts[words] > 0))
         counts = self.counts[words[rare]]
         posting = _expanded(self.begins[words[rare]], counts)
         width = self.blocks * BLOCK_DOCS
-        sums = np.bincount(np.repeat(owner[rare] * width, counts) + self.docs[posting], np.repeat(weights[rare], counts) * self.scores[posting], len(least) * width)
-        sums = sums.reshape(len(least), self.blocks, BLOCK_DOCS)
-        bounds = sums.max(axis=2) + asked @ self.highest
-        bounds = np.where(bounds > 0, bounds * (1 + 1e-9) + 0.1**DIGITS, -1)  # room for rounding
-        found = []
+        given = self.scores[posting]
+        given *= np.repeat(weights[rare], counts)
+        cell = np.repeat(owner[rare] * width, counts)
+        cell += self.docs[posting]
+        sums = np.bincount(cell, given, len(least) * width)
+        rough, rough_asked = sums.astype(np.float32).reshape(len(least), self.blocks, BLOCK_DOCS), asked.astype(np.float32)
+        bounds = rough.max(axis=2) + rough_asked @ self.highest.T
+
+        def floor(of: np.ndarray) -> np.ndarray:
+            """What a rough score must reach for the exact one to be among the best."""
+            return np.maximum(least[of] * (1 - self.slack) - 0.1**DIGITS, 1e-30).astype(np.float32)[:, None]
+
+        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.float32))]
         for block in np.argsort(-bounds.max(axis=0), kind="stable").tolist():
-            alive = np.flatnonzero(bounds[:, block] >= least)
+            alive = np.flatnonzero(bounds[:, block] >= floor(np.arange(len(least)))[:, 0])
             if not len(alive):
                 continue
             first = block * BLOCK_DOCS
-            weighed = asked if len(alive) == len(asked) else asked[alive]
-            scores = np.round(sums[alive, block] + weighed @ self.table[:, first : first + BLOCK_DOCS], DIGITS)
-            if k <= BLOCK_DOCS:
-                least[alive] = np.maximum(least[alive], np.partition(scores, -k, axis=1)[:, -k])
-            query, doc = np.nonzero((scores >= least[alive, None]) & (scores > 0))
-            found.append((alive[query], self.ids[first + doc], scores[query, doc]))
-        if not found:
-            return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
-        return tuple(np.concatenate(part) for part in zip(*found, strict=True))
+            weighed = rough_asked if len(alive) == len(asked) else rough_asked[alive]
+            scores = rough[alive, block] + weighed @ self.table[first : first + BLOCK_DOCS].T
+            near = scores >= floor(alive)
+            many = np.flatnonzero(np.count_nonzero(near, axis=1) >= k)
+            if len(many):
+                least[alive[many]] = np.maximum(least[alive[many]], np.partition(scores[many], -k, axis=1)[:, -k] * (1 - self.slack))
+                near[many] = scores[many] >= floor(alive[many])
+            query, doc = np.nonzero(near)
+            found.append((alive[query], first + doc, scores[query, doc]))
+        query, doc, scores = (np.concatenate(part) for part in zip(*found, strict=True))
+        order = np.lexsort((-scores, query))
+        last = order[np.arange(len(order)) - np.searchsorted(query[order], query[order]) == k - 1]
+        least[query[last]] = np.maximum(least[query[last]], scores[last] * (1 - self.slack))
+        near = scores >= floor(query)[:, 0]
+        query, doc = query[near], doc[near]
+        exact = sums[query * width + doc] + np.einsum("ij,ij->i", asked[query], self.exact[doc])
+        return query, self.ids[doc], np.round(exact, DIGITS)
 
 
 def _best(query: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -242,14 +277,14 @@ def search_documents(
     rows = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text")).where("id is not null")
     index = saved(rows.mapInArrow(_index_documents, _INDEX), "index")
     holders = saved(index.select("words", "begins").mapInArrow(_count_holders, "word long, docs long").groupBy("word").agg(F.sum("docs").alias("docs")), "holders")
-    count, length = index.agg(F.sum(F.length("ids") / 8), F.sum("length")).first()
-    mean = max((length or 0) / max(count or 0, 1), 1e-9)
+    total, length = index.agg(F.sum(F.length("ids") / 8), F.sum("length")).first()
+    mean = max((length or 0) / max(total or 0, 1), 1e-9)
     passes = (asked.agg(F.sum(F.length("words") + F.length("times"))).first()[0] or 0) // QUERY_BYTES + 1
     found = []
     for part in range(passes):
         share = Queries(asked.where(F.pmod("draw", F.lit(passes)) == part).toArrow())
         wanted = spark.createDataFrame(pa.table({"word": share.vocabulary}), "word long")
-        share.weigh(holders.join(F.broadcast(wanted), "word").toArrow(), count or 0)
+        share.weigh(holders.join(F.broadcast(wanted), "word").toArrow(), total or 0)
         found.append(_answer(index, share, mean, k))
     best = Window.partitionBy("query_id", "draw").orderBy(F.desc("score"), "doc_id")
     merged = reduce(DataFrame.unionByName, found).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
