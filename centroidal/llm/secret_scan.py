@@ -99,6 +99,21 @@ def _is_signed_header(part: str) -> bool:
     return isinstance(header, dict) and isinstance(header.get("alg"), str)
 
 
+def _key_end(encoded: str) -> int:
+    """Where the line ends in which a base64 ASN.1 key is complete, by the length it states; text may follow."""
+    head = base64.b64decode(encoded[:8])
+    digits = head[1] & 0x7F if head[1] >= 0x80 else 0
+    if head[0] != _SEQUENCE or digits > 4:
+        return len(encoded)
+    size = 2 + digits + (int.from_bytes(head[2 : 2 + digits], "big") if digits else head[1])
+    at = 0
+    for line in re.finditer(r"[^\r\n]+", encoded):
+        at += len(line[0].rstrip("="))
+        if at * 6 >= size * 8:
+            return line.end()
+    return len(encoded)
+
+
 def _confirmed(text: str) -> Iterator[tuple[int, int, str]]:
     if "eyJ" in text:
         for m in SIGNED.finditer(text):
@@ -107,13 +122,14 @@ def _confirmed(text: str) -> Iterator[tuple[int, int, str]]:
     # every accepted encoding begins with a sequence tag or the OpenSSH name
     for m in BASE64.finditer(text) if "M" in text or "b3Bl" in text else ():
         if m[0][0] == "M" or m[0].startswith("b3Bl"):
-            packed = re.sub(r"[\r\n=]", "", m[0])
+            end = _key_end(m[0])
+            packed = re.sub(r"[\r\n=]", "", m[0][:end])
             try:
                 data = base64.b64decode(packed + "=" * (-len(packed) % 4))
             except binascii.Error:
                 continue
             if is_private_key(data):
-                yield m.start(), m.end(), "private_key"
+                yield m.start(), m.start() + end, "private_key"
     for m in ANY_HEX.finditer(text) if "30" in text or "6f70" in text.lower() else ():
         if m[0][:2] == "30" or m[0][:4].lower() == "6f70":
             if is_private_key(bytes.fromhex(m[0])):
