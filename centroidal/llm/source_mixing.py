@@ -5,10 +5,10 @@ between slot ``(j-1)/w`` (its release) and ``j/w`` (its deadline).  Filling
 every slot with the released block that has the earliest deadline meets all
 of them, so at any point a source is less than one block off its weight.
 
-The pattern repeats after a period in which all weights give whole blocks.
-Only that pattern is worked out, from one number per source; every row then
-finds its own slot with an expression.  When a source runs out, the others go
-on in their proportions, until all rows are placed.
+When a source runs out, the others go on in their proportions and their
+blocks fall due sooner, until all rows are placed.  The slots are worked out
+for the whole run from the exact weights and one row count per source, so no
+rounding adds up; every row then looks up the slot of its block.
 """
 
 from __future__ import annotations
@@ -16,60 +16,70 @@ from __future__ import annotations
 import heapq
 from collections.abc import Mapping
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 BLOCK_ROWS = 32
-#: Slots in which weights are met exactly; finer weights are rounded to this.
-PERIOD = 1000
 #: Rows of a source that one task numbers, about.
 NUMBERED_ROWS = 10_000
+#: Blocks of a source whose slots are stored in one row.
+STORED_BLOCKS = 256
 
-_PHASES = "array<struct<first_block: long, quota: long, first_slot: long, period: long, slots: array<int>>>"
+#: A time this close to a whole slot counts as whole; covers the error of floating-point sums.
+_NEAR = 1e-6
 
 
-def pfair_slots(quotas: Mapping[str, int]) -> dict[str, list[int]]:
-    """Slots of each source's blocks in a period that holds ``quotas`` blocks of them."""
-    period = sum(quotas.values())
-    waiting = [(0, -(-period // q), name, 1) for name, q in quotas.items() if q]
-    heapq.heapify(waiting)
-    slots: dict[str, list[int]] = {name: [] for name in quotas}
-    ready: list[tuple[int, str, int]] = []
-    for slot in range(period):
-        while waiting and waiting[0][0] <= slot:
-            _, deadline, name, block = heapq.heappop(waiting)
-            heapq.heappush(ready, (deadline, name, block))
-        _, name, block = heapq.heappop(ready)
-        slots[name].append(slot)
-        if block < (q := quotas[name]):
-            heapq.heappush(waiting, (block * period // q, -(-(block + 1) * period // q), name, block + 1))
-    return slots
+def pfair_slots(blocks: Mapping[str, int], weights: Mapping[str, float] | None = None) -> dict[str, np.ndarray]:
+    """Slots of each source's blocks, in order; by default a source weighs as its number of blocks.
 
-
-def plan_mixture(blocks: Mapping[str, int], weights: Mapping[str, float]) -> dict[str, list[tuple]]:
-    """For each source, the phases of the mixture: first block, quota, first slot, period and slots in it.
-
-    A phase repeats one period.  It ends when a source has less than its
-    quota left; a shorter period then uses that source up.
+    Takes some numbers of memory and about a microsecond per block.
     """
-    left = {name: n for name, n in blocks.items() if n}
-    plan: dict[str, list[tuple]] = {name: [] for name in left}
-    slot = 0
-    while left:
-        total = sum(weights[name] for name in left)
-        quotas = {name: max(1, round(PERIOD * weights[name] / total)) for name in left}
-        times = min(n // quotas[name] for name, n in left.items())
-        if not times:
-            share = min(n / quotas[name] for name, n in left.items())
-            quotas = {name: min(n, round(share * quotas[name])) for name, n in left.items()}
-            times = 1
-        period = sum(quotas.values())
-        for name, slots in pfair_slots(quotas).items():
-            if slots:
-                plan[name].append((blocks[name] - left[name], quotas[name], slot, period, slots))
-        slot += times * period
-        left = {name: n - times * quotas[name] for name, n in left.items() if n > times * quotas[name]}
-    return plan
+    names = [name for name, n in blocks.items() if n]
+    if not names:
+        return {}
+    counts = np.array([blocks[name] for name in names], np.int64)
+    rates = np.array([(weights or blocks)[name] for name in names], float)
+    rates /= rates.sum()
+
+    # a source with rate r has j blocks due when the clock shows j / r; the clock runs faster when sources have run out
+    ends = np.sort(counts / rates)
+    by_end = np.argsort(counts / rates)
+    gone = np.append(0, np.cumsum(counts[by_end]))
+    going = np.append(np.cumsum(rates[by_end][::-1])[::-1], 0.0)
+
+    def filled(clock: np.ndarray) -> np.ndarray:
+        over = np.searchsorted(ends, clock)
+        return gone[over] + clock * going[over]
+
+    total, first = int(counts.sum()), np.cumsum(counts) - counts
+    block, rate = np.arange(total) - np.repeat(first, counts), np.repeat(rates, counts)
+    release = np.floor(filled(block / rate) + _NEAR)
+    due = (block + 1) / rate
+    by_deadline = np.lexsort((due, np.ceil(filled(due) - _NEAR)))
+    urgency = np.empty(total, np.int64)
+    urgency[by_deadline] = np.arange(total)
+
+    by_release = np.argsort(release, kind="stable")
+    waiting = urgency[by_release].tolist()
+    released = np.searchsorted(release[by_release], np.arange(total), side="right")
+    ready: list[int] = []
+    chosen, at = np.empty(total, np.int64), 0
+    for slot, until in enumerate(np.maximum(released, np.arange(1, total + 1)).tolist()):
+        for i in range(at, until):
+            heapq.heappush(ready, waiting[i])
+        at = until
+        chosen[slot] = heapq.heappop(ready)
+    slots = np.empty(total, np.int64)
+    slots[by_deadline[chosen]] = np.arange(total)
+    return dict(zip(names, np.split(slots, first[1:]), strict=True))
+
+
+def _slot_table(slots: Mapping[str, np.ndarray]) -> pa.Table:
+    rows = [(name, i // STORED_BLOCKS, own[i : i + STORED_BLOCKS]) for name, own in slots.items() for i in range(0, len(own), STORED_BLOCKS)]
+    types = {"__source": pa.string(), "__stretch": pa.int64(), "__slots": pa.list_(pa.int64())}
+    return pa.table({name: pa.array([r[i] for r in rows], kind) for i, (name, kind) in enumerate(types.items())})
 
 
 def mix_sources(
@@ -109,16 +119,13 @@ def mix_sources(
         shares = {"" if name is None else f"={name}": w for name, w in weights.items()}
         if missing := [name for name in counts if shares.get(name, 0) <= 0]:
             raise ValueError(f"sources without a positive weight: {missing[:5]}")
-    plan = plan_mixture({name: -(-n // block_rows) for name, n in counts.items()}, shares)
-    phases = spark.createDataFrame(list(plan.items()), f"__source string, __phases {_PHASES}")
+    slots = pfair_slots({name: -(-n // block_rows) for name, n in counts.items()}, shares)
+    stored = spark.createDataFrame(_slot_table(slots))
 
     order = Window.partitionBy("__source", "__part").orderBy("__draw", doc_id)
-    numbered = rows.withColumn("__row", F.row_number().over(order) - 1).join(offsets, ["__source", "__part"]).join(phases, "__source")
+    numbered = rows.withColumn("__row", F.row_number().over(order) - 1).join(offsets, ["__source", "__part"])
     row = F.col("__row") + F.col("__before")
     placed = numbered.withColumns({"__block": F.floor(row / block_rows).cast("long"), "mix_place": F.pmod(row, F.lit(block_rows)).cast("int")})
-    phase = F.element_at(F.filter("__phases", lambda p: p["first_block"] <= F.col("__block")), -1)
-    placed = placed.withColumn("__phase", phase)
-    since = F.col("__block") - F.col("__phase.first_block")
-    period = F.floor(since / F.col("__phase.quota")).cast("long")
-    slot = F.get(F.col("__phase.slots"), F.pmod(since, F.col("__phase.quota")).cast("int"))
-    return placed.withColumn("mix_slot", F.col("__phase.first_slot") + period * F.col("__phase.period") + slot).select(*docs.columns, "mix_slot", "mix_place")
+    placed = placed.withColumn("__stretch", F.floor(F.col("__block") / STORED_BLOCKS).cast("long")).join(stored, ["__source", "__stretch"])
+    slot = F.get("__slots", F.pmod("__block", F.lit(STORED_BLOCKS)).cast("int"))
+    return placed.withColumn("mix_slot", slot).select(*docs.columns, "mix_slot", "mix_place")
