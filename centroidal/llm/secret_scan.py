@@ -1,7 +1,8 @@
 """Secret scan: patterns for credentials, confirmed by what their encodings hold.
 
 Assignments (``password=...``), access key ids and long hex strings are found
-by their wording.  Beyond those, runs of base64 or hex text are decoded and
+by their wording.  Beyond those, base64 or hex text is decoded wherever a key
+may begin, across line breaks (also escaped ones) and indentation, and
 reported only if the bytes have the structure of a credential: an ASN.1
 private key whose nested lengths add up, an OpenSSH private key container
 whose length-prefixed fields fit, or a signed token whose header names an
@@ -12,6 +13,7 @@ from __future__ import annotations
 
 import base64
 import binascii
+import bisect
 import json
 import re
 from collections.abc import Iterator
@@ -26,16 +28,24 @@ ASSIGN = re.compile(
 )
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{32,}")
-SIGNED = re.compile(r"(?<![A-Za-z0-9_-])(eyJ[A-Za-z0-9_-]{8,})\.([A-Za-z0-9_-]+)\.([A-Za-z0-9_-]*)")
-#: Encoded keys: base64 in one line or broken into lines, or hex in either case.
-BASE64 = re.compile(r"(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{40,}(?:\r?\n[A-Za-z0-9+/]+)*={0,2}")
-ANY_HEX = re.compile(r"(?<![A-Za-z0-9])(?:[0-9a-fA-F]{2}){24,}")
+SIGNED = re.compile(r"(?:(?<![A-Za-z0-9_-])|(?<=\\[nrt]))(eyJ[A-Za-z0-9_-]{8,})\.([A-Za-z0-9_-]+)\.([A-Za-z0-9_-]*)")
+#: Where a base64 key may begin: a sequence tag or the OpenSSH name, after another character or an escaped line break.
+KEY_START = re.compile(
+    r"M(?:(?<![A-Za-z0-9+/]M)|(?<=\\[nrt]M))[A-I][A-Za-z0-9+/]{10}|b(?:(?<![A-Za-z0-9+/]b)|(?<=\\[nrt]b))3BlbnNzaC1rZXktdjEA"
+)
+ANY_HEX = re.compile(r"(?:(?<![A-Za-z0-9])|(?<=\\[nrt]))(?:[0-9a-fA-F]{2}){24,}")
+#: The next characters of a base64 text; a line break, also an escaped one, may come before with indentation, quotes or comment signs.
+_PIECE = re.compile(
+    r"""(?:(?=[\s"',+\\]*(?:\n|\\[nr]))(?:\\+[nrt]|[\s\\"',>#]|(?<=["'\s])\+(?=[\s"']))+)?([A-Za-z0-9+/]{1,4096})"""
+)
+_PADDING = re.compile("={0,2}")
 
 KINDS = ("assign", "access", "hex", "private_key", "signed_token")
 SPANS = "secrets array<struct<kind: string, begin: int, end: int>>"
 
 _KEYWORDS = ("passw", "secret", "token", "api")
 _SEQUENCE, _INTEGER, _OCTETS = 0x30, 0x02, 0x04
+_SSH_NAME = b"openssh-key-v1\0"
 
 
 def _elements(data: bytes) -> list[tuple[int, bytes]] | None:
@@ -74,10 +84,9 @@ def _is_asn1_key(data: bytes) -> bool:
 
 
 def _is_ssh_key(data: bytes) -> bool:
-    magic = b"openssh-key-v1\0"
-    if not data.startswith(magic):
+    if not data.startswith(_SSH_NAME):
         return False
-    at = len(magic)
+    at = len(_SSH_NAME)
     for _ in range(3):  # cipher, key derivation, its options
         size = int.from_bytes(data[at : at + 4], "big")
         at += 4 + size
@@ -99,19 +108,66 @@ def _is_signed_header(part: str) -> bool:
     return isinstance(header, dict) and isinstance(header.get("alg"), str)
 
 
-def _key_end(encoded: str) -> int:
-    """Where the line ends in which a base64 ASN.1 key is complete, by the length it states; text may follow."""
-    head = base64.b64decode(encoded[:8])
+class _Encoded:
+    """Base64 text from a place on, read only as far as its bytes are asked for."""
+
+    def __init__(self, text: str, begin: int):
+        self.text, self.at, self.chars = text, begin, ""
+        self.pieces: list[tuple[int, int]] = []  # characters before each piece, and its place in the text
+
+    def read(self, begin: int, end: int) -> bytes:
+        first, last = begin // 3 * 4, -(-end // 3) * 4
+        while len(self.chars) < last and (m := _PIECE.match(self.text, self.at)):
+            self.pieces.append((len(self.chars), m.start(1)))
+            self.chars += m[1]
+            self.at = m.end()
+        packed = self.chars[first:last]
+        packed = packed[: len(packed) - (len(packed) % 4 == 1)]
+        return base64.b64decode(packed + "=" * (-len(packed) % 4))[begin % 3 : begin % 3 + end - begin]
+
+    def number(self, at: int) -> int | None:
+        data = self.read(at, at + 4)
+        return int.from_bytes(data, "big") if len(data) == 4 else None
+
+    def place(self, size: int) -> int:
+        """Where in the text the first ``size`` bytes end, with their padding."""
+        chars = min(-(-size * 4 // 3), len(self.chars))
+        before, start = self.pieces[bisect.bisect_left(self.pieces, (chars, 0)) - 1]
+        end = start + chars - before
+        return end + len(_PADDING.match(self.text, end)[0])
+
+
+def _asn1_size(head: bytes) -> int:
+    """Length that an ASN.1 key states for itself, or 0 if it does not begin with a version number."""
     digits = head[1] & 0x7F if head[1] >= 0x80 else 0
-    if head[0] != _SEQUENCE or digits > 4:
-        return len(encoded)
-    size = 2 + digits + (int.from_bytes(head[2 : 2 + digits], "big") if digits else head[1])
+    if head[0] != _SEQUENCE or head[1] == 0x80 or digits > 4 or head[2 + digits : 4 + digits] != b"\x02\x01":
+        return 0
+    return 2 + digits + (int.from_bytes(head[2 : 2 + digits], "big") if digits else head[1])
+
+
+def _ssh_size(encoded: _Encoded) -> int:
+    """Length of an OpenSSH container by its fields, as far as they are there: three settings, then public keys and the private part."""
+    at, fields = len(_SSH_NAME), 3
+    while fields and (size := encoded.number(at)) is not None:
+        at, fields = at + 4 + size, fields - 1
+    keys = None if fields else encoded.number(at)
+    if keys is None:
+        return at
+    at, fields = at + 4, keys + 1
+    while fields and (size := encoded.number(at)) is not None:
+        at, fields = at + 4 + size, fields - 1
+    return at
+
+
+def _base64_keys(text: str) -> Iterator[tuple[int, int]]:
     at = 0
-    for line in re.finditer(r"[^\r\n]+", encoded):
-        at += len(line[0].rstrip("="))
-        if at * 6 >= size * 8:
-            return line.end()
-    return len(encoded)
+    while m := KEY_START.search(text, at):
+        at = m.start() + 1
+        encoded = _Encoded(text, m.start())
+        size = _asn1_size(encoded.read(0, 9)) if m[0][0] == "M" else _ssh_size(encoded)
+        if 0 < size and (m[0][0] == "b" or size <= len(text) - m.start()) and is_private_key(encoded.read(0, size)):
+            at = encoded.place(size)
+            yield m.start(), at
 
 
 def _confirmed(text: str) -> Iterator[tuple[int, int, str]]:
@@ -120,16 +176,8 @@ def _confirmed(text: str) -> Iterator[tuple[int, int, str]]:
             if _is_signed_header(m[1]):
                 yield m.start(), m.end(), "signed_token"
     # every accepted encoding begins with a sequence tag or the OpenSSH name
-    for m in BASE64.finditer(text) if "M" in text or "b3Bl" in text else ():
-        if m[0][0] == "M" or m[0].startswith("b3Bl"):
-            end = _key_end(m[0])
-            packed = re.sub(r"[\r\n=]", "", m[0][:end])
-            try:
-                data = base64.b64decode(packed + "=" * (-len(packed) % 4))
-            except binascii.Error:
-                continue
-            if is_private_key(data):
-                yield m.start(), m.start() + end, "private_key"
+    if "M" in text or "b3Bl" in text:
+        yield from ((begin, end, "private_key") for begin, end in _base64_keys(text))
     for m in ANY_HEX.finditer(text) if "30" in text or "6f70" in text.lower() else ():
         if m[0][:2] == "30" or m[0][:4].lower() == "6f70":
             if is_private_key(bytes.fromhex(m[0])):
