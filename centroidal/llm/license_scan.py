@@ -3,13 +3,15 @@
 A block of text that resembles a known notice compresses far better when the
 compressor may refer to that notice.  Candidate blocks are compressed with
 each template as a raw zstandard dictionary; the templates are ranked by the
-bytes they save, and the best are confirmed by comparing the wording.
+bytes they save and confirmed by comparing the wording, in which names,
+clauses and versions must agree.
 """
 
 from __future__ import annotations
 
 import difflib
 import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -41,27 +43,52 @@ TEMPLATES = {
         "distribution. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
         "promote products derived from this software without specific prior written permission."
     ),
-    "GPL-3.0": (
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
-        "License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."
-    ),
+    "BSD-notice": "Released under the BSD License.",
+    **{
+        name: (
+            f"This {work} is free software: you can redistribute it and/or modify it under the terms of the GNU {kind} Public License "
+            f"as published by the Free Software Foundation, either version {version} of the License, or (at your option) any later version."
+        )
+        for name, work, kind, version in (
+            ("GPL-2.0", "program", "General", "2"),
+            ("GPL-3.0", "program", "General", "3"),
+            ("LGPL-2.1", "library", "Lesser General", "2.1"),
+            ("LGPL-3.0", "library", "Lesser General", "3"),
+            ("AGPL-3.0", "program", "Affero General", "3"),
+        )
+    },
+    "GPL-notice": "This work is licensed under the GNU General Public License.",
+    "GPL-2.0-notice": "This work is licensed under the GNU General Public License, version 2.",
     "GPL-3.0-notice": "This work is licensed under the GNU General Public License, version 3.",
+    "LGPL-2.1-notice": "This work is licensed under the GNU Lesser General Public License, version 2.1.",
+    "LGPL-3.0-notice": "This work is licensed under the GNU Lesser General Public License, version 3.",
+    "AGPL-3.0-notice": "This work is licensed under the GNU Affero General Public License, version 3.",
     "ISC": (
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
         "granted, provided that the above copyright notice and this permission notice appear in all copies."
     ),
     "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
-    "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
-    "CC-BY-4.0-notice": "Licensed under CC BY 4.0.",
-    "CC-BY-SA-4.0-notice": "Licensed under CC BY-SA 4.0.",
-    "CC-BY-NC-4.0-notice": "Licensed under CC BY-NC 4.0.",
+    **{
+        f"CC-BY{short}-{version}{form}": text.format(terms=terms, short=short, version=version)
+        for short, terms in (
+            ("", ""),
+            ("-SA", "-ShareAlike"),
+            ("-NC", "-NonCommercial"),
+            ("-ND", "-NoDerivatives"),
+            ("-NC-SA", "-NonCommercial-ShareAlike"),
+            ("-NC-ND", "-NonCommercial-NoDerivatives"),
+        )
+        for version, scope in (("4.0", "International"), ("3.0", "Unported"))
+        for form, text in (
+            ("", f"This work is licensed under a Creative Commons Attribution{{terms}} {{version}} {scope} License."),
+            ("-notice", "Licensed under CC BY{short} {version}."),
+        )
+    },
     "reserved": "All rights reserved.",
 }
 
 NOTICES = "notices array<struct<license: string, begin: int, end: int, saved: int, missing: array<string>, added: array<string>>>"
 
-#: Templates compared word by word, the ones that save most first.
-COMPARED = 3
 #: Wording in common (0 to 1) that confirms a notice.
 ALIKE = 0.8
 #: Share of a line's words that notices use, for the line to belong to a block.
@@ -71,10 +98,33 @@ _HINTS = ("licen", "copyright", "rights reserved", "permission", "redistribut")
 _WORD = re.compile(r"[^\W_]+(?:[.-][^\W_]+)*")
 
 
+#: Words that tell licenses apart, by what they stand for; a notice must have the same ones as its template.
+TERMS = {
+    **{w: w for w in ("mit", "bsd", "apache", "gnu", "lesser", "affero", "mozilla", "isc", "eclipse", "boost", "artistic", "zlib", "academic")},
+    **{"gpl": "gnu", "cc": "commons", "commons": "commons", "sa": "sharealike", "sharealike": "sharealike", "alike": "sharealike"},
+    **{"nc": "commercial", "noncommercial": "commercial", "commercial": "commercial", "nd": "noderivatives"},
+    **dict.fromkeys(("noderivatives", "noderivs", "derivatives", "derivs"), "noderivatives"),
+}
+_BEFORE_VERSION = {"version", "v", "license", "licence", "attribution", "by", "unported", "international", *TERMS}
+_PART = re.compile(r"[^\W\d_]+|\d+(?:\.\d+)*")
+
+
 def _words(text: str) -> list[str]:
     return _WORD.findall(text.lower())
 
 
+def _terms(words: Sequence[str]) -> set[str]:
+    """License names, clauses and versions among the words; numbers elsewhere, as of list items, are none."""
+    found, before = set(), ""
+    for part in _PART.findall(" ".join(words)):
+        if part in TERMS:
+            found.add(TERMS[part])
+        elif part[0].isdigit() and before in _BEFORE_VERSION:
+            found.add(re.sub(r"(\.0)+$", "", part))
+        before = part
+    return found
+
+
 @dataclass(frozen=True)
 class Notice:
     license: str
@@ -86,6 +136,7 @@ class Notice:
 class Matcher:
     def __init__(self, templates: dict[str, str] = TEMPLATES):
         self.words = {name: _words(t) for name, t in templates.items()}
+        self.terms = {name: _terms(words) for name, words in self.words.items()}
         self.familiar = {w for words in self.words.values() for w in words}
         self.plain = zstandard.ZstdCompressor(level=3)
         self.given = {
@@ -103,7 +154,8 @@ class Matcher:
         plain = len(self.plain.compress(data))
         saved = {name: plain - len(c.compress(data)) for name, c in self.given.items()}
         best: tuple[float, Notice] | None = None
-        for name in sorted(saved, key=lambda n: (-saved[n], abs(len(self.words[n]) - len(words)), n))[:COMPARED]:
+        terms = _terms(words)
+        for name in sorted((n for n in saved if self.terms[n] == terms), key=lambda n: (-saved[n], abs(len(self.words[n]) - len(words)), n)):
             compared = difflib.SequenceMatcher(None, self.words[name], words, autojunk=False)
             if (alike := compared.ratio()) >= ALIKE and (best is None or alike > best[0]):
                 steps = [s for s in compared.get_opcodes() if s[0] != "equal"]
