@@ -1,10 +1,11 @@
 """License notices found by conditional compression.
 
-A block of text that resembles a known notice compresses far better when the
-compressor may refer to that notice.  Candidate blocks are compressed with
-each template as a raw zstandard dictionary; the templates are ranked by the
-bytes they save and confirmed by comparing the wording, in which names,
-clauses and versions must agree.
+A passage that resembles a known notice compresses far better when the
+compressor may refer to that notice.  Around every word that notices hinge on,
+such as "license", the passage that fits each notice best is cut out, wherever
+it stands in a line or paragraph.  Passages with enough wording in common, and
+the same names, clauses and versions, are compressed with the notice as a raw
+zstandard dictionary; where several overlap, the one that saves most bytes wins.
 """
 
 from __future__ import annotations
@@ -91,10 +92,12 @@ NOTICES = "notices array<struct<license: string, begin: int, end: int, saved: in
 
 #: Wording in common (0 to 1) that confirms a notice.
 ALIKE = 0.8
-#: Share of a line's words that notices use, for the line to belong to a block.
-FAMILIAR = 0.7
 
 _HINTS = ("licen", "copyright", "rights reserved", "permission", "redistribut")
+#: Beginnings of the words that notices are found by; every notice has one.
+_HINGES = re.compile("licen|copyright|reserved|permission|redistribut")
+_SENTENCE_END = re.compile(r"[.!?;:]\s|\n\s*\n")
+_CLOSING = re.compile(r"""[.!?)"'\u201d]*""")
 _WORD = re.compile(r"[^\W_]+(?:[.-][^\W_]+)*")
 
 
@@ -137,7 +140,12 @@ class Matcher:
     def __init__(self, templates: dict[str, str] = TEMPLATES):
         self.words = {name: _words(t) for name, t in templates.items()}
         self.terms = {name: _terms(words) for name, words in self.words.items()}
-        self.familiar = {w for words in self.words.values() for w in words}
+        self.vocabulary = {name: frozenset(words) for name, words in self.words.items()}
+        self.hinges: dict[str, list[tuple[str, int]]] = {}
+        for name, words in self.words.items():
+            for i, word in enumerate(words):
+                if hinge := _HINGES.search(word):
+                    self.hinges.setdefault(hinge[0], []).append((name, i))
         self.plain = zstandard.ZstdCompressor(level=3)
         self.given = {
             name: zstandard.ZstdCompressor(
@@ -145,52 +153,82 @@ class Matcher:
             )
             for name, words in self.words.items()
         }
-        self.match = lru_cache(maxsize=10_000)(self._match)
-
-    def _match(self, block: str) -> Notice | None:
-        """The notice that a block states, with the words that differ from the template."""
-        words = _words(block)
+        self.fit = lru_cache(maxsize=10_000)(self._fit)
+        self.compare = lru_cache(maxsize=10_000)(self._compare)
+
+    def _fit(self, name: str, words: tuple[str, ...]) -> tuple[int, int, int, int]:
+        """The stretch of ``words`` most like the template: its begin and end, and template words left over on either side."""
+        template = self.words[name]
+        same = difflib.SequenceMatcher(None, template, words, autojunk=False).get_matching_blocks()[:-1]
+        best = (0.0, 0, 0, 0, 0)
+        for i, first in enumerate(same):
+            common = 0
+            for last in same[i:]:
+                common += last.size
+                end = last.b + last.size
+                alike = 2 * common / (len(template) + end - first.b)
+                if alike > best[0]:
+                    best = alike, first.b, end, first.a, len(template) - last.a - last.size
+        return best[1:]
+
+    def _compare(self, name: str, words: tuple[str, ...]) -> Notice | None:
+        """The notice, if ``words`` state it, with the words that differ from the template."""
+        if _terms(words) != self.terms[name]:
+            return None
+        compared = difflib.SequenceMatcher(None, self.words[name], words, autojunk=False)
+        if compared.ratio() < ALIKE:
+            return None
+        steps = [s for s in compared.get_opcodes() if s[0] != "equal"]
+        missing = tuple(w for _, a, b, _, _ in steps for w in self.words[name][a:b])
+        added = tuple(w for _, _, _, a, b in steps for w in words[a:b])
         data = " ".join(words).encode()
-        plain = len(self.plain.compress(data))
-        saved = {name: plain - len(c.compress(data)) for name, c in self.given.items()}
-        best: tuple[float, Notice] | None = None
-        terms = _terms(words)
-        for name in sorted((n for n in saved if self.terms[n] == terms), key=lambda n: (-saved[n], abs(len(self.words[n]) - len(words)), n)):
-            compared = difflib.SequenceMatcher(None, self.words[name], words, autojunk=False)
-            if (alike := compared.ratio()) >= ALIKE and (best is None or alike > best[0]):
-                steps = [s for s in compared.get_opcodes() if s[0] != "equal"]
-                missing = tuple(w for _, a, b, _, _ in steps for w in self.words[name][a:b])
-                added = tuple(w for _, _, _, a, b in steps for w in words[a:b])
-                best = alike, Notice(name, saved[name], missing, added)
-        return best and best[1]
+        return Notice(name, len(self.plain.compress(data)) - len(self.given[name].compress(data)), missing, added)
 
     def scan(self, text: str) -> list[dict]:
         lower = text.lower()
         if not any(hint in lower for hint in _HINTS):
             return []
-        found, block, at = [], [], 0
-        for line in [*text.split("\n"), ""]:
-            words = _words(line)
-            if words and sum(w in self.familiar for w in words) >= FAMILIAR * len(words):
-                block.append((at, line))
-            elif words or at > len(text):
-                found += self._notices(block)
-                block = []
-            at += len(line) + 1
-        return found
-
-    def _notices(self, block: list[tuple[int, str]]) -> list[dict]:
-        """Notices of a block of lines: the whole block states one, or single lines do."""
-        if not block:
-            return []
-        notice = self.match("\n".join(line for _, line in block))
-        parts = [block] if notice else [[line] for line in block] if len(block) > 1 else []
-        out = []
-        for part in parts:
-            notice = self.match("\n".join(line for _, line in part))
-            if notice:
-                out.append({**vars(notice), "begin": part[0][0], "end": part[-1][0] + len(part[-1][1])})
-        return out
+        places = [m.span() for m in _WORD.finditer(text)]
+        words = [text[a:b].lower() for a, b in places]
+        found: dict[tuple[int, int, str], Notice] = {}
+        tried = set()
+        for i, word in enumerate(words):
+            hinge = _HINGES.search(word)
+            for name, offset in self.hinges.get(hinge[0], ()) if hinge else ():
+                if (name, i - offset) in tried:
+                    continue
+                tried.add((name, i - offset))
+                size = len(self.words[name])
+                # a passage that is alike enough has at most half as many words more, and two thirds of the template's
+                start = max(0, i - offset - size // 2)
+                near = words[start : i - offset + size + size // 2]
+                if 3 * len(self.vocabulary[name].difference(near)) > size:
+                    continue
+                begin, end, before, after = self.fit(name, tuple(near))
+                begin, end = self._widen(text, places, start + begin, start + end, before, after)
+                if begin < end and (notice := self.compare(name, tuple(words[begin:end]))):
+                    found[begin, end, name] = notice
+        return self._best(text, places, found)
+
+    @staticmethod
+    def _widen(text: str, places: list[tuple[int, int]], begin: int, end: int, before: int, after: int) -> tuple[int, int]:
+        """Take in the words that stand in place of the template's first and last ones, within the sentence."""
+        while before and begin and not _SENTENCE_END.search(text, places[begin - 1][1], places[begin][0]):
+            begin, before = begin - 1, before - 1
+        while after and end < len(places) and not _SENTENCE_END.search(text, places[end - 1][1], places[end][0]):
+            end, after = end + 1, after - 1
+        return begin, end
+
+    @staticmethod
+    def _best(text: str, places: list[tuple[int, int]], found: dict[tuple[int, int, str], Notice]) -> list[dict]:
+        """Of notices that overlap, the one that saves most."""
+        taken: list[tuple[int, int, Notice]] = []
+        used: set[int] = set()
+        for (begin, end, _), notice in sorted(found.items(), key=lambda f: (-f[1].saved, len(f[1].missing) + len(f[1].added), f[0])):
+            if used.isdisjoint(range(begin, end)):
+                used.update(range(begin, end))
+                taken.append((places[begin][0], _CLOSING.match(text, places[end - 1][1]).end(), notice))
+        return [{**vars(notice), "begin": begin, "end": end} for begin, end, notice in sorted(taken, key=lambda t: t[0])]
 
 
 def find_licenses(docs: DataFrame, text: str = "text", keep: list[str] | None = None) -> DataFrame:
