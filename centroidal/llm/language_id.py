@@ -26,8 +26,6 @@ UNDETERMINED = "und"
 #: Labelled documents per language that the model is learnt from, about.
 SAMPLE_PER_LANGUAGE = 400
 ROUNDS = 3
-#: Longest word (characters) that is learnt from; every word is scored.
-LEARNT_WORD = 32
 #: Share of the probability that is spread over all pieces alike.
 SPREAD = 1e-3
 #: Words that a task remembers.
@@ -35,6 +33,7 @@ REMEMBERED = 500_000
 
 _UNKNOWN = "\0"
 _RESCALE = 24  # characters between two rescalings, before a product can underflow
+_REACH = 15  # characters before a rescaling that pieces (of up to 16) may still go on from
 
 
 class Lattice:
@@ -57,8 +56,11 @@ class Lattice:
         steps = np.flatnonzero(np.diff(self.offset[order], prepend=-1))
         self.by_end = np.split(order, steps[1:]) if len(order) else []
 
-    def forward(self, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Probability of reaching each state per language, and the logarithm of each word's factor."""
+    def forward(self, weights: np.ndarray, factors: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """Probability of reaching each state per language, and the logarithm of each word's factor.
+
+        ``factors`` (states x languages) gets the logarithm of each rescaling at the first state that it applies to.
+        """
         reached = np.zeros((self.states, weights.shape[1]))
         reached[self.first] = 1.0
         scale = np.zeros((len(self.sizes), weights.shape[1]))
@@ -69,9 +71,11 @@ class Lattice:
             at = int(self.offset[step[0]])
             if at % _RESCALE == 0 and len(long := np.flatnonzero(self.sizes > at)):
                 factor = reached[self.first[long] + at]
-                recent = self.first[long][:, None] + np.arange(max(0, at - 15), at + 1)  # pieces have up to 16 characters
+                recent = self.first[long][:, None] + np.arange(at - _REACH, at + 1)
                 reached[recent] /= factor[:, None]
                 scale[long] += np.log(factor)
+                if factors is not None:
+                    factors[recent[:, 0]] += np.log(factor)
         return reached, scale
 
     def log_probabilities(self, weights: np.ndarray) -> np.ndarray:
@@ -80,7 +84,10 @@ class Lattice:
 
     def expected_counts(self, weights: np.ndarray, times: np.ndarray) -> np.ndarray:
         """How often each piece is used, over all segmentations of words that occur ``times``."""
-        reached, _ = self.forward(weights)
+        factors = np.zeros((self.states, 1))
+        reached, _ = self.forward(weights, factors)
+        level = np.cumsum(factors[:, 0])
+        steps = weights[self.piece, 0] * np.exp(level[self.start] - level[self.end])  # between states as they are scaled
         left = np.zeros(self.states)
         last = self.first + self.sizes
         left[last] = times / reached[last, 0]
@@ -89,7 +96,7 @@ class Lattice:
         by_start = np.argsort(-from_first, kind="stable")  # last starts first
         cuts = np.flatnonzero(np.diff(from_first[by_start], prepend=-1))
         for step in np.split(by_start, cuts[1:]):
-            onward = weights[self.piece[step], 0] * left[self.end[step]]
+            onward = steps[step] * left[self.end[step]]
             np.add.at(left, self.start[step], onward)
             used[step] = onward * reached[self.start[step], 0]
         return np.bincount(self.piece, used, len(weights))
@@ -115,7 +122,7 @@ class Segmenter:
 
     def learn(self, texts: Sequence[str]) -> np.ndarray:
         """Piece probabilities of one language."""
-        counts = Counter(w for t in texts for w in self.words(t) if len(w) <= LEARNT_WORD)
+        counts = Counter(w for t in texts for w in self.words(t))
         size = len(self.lengths)
         weights = np.full((size, 1), 1.0 / size)
         if not counts:
