@@ -4,18 +4,18 @@ Every byte covered by a 50-byte string that also starts in a document with a
 smaller id is removed, so each repeated passage survives once.
 
 The corpus order of all suffixes would answer that directly, but a suffix
-array over every byte costs many times the corpus.  Prefix-free parsing gets
-the same order from far less:
+array over every byte costs many times the corpus.  Only the order of equal
+50-byte strings matters here, and text windows at places that a rolling hash
+picks, as prefix-free parsing picks its own, give it from far less:
 
 * A rolling hash picks *triggers* (a 20-byte string whose hash is the
   lowest of some 31 neighbours), so every 50-byte string holds a trigger and
   equal strings hold it at the same place.
 * The text around a trigger is a *phrase*.  Equal phrases are the same
   dictionary entry and only the one in the smallest document is kept.
-* Phrases of one trigger are sorted by what precedes the trigger (the
-  dictionary's suffix order) and by what follows it (the order of the parse).
-  Both sorts with their common-prefix lengths give the corpus order down to
-  50 bytes, and with it every group of equal 50-byte strings.
+* Phrases of one trigger are sorted by what precedes the trigger and by what
+  follows it.  Both sorts with their common-prefix lengths give every group of
+  equal 50-byte strings.  No parse and no suffix array is built.
 
 Documents are dealt into chunks.  A chunk settles its own repeated phrases
 and sends each distinct phrase once, so a passage that sits in a third of all
