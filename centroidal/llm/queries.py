@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from centroidal.llm.chat_format import formatted_text, read_turns, trained_text
 from centroidal.llm.language_id import identify_languages, learn_languages
 from centroidal.llm.license_scan import find_licenses
 from centroidal.llm.piece_codec import encode_texts
 from centroidal.llm.quality_rules import judge_quality
 from centroidal.llm.repeated_spans import remove_repeated_passages
+from centroidal.llm.reply_trees import format_reply_trees, thread_messages
 from centroidal.llm.secret_scan import with_secrets
 from centroidal.llm.simhash import near_duplicate_groups
 from centroidal.llm.source_mixing import mix_sources
@@ -115,3 +117,18 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The ten documents closest to every twentieth one, itself included; whole texts are the queries."""
     docs = documents(spark, folder)
     return search_documents(docs, docs.where("doc_id % 20 = 0"), k=10, query_id="doc_id", query="text")
+
+
+def formatted_chats(turns: DataFrame) -> DataFrame:
+    """Digests of what each formatted transcript says, read back from its formatted text."""
+    chats = format_reply_trees(thread_messages(turns)).withColumn("formatted", formatted_text(F.col("segments")))
+    said = F.transform(read_turns(F.col("formatted")), lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
+    read = chats.select("tree_id", F.length("formatted").alias("size"), said.alias("said"), trained_text(F.col("segments")).alias("trained"))
+    return read.select(
+        F.col("tree_id").alias("conv_id"),
+        F.size("said").cast("long").alias("n_turns"),
+        F.sha2(F.array_join("said", ""), 256).alias("turns_sha256"),
+        F.length("trained").cast("long").alias("loss_chars"),
+        F.sha2("trained", 256).alias("loss_sha256"),
+        F.col("size").cast("long").alias("formatted_chars"),
+    )
