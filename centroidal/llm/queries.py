@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from centroidal.llm.chat_format import formatted_text, read_turns, trained_text
+from centroidal.llm.conversation_trie import conversation_trie
+from centroidal.llm.hard_negatives import mine_hard_negatives
 from centroidal.llm.language_id import identify_languages, learn_languages
 from centroidal.llm.license_scan import find_licenses
 from centroidal.llm.piece_codec import encode_texts
@@ -132,3 +134,13 @@ def formatted_chats(turns: DataFrame) -> DataFrame:
         F.sha2("trained", 256).alias("loss_sha256"),
         F.col("size").cast("long").alias("formatted_chars"),
     )
+
+
+def shared_openings(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Every distinct opening of the conversations, with what a cache of it would save."""
+    return conversation_trie(turns, conversations)
+
+
+def hard_negatives(vectors: DataFrame) -> DataFrame:
+    """Five hard negatives for each of the five best positives of every hundredth vector."""
+    return mine_hard_negatives(vectors, F.col("vec_id") % 100 == 0)
