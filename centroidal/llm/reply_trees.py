@@ -8,6 +8,8 @@ log2(n) rounds, and no round moves a text.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -38,20 +40,23 @@ def thread_messages(turns: DataFrame) -> DataFrame:
 def _ancestors(messages: DataFrame) -> list[DataFrame]:
     """For i = 0, 1, ...: the message 2**i above each one (``up``), and ``total`` and ``steps`` of those passed.
 
-    The last table has no ``up`` left but for messages whose parents form a loop.
+    A message leaves the tables after the first one without ``up``, so only
+    long threads take part in late rounds.  Those whose parents form a loop
+    never get there.
     """
     lean = messages.select(*_PLACE, "parent_id", "score")
-    known = lean.select("tree_id", F.col("message_id").alias("up"))
-    first = lean.withColumn("up", F.col("parent_id")).join(known.withColumn("found", F.lit(True)), ["tree_id", "up"], "left")
+    known = lean.select("tree_id", F.col("message_id").alias("parent_id"), F.lit(True).alias("known"))
     score = F.coalesce(F.col("score").cast("double"), F.lit(0.0))
-    tables = [saved(first.select(*_PLACE, F.when(F.col("found"), F.col("up")).alias("up"), score.alias("total"), F.lit(1).cast("long").alias("steps")), "ancestors")]
+    first = lean.join(known, ["tree_id", "parent_id"], "left")
+    up = F.when(F.col("known"), F.col("parent_id"))
+    tables = [saved(first.select(*_PLACE, up.alias("up"), score.alias("total"), F.lit(1).cast("long").alias("steps")), "ancestors")]
     below = None
     while (left := tables[-1].where("up IS NOT NULL").count()) and left != below:
         below = left
-        above = tables[-1].select("tree_id", F.col("message_id").alias("up"), F.col("up").alias("next"), F.col("total").alias("more"), F.col("steps").alias("further"))
-        joined = tables[-1].join(above, ["tree_id", "up"], "left")
-        total, steps = (F.col(a) + F.coalesce(b, F.lit(0)) for a, b in (("total", "more"), ("steps", "further")))
-        tables.append(saved(joined.select(*_PLACE, F.col("next").alias("up"), total.alias("total"), steps.alias("steps")), "ancestors"))
+        above = reduce(DataFrame.union, [tables[-1], *[t.where("up IS NULL") for t in tables[:-1]]])
+        above = above.select("tree_id", F.col("message_id").alias("up"), F.col("up").alias("next"), F.col("total").alias("more"), F.col("steps").alias("further"))
+        joined = tables[-1].where("up IS NOT NULL").join(above, ["tree_id", "up"])
+        tables.append(saved(joined.select(*_PLACE, F.col("next").alias("up"), (F.col("total") + F.col("more")).alias("total"), (F.col("steps") + F.col("further")).alias("steps")), "ancestors"))
     return tables
 
 
@@ -75,19 +80,18 @@ def format_reply_trees(messages: DataFrame, branches: int = 4) -> DataFrame:
 
     ancestors = _ancestors(once)
     answered = once.select("tree_id", F.col("parent_id").alias("message_id"))
-    leaves = ancestors[-1].where("up IS NULL").join(answered, _PLACE, "left_anti")
+    whole = reduce(DataFrame.union, [t.where("up IS NULL") for t in ancestors])
+    leaves = whole.join(answered, _PLACE, "left_anti")
     ranked = leaves.withColumn("branch_score", F.col("total") / F.col("steps"))
     order = Window.partitionBy("tree_id").orderBy(F.col("branch_score").desc(), "message_id")
     best = ranked.withColumn("branch_rank", F.row_number().over(order)).where(F.col("branch_rank") <= branches)
 
     branch = ["tree_id", "leaf_id", "branch_rank", "branch_score"]
-    path = best.select("tree_id", F.col("message_id").alias("leaf_id"), "branch_rank", "branch_score", "message_id", F.lit(0).cast("long").alias("back"))
+    leaf = best.select("tree_id", F.col("message_id").alias("leaf_id"), "branch_rank", "branch_score", "message_id", F.lit(0).cast("long").alias("back"))
+    path = saved(leaf, "branches")
     for i, table in reversed(list(enumerate(ancestors))):
-        above = table.where("up IS NOT NULL").select(*_PLACE, "up")
-        here = F.struct("message_id", "back")
-        there = F.struct(F.col("up").alias("message_id"), (F.col("back") + 2**i).alias("back"))
-        reached = F.when(F.col("up").isNull(), F.array(here)).otherwise(F.array(here, there))
-        path = path.join(above, _PLACE, "left").select(*branch, F.inline(reached))
+        higher = path.join(table.where("up IS NOT NULL").select(*_PLACE, "up"), _PLACE)
+        path = path.union(saved(higher.select(*branch, F.col("up").alias("message_id"), (F.col("back") + 2**i).alias("back")), "branches"))
 
     turns = path.join(once, _PLACE).select(*branch, (-F.col("back")).alias("place"), turn_segments(F.col("role"), F.col("text")).alias("turn"))
     whole = turns.groupBy(*branch).agg(F.sort_array(F.collect_list(F.struct("place", "turn"))).alias("turns"))
