@@ -64,7 +64,7 @@ def approx_distinct_vectors(spark: SparkSession, folder: str, rsd: float = 0.01)
 # The cleaning rule in plain SQL (DuckDB dialect, 1-based lists), used to
 # check the DataFrame plans above on small tables.
 
-_FIELDS_SQL = r"""
+FIELDS_SQL = r"""
 WITH split AS (
     SELECT file_path, line_no, arrived_at, value,
            string_split(regexp_replace(value, ',+$', ''), ',') AS f
@@ -79,23 +79,23 @@ checked AS (
     FROM split
 )""".replace("{num}", JAVA_DOUBLE_PATTERN)
 
-KEPT_LINES_SQL = _FIELDS_SQL + """
+KEPT_LINES_SQL = FIELDS_SQL + """
 SELECT file_path, line_no, value FROM checked WHERE coalesce(kept, false)"""
 
-CLEAN_RECORDS_SQL = _FIELDS_SQL + """
+CLEAN_RECORDS_SQL = FIELDS_SQL + """
 SELECT file_path, line_no, f[2] || ',' || f[3] || ',' || f[4] AS value FROM checked WHERE coalesce(kept, false)"""
 
-DROPPED_LINES_SQL = _FIELDS_SQL + r"""
+DROPPED_LINES_SQL = FIELDS_SQL + r"""
 SELECT file_path, line_no, value,
        CASE WHEN regexp_full_match(value, '[\x00-\x20]*') THEN 'blank'
             WHEN len(f) < 4 THEN 'too_few_fields'
             ELSE 'not_numeric' END AS reason
 FROM checked WHERE NOT coalesce(kept, false)"""
 
-PROJECTED_FIELDS_SQL = _FIELDS_SQL + """
+PROJECTEDFIELDS_SQL = FIELDS_SQL + """
 SELECT file_path, line_no, f[2] AS f1, f[3] AS f2, f[4] AS f3 FROM checked"""
 
-LANDING_FILE_PROFILE_SQL = _FIELDS_SQL + """
+LANDING_FILE_PROFILE_SQL = FIELDS_SQL + """
 SELECT file_path, min(arrived_at) AS arrived_at, count(*) AS lines,
        count(*) FILTER (WHERE coalesce(kept, false)) AS kept,
        count(*) FILTER (WHERE NOT coalesce(kept, false)) AS dropped,
@@ -116,5 +116,5 @@ FROM valid, dims GROUP BY dim"""
 LANDING_LINES_SQL = """
 SELECT file_path, line_no, value FROM raw_lines"""
 
-CLEANED_TEXT_SQL = _FIELDS_SQL + """
+CLEANED_TEXT_SQL = FIELDS_SQL + """
 SELECT f[2] || ',' || f[3] || ',' || f[4] AS value FROM checked WHERE coalesce(kept, false)"""
