@@ -50,7 +50,7 @@ LEAST_TASK_BYTES = 1 << 20
 
 Vector = tuple[float, ...]
 
-_BLOCKS = "block binary, n long, weight double, shortest int, longest int, bad long, mark long"
+_BLOCKS = "block binary, part int, n long, weight double, shortest int, longest int, bad long, mark long"
 
 
 def _pack(dim: int):
@@ -58,16 +58,19 @@ def _pack(dim: int):
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, BLOCK_POINTS):
-                part = batch.slice(start, BLOCK_POINTS)
+            parts = batch.column(dim + 2).to_numpy()
+            edges = [0, *(np.flatnonzero(np.diff(parts)) + 1).tolist(), batch.num_rows]
+            cuts = [(i, min(i + BLOCK_POINTS, end)) for start, end in zip(edges, edges[1:], strict=False) for i in range(start, end, BLOCK_POINTS)]
+            for start, end in cuts:
+                part = batch.slice(start, end - start)
                 x = np.column_stack([c.to_numpy(zero_copy_only=False).astype(float) for c in part.columns[: dim + 1]])
                 size = part.column(dim + 1).to_numpy(zero_copy_only=False)
                 # adding 0.0 makes the two zeros one; the sum does not depend on the order of the rows
                 mixed = (x + 0.0).view(np.uint64) * np.arange(1, 2 * dim + 3, 2, dtype=np.uint64)
                 mixed = np.bitwise_xor.reduce(mixed ^ (mixed >> np.uint64(29)), axis=1) * np.uint64(0x9E3779B97F4A7C15)
-                row = [x.tobytes(), len(x), float(x[:, dim].sum()), int(size.min()), int(size.max())]
+                row = [x.tobytes(), int(parts[start]), len(x), float(x[:, dim].sum()), int(size.min()), int(size.max())]
                 row += [int((~np.isfinite(x[:, :dim]).all(axis=1)).sum()), int((mixed >> np.uint64(40)).sum())]
-                kinds = [pa.binary(), pa.int64(), pa.float64(), pa.int32(), pa.int32(), pa.int64(), pa.int64()]
+                kinds = [pa.binary(), pa.int32(), pa.int64(), pa.float64(), pa.int32(), pa.int32(), pa.int64(), pa.int64()]
                 yield pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row, kinds, strict=True)], schema_names)
 
     schema_names = [c.split()[0] for c in _BLOCKS.split(", ")]
@@ -78,18 +81,23 @@ class PointSet:
     """Points packed for repeated passes, persisted and checked.
 
     ``features_col`` holds the vectors; an optional ``weight_col`` is a count
-    of identical rows.  Building the set runs one aggregate that fills the
+    of identical rows, and an optional ``part_col`` (int) divides the points:
+    a model can be fitted on one part only, in the same passes as the others.
+    Rows are sorted within their partition first, so that blocks that were lost
+    are rebuilt with the same rows in whatever order these arrive.  Building the set runs one aggregate that fills the
     cache and checks every vector: empty input, a vector whose length is not
     ``dim`` or a null or non-finite element raises ``ValueError``.  ``mark``
     is a checksum of the points that does not depend on their order.
     """
 
-    def __init__(self, df: DataFrame, dim: int, features_col: str = "features", weight_col: str | None = None) -> None:
+    def __init__(self, df: DataFrame, dim: int, features_col: str = "features", weight_col: str | None = None, part_col: str | None = None) -> None:
         self.dim = dim
         feats = F.col(features_col)
         coords = [F.get(feats, i).cast("double").alias(n) for i, n in enumerate(coord_names(dim))]
         weight = F.col(weight_col).cast("double") if weight_col else F.lit(1.0)
-        rows = df.select(*coords, weight.alias("_weight"), F.coalesce(F.size(feats), F.lit(-1)).alias("_size"))
+        part = F.col(part_col).cast("int") if part_col else F.lit(0)
+        rows = df.select(*coords, weight.alias("_weight"), F.coalesce(F.size(feats), F.lit(-1)).alias("_size"), part.alias("_part"))
+        rows = rows.sortWithinPartitions("_part", *coord_names(dim), "_weight", "_size")
         packed = persist(rows.mapInArrow(_pack(dim), _BLOCKS))
         try:
             check = packed.agg(
@@ -109,7 +117,7 @@ class PointSet:
             size = self.rows * (dim + 1) * 8
             useful = min(default_parallelism(df.sparkSession), -(-size // LEAST_TASK_BYTES))
             self.partitions = max(useful, -(-size // TASK_BYTES))
-            self.df = persist(packed.select("block").repartition(self.partitions))
+            self.df = persist(packed.select("block", "part").repartition(self.partitions))
             self.df.count()
         finally:
             packed.unpersist()
@@ -124,6 +132,7 @@ class ModelRun:
 
     key: int
     centers: list[Vector]
+    part: int | None = None
     iterations: int = 0
     converged: bool = False
     last_delta: float | None = None
@@ -145,8 +154,16 @@ class PassStats:
     sse: float
 
 
-def _kernel(dim: int, models: Sequence[Sequence[Vector]]):
-    """Per-centre totals of the blocks of a task, for every model."""
+def squared_distances(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
+    """From every point to every centre, summed in the order of the dimensions."""
+    distance = np.square(points[:, :1] - centers[:, 0])
+    for i in range(1, centers.shape[1]):
+        distance += np.square(points[:, i : i + 1] - centers[:, i])
+    return distance
+
+
+def _kernel(dim: int, models: Sequence[Sequence[Vector]], parts: Sequence[int | None]):
+    """Per-centre totals of the blocks of a task, for every model over its part of the points (None: all)."""
     centers = np.array([c for cs in models for c in cs], float)
     edges = np.cumsum([0, *(len(cs) for cs in models)])
     names = ["g", "c", "n", *[f"s{i}" for i in range(dim)], "sse"]
@@ -155,16 +172,14 @@ def _kernel(dim: int, models: Sequence[Sequence[Vector]]):
         totals = np.zeros((len(centers), dim + 2))  # weight, coordinates, squared distances
         step = max(1, DISTANCES_AT_ONCE // len(centers))
         for batch in batches:
-            for block in batch.column(0):
+            for block, own_part in zip(batch.column(0), batch.column(1).to_pylist(), strict=True):
                 points = np.frombuffer(block.as_buffer(), float).reshape(-1, dim + 1)
+                spans = [(a, b) for a, b, p in zip(edges, edges[1:], parts, strict=False) if p is None or p == own_part]
                 for start in range(0, len(points), step):
                     part = points[start : start + step]
                     weight = part[:, dim]
-                    distance = np.square(part[:, :1] - centers[:, 0])
-                    for i in range(1, dim):
-                        distance += np.square(part[:, i : i + 1] - centers[:, i])
-                    for first, last in zip(edges, edges[1:], strict=False):
-                        own = distance[:, first:last]
+                    for first, last in spans:
+                        own = squared_distances(part, centers[first:last])
                         label = own.argmin(axis=1)
                         nearest = own[np.arange(len(own)), label]
                         for i, values in enumerate([weight, *(part[:, :dim] * weight[:, None]).T, nearest * weight]):
@@ -177,16 +192,16 @@ def _kernel(dim: int, models: Sequence[Sequence[Vector]]):
     return run, "g int, c int, n long, " + ", ".join(f"{n} double" for n in names[3:])
 
 
-def _pass(points: PointSet, models: Sequence[tuple[int, Sequence[Vector]]]) -> dict[int, PassStats]:
+def _pass(points: PointSet, models: Sequence[ModelRun]) -> dict[int, PassStats]:
     """One labelling-and-aggregation job for a set of models."""
-    run, schema = _kernel(points.dim, [cs for _, cs in models])
+    run, schema = _kernel(points.dim, [m.centers for m in models], [m.part for m in models])
     sums = [f"s{i}" for i in range(points.dim)]
-    clusters = sum(len(cs) for _, cs in models)
+    clusters = sum(m.k for m in models)
     with _loop_settings(points.df.sparkSession, clusters, points.partitions):
         partial = points.df.mapInArrow(run, schema)
         rows = partial.groupBy("g", "c").agg(*[F.sum(n).alias(n) for n in ("n", *sums, "sse")]).collect()
     out = {
-        i: PassStats([0] * len(cs), [(0.0,) * points.dim] * len(cs), 0.0) for i, (_, cs) in enumerate(models)
+        i: PassStats([0] * m.k, [(0.0,) * points.dim] * m.k, 0.0) for i, m in enumerate(models)
     }
     for r in rows:
         st = out[r["g"]]
@@ -330,11 +345,13 @@ def lloyd(
     tol: float = DEFAULT_TOL,
     max_iter: int = DEFAULT_MAX_ITER,
     state_dir: str | None = None,
+    parts: Mapping[int, int] | None = None,
 ) -> dict[int, ModelRun]:
     """Run Lloyd's algorithm for every model in ``initial`` over one point set.
 
     ``initial`` maps a model key to its starting centres (cluster ids are the
-    list positions).  Returns each model's run with final centres, centres at
+    list positions), and ``parts`` to the part of the points that it is fitted
+    on (all points if not named).  Returns each model's run with final centres, centres at
     the start of the last iteration, counts under both, the per-iteration
     trace ``(iteration, delta, sse at the start of the iteration)``, the
     iteration count and whether it converged.
@@ -353,12 +370,14 @@ def lloyd(
                 raise ValueError(f"model {key}: centre dimension {len(c)} differs from the points' {points.dim}")
             if not all(math.isfinite(v) for v in c):
                 raise ValueError(f"model {key}: centres must be finite")
-        runs[int(key)] = ModelRun(key=int(key), centers=cs)
+        runs[int(key)] = ModelRun(key=int(key), centers=cs, part=(parts or {}).get(key))
 
     store = IterationStore(points.df.sparkSession, state_dir) if state_dir else None
     pass_no = 0
     if store is not None:
         seeds = {str(key): [list(c) for c in run.centers] for key, run in runs.items()}
+        if parts:
+            seeds["parts"] = {str(key): part for key, part in parts.items()}
         store.identify({"tol": tol, "seeds": seeds, "points": points.rows, "weight": points.total_weight, "mark": points.mark})
         pass_no, rows = store.load()
         _restore(runs, rows, tol)
@@ -367,7 +386,7 @@ def lloyd(
         active = [r for r in runs.values() if not r.converged and r.iterations < max_iter]
         if not active:
             break
-        stats = _pass(points, [(r.key, r.centers) for r in active])
+        stats = _pass(points, active)
         saved = []
         for i, run in enumerate(active):
             st = stats[i]
@@ -391,7 +410,7 @@ def lloyd(
             store.save(pass_no, saved)
         pass_no += 1
 
-    final = _pass(points, [(r.key, r.centers) for r in runs.values()])
+    final = _pass(points, list(runs.values()))
     for i, run in enumerate(runs.values()):
         run.final_counts = list(final[i].counts)
         run.final_sse = final[i].sse

@@ -213,11 +213,6 @@ def cluster_size_balance(spark: SparkSession, folder: str, set_id: int = 2) -> D
     )
 
 
-def score_points(spark: SparkSession, folder: str) -> DataFrame:
-    """Every valid row labelled by saved set 2: ``point_id, cluster_id, distance_sq``."""
-    return assign_clusters_query(spark, folder)
-
-
 # ---------------------------------------------------------------------------
 # The same reports in plain SQL (DuckDB dialect, 1-based arrays), used to
 # check the DataFrame plans above on small tables.

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from centroidal import kmeans_fit, kmeans_sweep
+from centroidal.operators.lloyd import PointSet, lloyd
 from tests import numpy_lloyd
 from tests.helpers import assert_close
 
@@ -164,3 +165,28 @@ def test_repartitioning_changes_nothing(spark, sf001):
     b = kmeans_fit(points.repartition(13, F.col("point_id")), init).run()
     assert a.iterations == b.iterations
     assert_close([list(c) for c in a.centers], [list(c) for c in b.centers], rel=1e-9)
+
+
+def test_rows_in_another_order_give_the_same_blocks(spark):
+    rows = [([float(i % 7), float(i % 11)], i % 2) for i in range(30_000)]
+    packed = []
+    for order in (rows, rows[::-1], rows[9_000:] + rows[:9_000]):
+        points = PointSet(spark.createDataFrame(order, "features array<double>, half int").coalesce(1), 2, part_col="half")
+        packed.append(sorted((r.part, bytes(r.block)) for r in points.df.collect()))
+        points.unpersist()
+    assert packed[0] == packed[1] == packed[2]
+
+
+def test_models_on_parts_equal_separate_fits(spark):
+    draw = np.random.default_rng(1)
+    x = draw.normal(size=(900, 2)).round(1)
+    part = draw.integers(0, 3, 900)
+    df = spark.createDataFrame([(v.tolist(), int(p)) for v, p in zip(x, part, strict=True)], "features array<double>, part int")
+    seeds = {10 * p + k: x[part == p][:k].tolist() for p in range(3) for k in (2, 4)} | {99: x[:3].tolist()}
+    points = PointSet(df, 2, part_col="part")
+    runs = lloyd(points, seeds, parts={key: key // 10 for key in seeds if key != 99})
+    for key, run in runs.items():
+        expected = numpy_lloyd.fit(x if key == 99 else x[part == key // 10], seeds[key])
+        assert_close([list(c) for c in run.centers], expected["centers"].tolist())
+        assert (run.iterations, run.final_counts) == (expected["iterations"], expected["counts"].tolist())
+    points.unpersist()

@@ -31,7 +31,7 @@ def test_cluster_stats_aggregate_partially_before_the_shuffle(spark, sf0001):
 
 def test_a_pass_reads_packed_points_and_returns_totals(spark, sf0001):
     points = lloyd.PointSet(load_valid_points(spark, sf0001), 3)
-    run, schema = lloyd._kernel(3, [[(0.0, 0.0, 1.0), (10.0, 10.0, 100.0)], [(5.0, 5.0, 5.0)]])
+    run, schema = lloyd._kernel(3, [[(0.0, 0.0, 1.0), (10.0, 10.0, 100.0)], [(5.0, 5.0, 5.0)]], [None, None])
     totals = points.df.mapInArrow(run, schema)
     assert totals.count() <= 3 * points.partitions
     assert "InMemoryTableScan" in plan_text(totals)

@@ -88,3 +88,18 @@ def test_streaming_kmeans_moves_towards_the_data(spark, tmp_path):
     assert centre["weight"] == 200
     assert all(abs(a - b) < 1e-9 for a, b in zip(centre["center"], mean))
     assert os.path.isdir(paths.checkpoint)
+
+
+def test_hourly_counts_appear_when_their_window_closes(spark, tmp_path):
+    # Made-up observations in three waves; the last is 40 days later, which closes all windows before it.
+    hours = [[0, 0, 1, 5], [2, 5, 5, 30], [40 * 24]]
+    paths = streams.StreamPaths(str(tmp_path / "out"), str(tmp_path / "ckpt"))
+    landing = tmp_path / "landing"
+    start = F.lit("2026-01-01 00:10:00").cast("timestamp")
+    for i, wave in enumerate([*hours, [40 * 24 + 1]]):
+        rows = [(h, [float(h % 2), 0.0, 0.0]) for h in wave]
+        df = spark.createDataFrame(rows, "hour int, features array<double>").withColumn("observed_at", start + F.make_interval(hours="hour"))
+        df.write.parquet(str(landing / f"wave-{i}"))
+        _drain(streams.start_cluster_hourly_counts(spark, str(landing / "*"), df.schema, [[0.0, 0.0, 0.0], [1.0, 0.0, 0.0]], paths))
+    got = {(r.hour_start.strftime("%d %H"), r.cluster_id): r.n for r in spark.read.parquet(paths.output).collect()}
+    assert got == {("01 00", 0): 2, ("01 01", 1): 1, ("01 02", 0): 1, ("01 05", 1): 3, ("02 06", 0): 1}
