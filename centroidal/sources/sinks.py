@@ -11,7 +11,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from centroidal.session import path_exists
+from centroidal.session import new_work_dir, path_exists
 
 
 def write_text(
@@ -58,6 +58,17 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
     return path
 
 
+def written(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` from a new folder in the shared checkpoint directory, where it is written now.
+
+    Cuts the lineage: later steps, and retries after a lost executor, start
+    from files that every executor can read.
+    """
+    path = new_work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def read_text(spark: SparkSession, path: str) -> DataFrame:
     """A text folder read back as ``value`` rows (lines split on ``\\n`` only)."""
     return spark.read.option("lineSep", "\n").text(path)
