@@ -1,46 +1,53 @@
-"""One k-means model per group (station, customer, ...), all fitted in one job.
-
-The number of groups grows with the data, so their centres are never
-gathered on the Spark driver.  The state is a DataFrame with a row per
-group and cluster, written to the checkpoint directory after every
-iteration (reliable storage: an executor loss does not lose it, and the
-lineage stays one iteration long).
-
-Each iteration joins the points of the still-active groups to their centres,
-labels every point, and aggregates sums and counts per ``(group, cluster)``.
-The centre side is broadcast only when its size, checked first, is small;
-otherwise it is a shuffle join.  The centres are written down before that
-join, so nothing but the join needs its partitioning, and adaptive execution
-can split the partition of a group that holds a third of all rows.  The aggregate combines on
-the map side, so a hot group costs one partial row per task and cluster.
-Groups stop on their own (summed squared shift ``<= tol``, or ``max_iter``)
-and then leave the active set.
+"""One k-means model per group (station, customer, ...), for any number of groups.
+
+Most groups fit in a task: their points meet their seeds there, and the whole
+fit runs at once, so thousands of models take one Spark job.  A group too large
+for that is packed into blocks over many tasks and fitted in shared passes with
+the other large ones.  Of these alone the Spark driver holds the centres.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Sequence
+from functools import reduce
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from centroidal.functions.vectors import coord_names
-from centroidal.session import checkpoint_root, default_parallelism, persist
-
-# Bytes of centres up to which that side of the join is broadcast.
-BROADCAST_BYTES = 64 << 20
-
-
-def _nearest_in_array(xs: list[Column], centers: Column) -> Column:
-    """``(d, c)`` of the nearest centre in an array of ``(cluster_id, x0..)`` structs."""
-    names = [f"c{i}" for i in range(len(xs))]
-
-    def dist(c):
-        total = None
-        for x, n in zip(xs, names, strict=True):
-            diff = x - c[n]
-            total = diff * diff if total is None else total + diff * diff
-        return F.struct(total.alias("d"), c["cluster_id"].alias("c"))
-
-    return F.array_min(F.transform(centers, dist))
+from centroidal.operators.lloyd import DISTANCES_AT_ONCE, PointSet, lloyd, squared_distances
+from centroidal.sources.sinks import written
+
+#: Rows of a group that one task fits alone.
+GROUP_ROWS = 1_000_000
+#: Large groups that are fitted in the same passes.
+LARGE_AT_ONCE = 5_000
+
+
+def _totals(x: np.ndarray, centers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Rows nearest each centre, and the sums of their coordinates."""
+    counts, sums = np.zeros(len(centers), np.int64), np.zeros(centers.shape)
+    step = max(1, DISTANCES_AT_ONCE // len(centers))
+    for start in range(0, len(x), step):
+        part = x[start : start + step]
+        label = squared_distances(part, centers).argmin(axis=1)
+        counts += np.bincount(label, minlength=len(centers))
+        sums += np.column_stack([np.bincount(label, column, len(centers)) for column in part.T])
+    return counts, sums
+
+
+def fit_in_memory(x: np.ndarray, centers: np.ndarray, tol: float, max_iter: int) -> tuple[np.ndarray, np.ndarray]:
+    """Final centres and the rows nearest each; empty clusters stay where they are."""
+    for _ in range(max_iter):
+        counts, sums = _totals(x, centers)
+        moved = np.where(counts[:, None] > 0, sums / np.maximum(counts, 1)[:, None], centers)
+        shift = float(np.square(moved - centers).sum())
+        centers = moved
+        if shift <= tol:
+            break
+    return centers, _totals(x, centers)[0]
 
 
 def kmeans_fit_per_group(
@@ -55,77 +62,52 @@ def kmeans_fit_per_group(
     """Fit every group's model from its seeds: ``group, cluster_id, center, n``.
 
     ``seeds`` holds ``group, cluster_id, center`` (ids from 0 per group);
-    groups without seeds are left out.  ``n`` counts the group's rows nearest
-    each final centre (0 for an empty one).
+    groups without seeds, and rows without a group, are left out.  ``n``
+    counts the group's rows nearest each final centre (0 for an empty one).
     """
     if tol < 0:
         raise ValueError(f"tol must be non-negative, got {tol}")
-    spark = points.sparkSession
-    checkpoint_root(spark)
-    xs_names = coord_names(dim)
-    feats = F.col(features_col)
-    pts = points.select(F.col(group_col), *[F.get(feats, i).cast("double").alias(n) for i, n in enumerate(xs_names)])
-    if pts.rdd.getNumPartitions() < default_parallelism(spark):
-        pts = pts.repartition(default_parallelism(spark))
-    pts = persist(pts)
-    xs = [F.col(n) for n in xs_names]
-    cnames = [f"c{i}" for i in range(dim)]
-
-    state = seeds.select(
-        F.col(group_col),
-        F.col("cluster_id").cast("int").alias("cluster_id"),
-        *[F.get(F.col("center"), i).cast("double").alias(c) for i, c in enumerate(cnames)],
-        F.lit(0).alias("iterations"),
-        F.lit(None).cast("double").alias("delta"),
-        F.lit(False).alias("done"),
-    ).checkpoint(eager=True)
-
-    def centres_by_group(df: DataFrame, rows: int) -> DataFrame:
-        """One row per group with its centres; broadcast when their size allows."""
-        grouped = df.groupBy(group_col).agg(
-            F.sort_array(F.collect_list(F.struct("cluster_id", *cnames))).alias("_cs")
-        )
-        small = rows * 8 * (dim + 4) <= BROADCAST_BYTES
-        return F.broadcast(grouped) if small else grouped.checkpoint()
-
+    names = coord_names(dim)
+    rows = points.where(F.col(group_col).isNotNull()).select(group_col, *[F.get(features_col, i).cast("double").alias(n) for i, n in enumerate(names)])
+    seeds = written(seeds.where(F.col(group_col).isNotNull()).select(group_col, F.col("cluster_id").cast("int").alias("cluster_id"), "center"), "group-seeds")
+    kind = dict(seeds.dtypes)[group_col]
+    schema = f"{group_col} {kind}, cluster_id int, center array<double>, n long"
+    large = [r[0] for r in rows.groupBy(group_col).count().where(F.col("count") > GROUP_ROWS).select(group_col).collect()]
+
+    def fit(own: pa.Table, start: pa.Table) -> pa.Table:
+        start = start.sort_by("cluster_id")
+        centers = np.array(start.column("center").to_pylist(), float).reshape(-1, dim)
+        counts = np.zeros(0, np.int64)
+        if len(centers) and len(own):
+            centers, counts = fit_in_memory(np.column_stack([own.column(n).to_numpy() for n in names]), centers, tol, max_iter)
+        start = start.slice(0, len(counts))
+        columns = [start.column(group_col), start.column("cluster_id"), pa.array(list(centers[: len(counts)]), pa.list_(pa.float64())), pa.array(counts)]
+        return pa.table(columns, [group_col, "cluster_id", "center", "n"])
+
+    small_rows, small_seeds = rows, seeds
+    if large:
+        spark = points.sparkSession
+        listed = written(spark.createDataFrame([(g,) for g in large], f"{group_col} {kind}"), "large-groups")
+        small_rows, small_seeds = (df.join(listed, group_col, "left_anti") for df in (rows, seeds))
+    fitted = [small_rows.groupBy(group_col).cogroup(small_seeds.groupBy(group_col)).applyInArrow(fit, schema)]
+    fitted += [_fit_large(rows, seeds, large[i : i + LARGE_AT_ONCE], group_col, dim, tol, max_iter, schema) for i in range(0, len(large), LARGE_AT_ONCE)]
+    return written(reduce(DataFrame.union, fitted), "group-models")
+
+
+def _fit_large(rows: DataFrame, seeds: DataFrame, groups: Sequence, group_col: str, dim: int, tol: float, max_iter: int, schema: str) -> DataFrame:
+    """Groups of many rows each, fitted over blocks in shared passes."""
+    spark = rows.sparkSession
+    kind = dict(seeds.dtypes)[group_col]
+    numbered = F.broadcast(spark.createDataFrame(list(zip(groups, range(len(groups)), strict=True)), f"{group_col} {kind}, part int"))
+    start: dict[int, list] = {}
+    for row in seeds.join(numbered, group_col).orderBy("part", "cluster_id").collect():
+        start.setdefault(row["part"], []).append(row["center"])
+    if not start:
+        return spark.createDataFrame([], schema)
+    packed = PointSet(rows.join(numbered, group_col).select(F.array(*coord_names(dim)).alias("features"), "part"), dim, part_col="part")
     try:
-        while True:
-            active = state.filter(~F.col("done"))
-            active_rows = active.count()
-            if active_rows == 0:
-                break
-            labelled = pts.join(centres_by_group(active, active_rows), group_col).select(
-                group_col, _nearest_in_array(xs, F.col("_cs")).alias("_m"), *xs
-            )
-            sums = labelled.groupBy(F.col(group_col), F.col("_m.c").alias("cluster_id")).agg(
-                F.count(F.lit(1)).alias("_n"), *[F.sum(x).alias(f"_s{i}") for i, x in enumerate(xs_names)]
-            )
-            moved = active.join(sums, [group_col, "cluster_id"], "left")
-            has = F.coalesce(F.col("_n"), F.lit(0)) > 0
-            new = [F.when(has, F.col(f"_s{i}") / F.col("_n")).otherwise(F.col(c)) for i, c in enumerate(cnames)]
-            shift = None
-            for c, nc in zip(cnames, new, strict=True):
-                term = (nc - F.col(c)) * (nc - F.col(c))
-                shift = term if shift is None else shift + term
-            per_group = Window.partitionBy(group_col)
-            stepped = moved.select(
-                group_col, "cluster_id", *[nc.alias(c) for c, nc in zip(cnames, new, strict=True)],
-                (F.col("iterations") + 1).alias("iterations"),
-                F.sum(shift).over(per_group).alias("delta"),
-            ).withColumn("done", (F.col("delta") <= F.lit(tol)) | (F.col("iterations") >= F.lit(max_iter)))
-            state = state.filter(F.col("done")).unionByName(stepped).checkpoint(eager=True)
-
-        final = state.select(group_col, "cluster_id", *cnames)
-        labelled = pts.join(centres_by_group(final, final.count()), group_col).select(
-            group_col, _nearest_in_array(xs, F.col("_cs"))["c"].alias("cluster_id")
-        )
-        counts = labelled.groupBy(group_col, "cluster_id").agg(F.count(F.lit(1)).alias("n"))
-        result = final.join(counts, [group_col, "cluster_id"], "left").select(
-            group_col,
-            F.col("cluster_id").cast("int").alias("cluster_id"),
-            F.array(*[F.col(c) for c in cnames]).alias("center"),
-            F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"),
-        ).checkpoint(eager=True)
+        runs = lloyd(packed, start, tol=tol, max_iter=max_iter, parts={part: part for part in start})
     finally:
-        pts.unpersist()
-    return result
+        packed.unpersist()
+    found = [(groups[p], i, list(c), n) for p, run in runs.items() for i, (c, n) in enumerate(zip(run.centers, run.final_counts, strict=True))]
+    return spark.createDataFrame(found, schema)

@@ -9,21 +9,55 @@
    recompute the cost.  Each round is one pass; about ``l`` points join.
 3. Weight every candidate by the points nearest to it (one pass) and
    reduce the weighted candidates to ``k`` centres with a weighted Lloyd
-   fit over them, started from the ``k`` heaviest.
+   fit over them, started from ``k`` that are heavy and far apart.
 
 Only candidates (about ``rounds * l + 1`` vectors) reach the Spark driver.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from centroidal.operators.assign import assign_clusters
 from centroidal.operators.kmeans import kmeans_fit
+from centroidal.operators.lloyd import DISTANCES_AT_ONCE, Vector, squared_distances
 from centroidal.operators.seeding import sample_rows
 from centroidal.session import persist
 
+
+def _nearest(points: DataFrame, candidates: Sequence[Vector], id_col: str, features_col: str) -> DataFrame:
+    """``id_col, features_col, _cand, _d2``: every row with its nearest candidate, of which there may be thousands."""
+    centers, kind = np.array(candidates, float), dict(points.dtypes)[id_col]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        step = max(1, DISTANCES_AT_ONCE // len(centers))
+        for batch in batches:
+            for start in range(0, batch.num_rows, step):
+                part = batch.slice(start, step)
+                x = part.column(1).flatten().to_numpy().reshape(-1, centers.shape[1])
+                away = squared_distances(x, centers)
+                label = away.argmin(axis=1)
+                columns = [*part.columns, pa.array(label, pa.int32()), pa.array(away[np.arange(len(x)), label])]
+                yield pa.RecordBatch.from_arrays(columns, [id_col, features_col, "_cand", "_d2"])
+
+    schema = f"{id_col} {kind}, {features_col} array<double>, _cand int, _d2 double"
+    return points.select(id_col, features_col).mapInArrow(run, schema)
+
+
+def _spread_out(candidates: np.ndarray, weights: np.ndarray, k: int) -> list[Vector]:
+    """The heaviest candidate, then again and again the one whose weight lies farthest from those chosen."""
+    chosen = [int(weights.argmax())]
+    away = np.full(len(candidates), np.inf)
+    while len(chosen) < k:
+        away = np.minimum(away, squared_distances(candidates, candidates[chosen[-1:]])[:, 0])
+        chosen.append(int((weights * away).argmax()))
+    return [tuple(candidates[i].tolist()) for i in chosen]
+
+
 def kmeans_parallel_seeds(
     points: DataFrame,
     k: int,
@@ -54,7 +88,7 @@ def _seeds(
     candidates = [tuple(float(v) for v in first["_features"])]
     ell = oversample * k
     for r in range(rounds):
-        labelled = assign_clusters(points, candidates, features_col, "_cand", "_d2")
+        labelled = _nearest(points, candidates, id_col, features_col)
         psi = labelled.agg(F.sum("_d2")).first()[0] or 0.0
         if psi == 0:
             break
@@ -66,7 +100,7 @@ def _seeds(
     spark = points.sparkSession
     weights = {
         r["_cand"]: r["n"]
-        for r in assign_clusters(points, candidates, features_col, "_cand", "_d2")
+        for r in _nearest(points, candidates, id_col, features_col)
         .groupBy("_cand")
         .agg(F.count(F.lit(1)).alias("n"))
         .collect()
@@ -77,8 +111,7 @@ def _seeds(
     )
     if len(weights) < k:
         raise ValueError(f"k={k} exceeds the {len(weights)} distinct vectors drawn")
-    heaviest = sorted(((w, i) for i, w in weights.items()), key=lambda t: (-t[0], t[1]))[:k]
-    init = [candidates[i] for _, i in heaviest]
+    init = _spread_out(np.array([candidates[i] for i in sorted(weights)]), np.array([weights[i] for i in sorted(weights)]), k)
     fit = kmeans_fit(weighted, init, weight_col="weight", tol=1e-6)
     run = fit.run()
     return [(tuple(c), int(n)) for c, n in zip(run.centers, run.final_counts, strict=True)]

@@ -5,6 +5,9 @@ from __future__ import annotations
 import hashlib
 from collections import defaultdict
 
+import pytest
+
+from centroidal.operators import grouped as grouped_fits
 from centroidal.operators.grouped import kmeans_fit_per_group
 from centroidal.operators.seeding import distinct_seeds_per_group
 from tests import numpy_lloyd
@@ -34,7 +37,9 @@ def _expected(rows, k):
     return out
 
 
-def test_small_groups_with_a_hot_group(spark):
+@pytest.mark.parametrize("task_rows", [1_000_000, 100, 10])
+def test_small_groups_with_a_hot_group(spark, monkeypatch, task_rows):
+    monkeypatch.setattr(grouped_fits, "GROUP_ROWS", task_rows)
     # Made-up observations: group "hot" holds most rows, "tiny" has too few distinct vectors.
     rows = []
     for i in range(600):

@@ -133,7 +133,7 @@ def test_large_per_group_fits_split_a_hot_group(spark, monkeypatch):
         return sorted((r["station"], r["cluster_id"], [round(v, 9) for v in r["center"]], r["n"]) for r in found.collect())
 
     small = fit()
-    monkeypatch.setattr(grouped, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(grouped, "GROUP_ROWS", 300)
     assert fit() == small
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 
+from centroidal.operators.parallel_seeding import kmeans_parallel_seeds
 from centroidal.operators.seeding import distinct_seed_rows, distinct_seeds_per_group, sample_rows
 
 
@@ -69,3 +70,12 @@ def test_per_group_seeds_skip_small_groups(spark):
             best[tuple(v)] = key
     expected = [list(v) for v, _ in sorted(best.items(), key=lambda kv: kv[1])][:3]
     assert [r["center"] for r in sorted(seeds, key=lambda r: r["cluster_id"])] == expected
+
+
+def test_parallel_seeds_for_many_clusters(spark):
+    # Well separated groups of three: a good start has a centre in nearly each.
+    rows = [(i, [float(i // 3 % 30) * 100, float(i // 90) * 100, float(i % 3)]) for i in range(3000)]
+    points = spark.createDataFrame(rows, "point_id long, features array<double>")
+    seeds = kmeans_parallel_seeds(points, 1000)
+    assert len(seeds) == 1000 and sum(n for _, n in seeds) == 3000
+    assert len({(round(c[0] / 100), round(c[1] / 100)) for c, _ in seeds}) > 900
