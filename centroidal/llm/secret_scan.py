@@ -4,9 +4,9 @@ Assignments (``password=...``), access key ids and long hex strings are found
 by their wording.  Beyond those, base64 or hex text is decoded wherever a key
 may begin, across line breaks (also escaped ones) and indentation, and
 reported only if the bytes have the structure of a credential: an ASN.1
-private key whose nested lengths add up, an OpenSSH private key container
-whose length-prefixed fields fit, or a signed token whose header names an
-algorithm.
+private key (also an encrypted one) whose nested lengths add up, an OpenSSH
+private key container whose length-prefixed fields fit, an encoded PEM file
+that holds either, or a signed token whose header names an algorithm.
 """
 
 from __future__ import annotations
@@ -28,24 +28,37 @@ ASSIGN = re.compile(
 )
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{32,}")
-SIGNED = re.compile(r"(?:(?<![A-Za-z0-9_-])|(?<=\\[nrt]))(eyJ[A-Za-z0-9_-]{8,})\.([A-Za-z0-9_-]+)\.([A-Za-z0-9_-]*)")
-#: Where a base64 key may begin: a sequence tag or the OpenSSH name, after another character or an escaped line break.
+SIGNED = re.compile(r"(?:(?<![A-Za-z0-9_-])|(?<=\\[nrt]))((?:eyJ|eyA|ewo|ewk|ew0|IHs|CXs|Cns|DQp7)[A-Za-z0-9_-]{8,})\.([A-Za-z0-9_-]+)\.([A-Za-z0-9_-]*)")
+#: Where a base64 key may begin: a sequence tag, the OpenSSH name or the first line of a PEM file, after another character or an escaped line break.
 KEY_START = re.compile(
     r"M(?:(?<![A-Za-z0-9+/]M)|(?<=\\[nrt]M))[A-I][A-Za-z0-9+/]{10}|b(?:(?<![A-Za-z0-9+/]b)|(?<=\\[nrt]b))3BlbnNzaC1rZXktdjEA"
+    r"|L(?:(?<![A-Za-z0-9+/]L)|(?<=\\[nrt]L))S0tLS1CRUdJTi"
+)
+#: The same in hex, whose bytes may be parted by colons, commas, spaces, line breaks or ``0x``.
+_PART = r"(?:[\s:,]|0[xX]|\\[nr])*"
+HEX_KEY_START = re.compile(
+    r"[36](?:(?<![A-Za-z0-9].)|(?<=[^A-Za-z0-9]0[xX].)|(?<=^0[xX].)|(?<=\\[nrt].))"
+    rf"(?:(?<=3)0{_PART}[0-9a-fA-F]{{2}}|(?<=6)[fF]{_PART}70{_PART}65)"
 )
-ANY_HEX = re.compile(r"(?:(?<![A-Za-z0-9])|(?<=\\[nrt]))(?:[0-9a-fA-F]{2}){24,}")
 #: The next characters of a base64 text; a line break, also an escaped one, may come before with indentation, quotes or comment signs.
 _PIECE = re.compile(
-    r"""(?:(?=[\s"',+\\]*(?:\n|\\[nr]))(?:\\+[nrt]|[\s\\"',>#]|(?<=["'\s])\+(?=[\s"']))+)?([A-Za-z0-9+/]{1,4096})"""
+    r"""(?:(?=[\s"',+\\]*(?:\n|\\[nr]))(?:\\+[nrt]|[\s\\"',>#]|(?<=["'\s])\+(?=[\s"']))+)?([A-Za-z0-9+/_-]{1,4096})"""
 )
+_HEX_PIECE = re.compile(r"""(?:[\s:,"']|\\[nrt]|0[xX](?=[0-9a-fA-F]{2})){0,200}((?:[0-9a-fA-F]{2}){1,4096})""")
+_URL_SAFE = str.maketrans("-_", "+/")
 _PADDING = re.compile("={0,2}")
 
 KINDS = ("assign", "access", "hex", "private_key", "signed_token")
 SPANS = "secrets array<struct<kind: string, begin: int, end: int>>"
 
+#: A brace and what may stand around it, in base64.
+_HEADER_STARTS = ("eyJ", "eyA", "ewo", "ewk", "ew0", "IHs", "CXs", "Cns", "DQp7")
 _KEYWORDS = ("passw", "secret", "token", "api")
 _SEQUENCE, _INTEGER, _OCTETS = 0x30, 0x02, 0x04
 _SSH_NAME = b"openssh-key-v1\0"
+#: Object ids of ways to encrypt a key with a password.
+_PASSWORD_BASED = (bytes.fromhex("2a864886f70d0105"), bytes.fromhex("2a864886f70d010c01"))
+_PEM_END = re.compile(rb"-----END [A-Z ]+-----\s*")
 
 
 def _elements(data: bytes) -> list[tuple[int, bytes]] | None:
@@ -72,6 +85,9 @@ def _is_asn1_key(data: bytes) -> bool:
     if not outer or len(outer) != 1:
         return False
     parts = _elements(outer[0][1])
+    if parts and [tag for tag, _ in parts] == [_SEQUENCE, _OCTETS]:  # encrypted key
+        named = _elements(parts[0][1])
+        return bool(named) and named[0][0] == 0x06 and named[0][1].startswith(_PASSWORD_BASED) and len(parts[1][1]) >= 16
     if not parts or len(parts) < 3 or parts[0][0] != _INTEGER or len(parts[0][1]) != 1:
         return False
     tags, version = [tag for tag, _ in parts], parts[0][1][0]
@@ -96,7 +112,7 @@ def _is_ssh_key(data: bytes) -> bool:
 
 
 def is_private_key(data: bytes) -> bool:
-    """Whether bytes are a private key: ASN.1 (RSA, DSA, EC or PKCS #8) or an OpenSSH container."""
+    """Whether bytes are a private key: ASN.1 (RSA, DSA, EC or PKCS #8, also encrypted) or an OpenSSH container."""
     return _is_asn1_key(data) or _is_ssh_key(data)
 
 
@@ -111,19 +127,24 @@ def _is_signed_header(part: str) -> bool:
 class _Encoded:
     """Base64 text from a place on, read only as far as its bytes are asked for."""
 
+    piece = _PIECE
+
     def __init__(self, text: str, begin: int):
         self.text, self.at, self.chars = text, begin, ""
         self.pieces: list[tuple[int, int]] = []  # characters before each piece, and its place in the text
 
     def read(self, begin: int, end: int) -> bytes:
         first, last = begin // 3 * 4, -(-end // 3) * 4
-        while len(self.chars) < last and (m := _PIECE.match(self.text, self.at)):
+        packed = self._chars(first, last).translate(_URL_SAFE)
+        packed = packed[: len(packed) - (len(packed) % 4 == 1)]
+        return base64.b64decode(packed + "=" * (-len(packed) % 4))[begin % 3 : begin % 3 + end - begin]
+
+    def _chars(self, first: int, last: int) -> str:
+        while len(self.chars) < last and (m := self.piece.match(self.text, self.at)):
             self.pieces.append((len(self.chars), m.start(1)))
             self.chars += m[1]
             self.at = m.end()
-        packed = self.chars[first:last]
-        packed = packed[: len(packed) - (len(packed) % 4 == 1)]
-        return base64.b64decode(packed + "=" * (-len(packed) % 4))[begin % 3 : begin % 3 + end - begin]
+        return self.chars[first:last]
 
     def number(self, at: int) -> int | None:
         data = self.read(at, at + 4)
@@ -131,16 +152,33 @@ class _Encoded:
 
     def place(self, size: int) -> int:
         """Where in the text the first ``size`` bytes end, with their padding."""
-        chars = min(-(-size * 4 // 3), len(self.chars))
-        before, start = self.pieces[bisect.bisect_left(self.pieces, (chars, 0)) - 1]
-        end = start + chars - before
+        end = self._place(-(-size * 4 // 3))
         return end + len(_PADDING.match(self.text, end)[0])
 
+    def _place(self, chars: int) -> int:
+        chars = min(chars, len(self.chars))
+        before, start = self.pieces[bisect.bisect_left(self.pieces, (chars, 0)) - 1]
+        return start + chars - before
+
+
+class _HexEncoded(_Encoded):
+    """The same for hex text."""
+
+    piece = _HEX_PIECE
+
+    def read(self, begin: int, end: int) -> bytes:
+        return bytes.fromhex(self._chars(2 * begin, 2 * end))
+
+    def place(self, size: int) -> int:
+        return self._place(2 * size)
+
 
 def _asn1_size(head: bytes) -> int:
-    """Length that an ASN.1 key states for itself, or 0 if it does not begin with a version number."""
+    """Length that an ASN.1 key states for itself, or 0 if it begins with neither a version number nor a nested sequence."""
+    if len(head) < 9:
+        return 0
     digits = head[1] & 0x7F if head[1] >= 0x80 else 0
-    if head[0] != _SEQUENCE or head[1] == 0x80 or digits > 4 or head[2 + digits : 4 + digits] != b"\x02\x01":
+    if head[0] != _SEQUENCE or head[1] == 0x80 or digits > 4 or head[2 + digits] != _SEQUENCE and head[2 + digits : 4 + digits] != b"\x02\x01":
         return 0
     return 2 + digits + (int.from_bytes(head[2 : 2 + digits], "big") if digits else head[1])
 
@@ -159,29 +197,48 @@ def _ssh_size(encoded: _Encoded) -> int:
     return at
 
 
-def _base64_keys(text: str) -> Iterator[tuple[int, int]]:
+def _pem_size(encoded: _Encoded) -> int:
+    """Length of an encoded PEM file up to the end of its first private key, or 0 if it has none."""
+    data, size = b"", 1 << 12
+    while len(data) < size // 2 or _PEM_END.search(data) is None:
+        data = encoded.read(0, size)
+        if len(data) < size:
+            break
+        size *= 2
     at = 0
-    while m := KEY_START.search(text, at):
-        at = m.start() + 1
-        encoded = _Encoded(text, m.start())
-        size = _asn1_size(encoded.read(0, 9)) if m[0][0] == "M" else _ssh_size(encoded)
-        if 0 < size and (m[0][0] == "b" or size <= len(text) - m.start()) and is_private_key(encoded.read(0, size)):
-            at = encoded.place(size)
-            yield m.start(), at
+    while end := _PEM_END.search(data, at):
+        if next(_keys(data[at : end.end()].decode("latin-1")), None):
+            return end.end()
+        at = end.end()
+    return 0
+
+
+def _keys(text: str) -> Iterator[tuple[int, int]]:
+    """Private keys in base64 and in hex."""
+    # every accepted encoding begins with a sequence tag, the OpenSSH name or a PEM line
+    for start, kind in ((KEY_START, _Encoded), (HEX_KEY_START, _HexEncoded)):
+        at = 0
+        while m := start.search(text, at):
+            at = m.start() + 1
+            encoded = kind(text, m.start())
+            if m[0][0] == "L":
+                size = _pem_size(encoded)
+            else:
+                is_ssh = m[0][0] in "b6"
+                size = _ssh_size(encoded) if is_ssh else _asn1_size(encoded.read(0, 9))
+                if not is_ssh and size > len(text) - m.start() or not is_private_key(encoded.read(0, size)):
+                    continue
+            if size:
+                at = encoded.place(size)
+                yield m.start(), at
 
 
 def _confirmed(text: str) -> Iterator[tuple[int, int, str]]:
-    if "eyJ" in text:
+    if any(start in text for start in _HEADER_STARTS):
         for m in SIGNED.finditer(text):
             if _is_signed_header(m[1]):
                 yield m.start(), m.end(), "signed_token"
-    # every accepted encoding begins with a sequence tag or the OpenSSH name
-    if "M" in text or "b3Bl" in text:
-        yield from ((begin, end, "private_key") for begin, end in _base64_keys(text))
-    for m in ANY_HEX.finditer(text) if "30" in text or "6f70" in text.lower() else ():
-        if m[0][:2] == "30" or m[0][:4].lower() == "6f70":
-            if is_private_key(bytes.fromhex(m[0])):
-                yield m.start(), m.end(), "private_key"
+    yield from ((begin, end, "private_key") for begin, end in _keys(text))
 
 
 def find_secrets(text: str) -> list[tuple[int, int, str]]:
