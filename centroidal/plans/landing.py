@@ -92,7 +92,7 @@ SELECT file_path, line_no, value,
             ELSE 'not_numeric' END AS reason
 FROM checked WHERE NOT coalesce(kept, false)"""
 
-PROJECTEDFIELDS_SQL = FIELDS_SQL + """
+PROJECTED_FIELDS_SQL = FIELDS_SQL + """
 SELECT file_path, line_no, f[2] AS f1, f[3] AS f2, f[4] AS f3 FROM checked"""
 
 LANDING_FILE_PROFILE_SQL = FIELDS_SQL + """
