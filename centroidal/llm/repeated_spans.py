@@ -16,12 +16,16 @@ picks, as prefix-free parsing picks its own, give it from far less:
 * Phrases of one trigger are sorted by what precedes the trigger and by what
   follows it.  Both sorts with their common-prefix lengths give every group of
   equal 50-byte strings.  No parse and no suffix array is built.
+* A trigger inside a footer or a stock phrase may have a phrase in every
+  document.  Beyond ``CROWDED`` phrases its 50-byte strings are spread by
+  hashes of their own, and the smallest document of each is found in parts.
 
 Documents are dealt into chunks.  A chunk settles its own repeated phrases
 and sends each distinct phrase once, so a passage that sits in a third of all
-documents costs one row per chunk.  Hashes only choose candidates: 50-byte
-strings count as equal after their bytes were compared, or when they lie at
-the same place of phrases with equal 64-bit fingerprints and triggers.
+documents costs one row per chunk.  50-byte strings count as equal after their
+bytes were compared, when they lie at the same place of phrases with equal
+64-bit fingerprints and triggers, or, around crowded triggers, when their own
+64-bit fingerprints agree.
 """
 
 from __future__ import annotations
@@ -42,6 +46,8 @@ CHUNK_BYTES = 12 << 20
 PART_BYTES = 1 << 18
 #: Text bytes whose triggers meet in one bucket.
 BUCKET_BYTES = 24 << 20
+#: Phrases of one trigger that are compared in one place; their texts take some 12 MB.
+CROWDED = 1 << 17
 
 _EDGE = 2 * PASSAGE
 _LAST = 2**63 - 1  # stands for a missing id: after all others
@@ -51,11 +57,17 @@ _CODES = np.cumprod(np.full(256, 0xD1342543DE82EF95, np.uint64)) ^ np.uint64(0x5
 _POWERS = np.cumprod(np.full(_ROOM, _BASE, np.uint64))
 _INVERSES = np.cumprod(np.full(_ROOM, pow(_BASE, -1, 2**64), np.uint64))
 
-CLEAN, REPEATED, COMPARE = 0, 1, 2
+#: What chunks ask about: triggers, whole phrases, texts around triggers, and single 50-byte strings.
+TRIGGERS, PHRASES, TEXTS, STRINGS = range(4)
+#: Answers for a trigger: one phrase only, some to compare in one place, or too many for that.
+ALONE, SHARED, SPREAD = range(3)
 
-_PHRASES = "chunk int, bucket int, ids binary, triggers binary, phrases binary"
-_VERDICTS = "chunk int, bucket int, round int, verdicts binary"
-_TEXTS = "chunk int, bucket int, ids binary, before binary, after binary, bytes binary"
+#: A text has up to this many times more strings than phrases, so they get more buckets.
+_STRING_BUCKETS = 16
+_STRING_ROWS = 1 << 13
+
+_SENT = "chunk int, kind int, bucket int, ids binary, keys binary, before binary, after binary"
+_VERDICTS = "chunk int, kind int, bucket int, verdicts binary"
 
 
 def _sliding(values: np.ndarray, width: int, pick) -> np.ndarray:
@@ -110,13 +122,33 @@ class Chunk:
         first[order] = order[new][np.cumsum(new) - 1]
         return cls(table["id"].to_numpy(), data, starts, ends, at, doc, trigger, phrase, first)
 
-    def by_bucket(self, buckets: int, which: np.ndarray | None = None) -> list[tuple[int, np.ndarray]]:
-        """The distinct phrases (those in ``which``) of each bucket, in a fixed order."""
-        own = np.flatnonzero(self.first == np.arange(len(self.first))) if which is None else which
-        bucket = self.trigger[own] % np.uint32(buckets)
-        order = np.argsort(bucket, kind="stable")
-        found, starts = np.unique(bucket[order], return_index=True)
-        return [(int(b), own[part]) for b, part in zip(found, np.split(order, starts[1:]), strict=False)]
+    def distinct(self) -> np.ndarray:
+        """One trigger of each distinct phrase, that in the smallest document, in text order."""
+        return np.flatnonzero(self.first == np.arange(len(self.first)))
+
+    def texts(self, own: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The bytes around triggers, and how many before and from each one belong to its document."""
+        at, doc = self.at[own], self.doc[own]
+        before = np.minimum(at - self.starts[doc], BEFORE).astype(np.uint8)
+        after = np.minimum(self.ends[doc] - at, PASSAGE).astype(np.uint8)
+        places = at[:, None] + np.arange(-BEFORE, PASSAGE)
+        return self.data[np.clip(places, 0, len(self.data) - 1)], before, after
+
+    def strings(self, own: np.ndarray) -> np.ndarray:
+        """Fingerprints of the 50-byte strings around triggers, by how far each reaches back (0: not in the text)."""
+        keys = np.zeros((len(own), BEFORE + 1), np.uint64)
+        reach = np.arange(BEFORE + 1)
+        begin = BEFORE - reach
+        for start in range(0, len(own), _STRING_ROWS):
+            part = own[start : start + _STRING_ROWS]
+            text, before, after = self.texts(part)
+            sums = np.zeros((len(part), BEFORE + PASSAGE + 1), np.uint64)
+            np.cumsum(_CODES[text] * _POWERS[: BEFORE + PASSAGE], axis=1, out=sums[:, 1:])
+            inside = (sums[:, begin + PASSAGE] - sums[:, begin]) * _INVERSES[begin]
+            place = self.trigger[part].astype(np.uint64)[:, None] * np.uint64(64) + reach.astype(np.uint64)
+            fits = (before[:, None] >= reach) & (after[:, None] >= PASSAGE - reach)
+            keys[start : start + len(part)] = np.where(fits, _mixed(inside + _mixed(place)), 0)
+        return keys
 
 
 def _parse_part(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, begin: int) -> tuple:
@@ -156,23 +188,48 @@ def _joined(column: pa.ChunkedArray, kind) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(parts), np.cumsum([len(p) for p in parts])
 
 
-def _judge_phrases(table: pa.Table) -> pa.Table:
-    """Whether each phrase of a bucket repeats an earlier document, may do so in part, or is new."""
-    ids, ends = _joined(table["ids"], np.int64)
-    triggers, _ = _joined(table["triggers"], np.uint32)
-    phrases, _ = _joined(table["phrases"], np.uint64)
-    order = np.lexsort((ids, phrases))
+def _dealt(keys: np.ndarray, buckets: int) -> list[tuple[int, np.ndarray]]:
+    """The places of the keys that go to each bucket, in a fixed order."""
+    bucket = keys % keys.dtype.type(buckets)
+    order = np.argsort(bucket, kind="stable")
+    found, starts = np.unique(bucket[order], return_index=True)
+    return [(int(b), part) for b, part in zip(found, np.split(order, starts[1:]), strict=False)]
+
+
+def _in_earlier_document(ids: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Whether a smaller document holds the same key."""
+    order = np.lexsort((ids, keys))
     new = np.ones(len(order), bool)
-    new[1:] = phrases[order][1:] != phrases[order][:-1]
+    new[1:] = keys[order][1:] != keys[order][:-1]
     smallest = np.empty_like(ids)
     smallest[order] = ids[order][new][np.cumsum(new) - 1]
-    verdicts = np.where(ids > smallest, REPEATED, CLEAN).astype(np.uint8)
-    kept = np.flatnonzero(verdicts == CLEAN)
-    _, group, size = np.unique(triggers[kept], return_inverse=True, return_counts=True)
-    verdicts[kept[size[group] > 1]] = COMPARE
-    parts = np.split(verdicts, ends[:-1])
-    rows = zip(table["chunk"].to_pylist(), table["bucket"].to_pylist(), parts, strict=True)
-    return _rows([(c, b, 1, p.tobytes()) for c, b, p in rows], _VERDICTS)
+    return (ids > smallest).astype(np.uint8)
+
+
+def _trigger_states(sizes: np.ndarray, triggers: np.ndarray, phrases: np.ndarray, crowded: int) -> np.ndarray:
+    """How to compare the phrases of each trigger, from each chunk's number of them and one example."""
+    order = np.lexsort((phrases, triggers))
+    starts = np.flatnonzero(np.diff(triggers[order].astype(np.int64), prepend=-1))
+    rows = np.diff(starts, append=len(order))
+    total = np.add.reduceat(sizes[order], starts)
+    several = (total > rows) | (phrases[order][starts] != phrases[order][starts + rows - 1])
+    states = np.empty(len(order), np.uint8)
+    states[order] = np.repeat(np.where(several, np.where(total > crowded, SPREAD, SHARED), ALONE), rows)
+    return states
+
+
+def _judge(table: pa.Table, crowded: int) -> pa.Table:
+    """Answer what all chunks ask about the keys of one bucket."""
+    kind = table["kind"][0].as_py()
+    ids, ends = _joined(table["ids"], np.int64)
+    if kind == TEXTS:
+        verdicts = _compare_texts(ids, *(_joined(table[name], np.uint8)[0] for name in ("keys", "before", "after")))
+    elif kind == TRIGGERS:
+        verdicts = _trigger_states(ids, _joined(table["keys"], np.uint32)[0], _joined(table["before"], np.uint64)[0], crowded)
+    else:
+        verdicts = _in_earlier_document(ids, _joined(table["keys"], np.uint64)[0])
+    rows = zip(table["chunk"].to_pylist(), table["bucket"].to_pylist(), np.split(verdicts, ends[:-1]), strict=True)
+    return _rows([(c, kind, b, v.tobytes()) for c, b, v in rows], _VERDICTS)
 
 
 def _ranked(strings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -188,12 +245,9 @@ def _ranked(strings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order, common
 
 
-def _compare_texts(table: pa.Table) -> pa.Table:
+def _compare_texts(ids: np.ndarray, text: np.ndarray, before: np.ndarray, after: np.ndarray) -> np.ndarray:
     """For each phrase, which of its 50-byte strings also start in an earlier document, as bits."""
-    ids, ends = _joined(table["ids"], np.int64)
-    before, _ = _joined(table["before"], np.uint8)
-    after, _ = _joined(table["after"], np.uint8)
-    text = _joined(table["bytes"], np.uint8)[0].reshape(-1, BEFORE + PASSAGE)
+    text = text.reshape(-1, BEFORE + PASSAGE)
     to_left, left_common = _ranked(text[:, :BEFORE][:, ::-1])
     to_right, right_common = _ranked(text[:, BEFORE:])
     bits = np.zeros(len(ids), np.uint32)
@@ -212,29 +266,78 @@ def _compare_texts(table: pa.Table) -> pa.Table:
         sizes = np.diff(starts, append=len(order))
         earlier = ids[fits][order] > np.repeat(smallest, sizes)
         bits[fits[order[earlier]]] |= np.uint32(1 << reach)
-    parts = np.split(bits, ends[:-1])
-    rows = zip(table["chunk"].to_pylist(), table["bucket"].to_pylist(), parts, strict=True)
-    return _rows([(c, b, 2, p.tobytes()) for c, b, p in rows], _VERDICTS)
-
-
-def _received(chunk: Chunk, verdicts: pa.Table, buckets: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each distinct phrase's verdict and bits, put back in the order in which they were sent."""
-    sent = {(r["round"], r["bucket"]): r["verdicts"] for r in verdicts.to_pylist()}
-    verdict = np.zeros(len(chunk.at), np.uint8)
-    for bucket, own in chunk.by_bucket(buckets):
-        verdict[own] = np.frombuffer(sent[1, bucket], np.uint8)
-    bits = np.zeros(len(chunk.at), np.uint32)
-    if any(r == 2 for r, _ in sent):
-        for bucket, own in chunk.by_bucket(buckets, np.flatnonzero(verdict == COMPARE)):
-            bits[own] = np.frombuffer(sent[2, bucket], np.uint32)
-    return verdict, bits
-
-
-def _repeated_runs(chunk: Chunk, verdict: np.ndarray, bits: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    return bits
+
+
+def _ask_about_phrases(number: int, chunk: Chunk, buckets: int) -> pa.Table:
+    """Each distinct phrase of a chunk once, and how many of them each trigger has."""
+    own = chunk.distinct()
+    ids, phrases = chunk.ids[chunk.doc[own]], chunk.phrase[own]
+    rows = [(number, PHRASES, b, ids[p].tobytes(), phrases[p].tobytes(), b"", b"") for b, p in _dealt(phrases, buckets)]
+    triggers, example, sizes = np.unique(chunk.trigger[own], return_index=True, return_counts=True)
+    for b, p in _dealt(triggers, buckets):
+        rows.append((number, TRIGGERS, b, sizes[p].tobytes(), triggers[p].tobytes(), phrases[example[p]].tobytes(), b""))
+    return _rows(rows, _SENT)
+
+
+class Answers:
+    """What a chunk was told, put back in the order in which it asked."""
+
+    def __init__(self, chunk: Chunk, verdicts: pa.Table, buckets: int):
+        self.chunk, self.buckets = chunk, buckets
+        self.sent = {(r["kind"], r["bucket"]): r["verdicts"] for r in verdicts.to_pylist()}
+        own = chunk.distinct()
+        repeated = self.of(PHRASES, chunk.phrase[own]) > 0
+        triggers = np.unique(chunk.trigger[own])
+        state = self.of(TRIGGERS, triggers)[np.searchsorted(triggers, chunk.trigger[own])]
+        self.repeated = own[repeated]
+        #: new phrases that may repeat earlier text in part, by how they are compared
+        self.together, self.spread = own[~repeated & (state == SHARED)], own[~repeated & (state == SPREAD)]
+
+    def of(self, kind: int, keys: np.ndarray, buckets: int | None = None, dtype=np.uint8) -> np.ndarray:
+        out = np.zeros(len(keys), dtype)
+        for bucket, part in _dealt(keys, buckets or self.buckets):
+            out[part] = np.frombuffer(self.sent[kind, bucket], dtype)
+        return out
+
+    def distinct_strings(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Distinct strings around crowded triggers, the smallest document of each, and where each one is."""
+        keys, example, places = np.unique(self.chunk.strings(self.spread), return_index=True, return_inverse=True)
+        docs = self.chunk.doc[self.spread]  # ascending, so the first example is in the smallest
+        return keys, self.chunk.ids[docs[example // (BEFORE + 1)]], places.reshape(-1, BEFORE + 1)
+
+    def ask_about_strings(self, number: int) -> pa.Table:
+        """The texts around shared triggers, and the single strings around crowded ones."""
+        rows, chunk = [], self.chunk
+        for b, p in _dealt(chunk.trigger[self.together], self.buckets):
+            text, before, after = chunk.texts(self.together[p])
+            ids = chunk.ids[chunk.doc[self.together[p]]]
+            rows.append((number, TEXTS, b, ids.tobytes(), text.tobytes(), before.tobytes(), after.tobytes()))
+        if len(self.spread):
+            keys, ids, _ = self.distinct_strings()
+            rows += [(number, STRINGS, b, ids[p].tobytes(), keys[p].tobytes(), b"", b"") for b, p in _dealt(keys, self.buckets * _STRING_BUCKETS)]
+        return _rows(rows, _SENT)
+
+    def repeated_strings(self) -> np.ndarray:
+        """For each trigger of the chunk, which strings around it start in an earlier document, as bits."""
+        bits = np.zeros(len(self.chunk.at), np.uint32)
+        bits[self.together] = self.of(TEXTS, self.chunk.trigger[self.together], dtype=np.uint32)
+        if len(self.spread):
+            keys, ids, places = self.distinct_strings()
+            elsewhere = self.of(STRINGS, keys, self.buckets * _STRING_BUCKETS) > 0
+            here = self.chunk.ids[self.chunk.doc[self.spread]][:, None] > ids[places]
+            earlier = (elsewhere[places] | here) & (keys[places] != 0)
+            bits[self.spread] = earlier @ (np.uint32(1) << np.arange(BEFORE + 1, dtype=np.uint32))
+        return bits
+
+
+def _repeated_runs(chunk: Chunk, answers: Answers) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Maximal runs of bytes to remove: document, begin and end."""
     later = chunk.ids[chunk.doc] > chunk.ids[chunk.doc[chunk.first]]
-    whole = later | (verdict[chunk.first] == REPEATED)
-    bits = np.where(whole, 0, bits[chunk.first])
+    repeated = np.zeros(len(chunk.at), bool)
+    repeated[answers.repeated] = True
+    whole = later | repeated[chunk.first]
+    bits = np.where(whole, 0, answers.repeated_strings()[chunk.first])
     doc = chunk.doc[whole]
     begins = [np.maximum(chunk.at[whole] - BEFORE, chunk.starts[doc])]
     ends = [np.minimum(chunk.at[whole] + PASSAGE, chunk.ends[doc])]
@@ -256,7 +359,7 @@ def _repeated_runs(chunk: Chunk, verdict: np.ndarray, bits: np.ndarray) -> tuple
     return doc[starts], begin[starts], end[np.append(starts[1:], len(begin)) - 1]
 
 
-def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", crowded: int = CROWDED) -> DataFrame:
     """Cut every passage that an earlier document already holds.
 
     Returns one row per input row: ``doc_id``, ``n_bytes``, ``kept`` (the
@@ -264,6 +367,7 @@ def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str
     byte offsets, maximal and in order).  A null text is empty; a null id
     counts as larger than any other; rows with equal ids never remove each
     other's text; texts under 50 bytes stay whole; other columns are ignored.
+    ``crowded`` changes how the work is spread, never the result.
     """
     spark = docs.sparkSession
     rows = docs.select(
@@ -275,31 +379,18 @@ def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str
     # every pass below asks for the same partitioning, so the texts are shuffled once
     chunked = rows.select(F.pmod(F.xxhash64("id"), F.lit(chunks)).cast("int").alias("chunk"), "id", "text")
 
-    def send_phrases(key: tuple, table: pa.Table) -> pa.Table:
-        chunk = Chunk.parse(table)
-        return _rows(
-            [
-                (key[0].as_py(), b, chunk.ids[chunk.doc[own]].tobytes(), chunk.trigger[own].tobytes(), chunk.phrase[own].tobytes())
-                for b, own in chunk.by_bucket(buckets)
-            ],
-            _PHRASES,
-        )
+    def ask_about_phrases(key: tuple, table: pa.Table) -> pa.Table:
+        return _ask_about_phrases(key[0].as_py(), Chunk.parse(table), buckets)
+
+    def ask_about_strings(key: tuple, table: pa.Table, verdicts: pa.Table) -> pa.Table:
+        return Answers(Chunk.parse(table), verdicts, buckets).ask_about_strings(key[0].as_py())
 
-    def send_texts(key: tuple, table: pa.Table, verdicts: pa.Table) -> pa.Table:
-        chunk, out = Chunk.parse(table), []
-        verdict, _ = _received(chunk, verdicts, buckets)
-        padded = np.pad(chunk.data, (BEFORE, PASSAGE))
-        for b, own in chunk.by_bucket(buckets, np.flatnonzero(verdict == COMPARE)):
-            at, doc = chunk.at[own], chunk.doc[own]
-            before = np.minimum(at - chunk.starts[doc], BEFORE).astype(np.uint8)
-            after = np.minimum(chunk.ends[doc] - at, PASSAGE).astype(np.uint8)
-            found = padded[at[:, None] + np.arange(BEFORE + PASSAGE)]
-            out.append((key[0].as_py(), b, chunk.ids[doc].tobytes(), before.tobytes(), after.tobytes(), found.tobytes()))
-        return _rows(out, _TEXTS)
+    def judge(table: pa.Table) -> pa.Table:
+        return _judge(table, crowded)
 
     def cut(table: pa.Table, verdicts: pa.Table) -> pa.Table:
         chunk = Chunk.parse(table)
-        doc, begin, end = _repeated_runs(chunk, *_received(chunk, verdicts, buckets))
+        doc, begin, end = _repeated_runs(chunk, Answers(chunk, verdicts, buckets))
         first = np.searchsorted(doc, np.arange(len(chunk.ids) + 1))
         data, kept, removed = chunk.data.tobytes(), [], []
         for i, (start, stop) in enumerate(zip(chunk.starts.tolist(), chunk.ends.tolist(), strict=True)):
@@ -313,9 +404,9 @@ def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str
         )
 
     texts = chunked.groupBy("chunk")
-    judged = texts.applyInArrow(send_phrases, _PHRASES).groupBy("bucket").applyInArrow(_judge_phrases, _VERDICTS)
-    compared = texts.cogroup(judged.groupBy("chunk")).applyInArrow(send_texts, _TEXTS)
-    compared = compared.groupBy("bucket").applyInArrow(_compare_texts, _VERDICTS)
+    judged = texts.applyInArrow(ask_about_phrases, _SENT).groupBy("kind", "bucket").applyInArrow(judge, _VERDICTS)
+    compared = texts.cogroup(judged.groupBy("chunk")).applyInArrow(ask_about_strings, _SENT)
+    compared = compared.groupBy("kind", "bucket").applyInArrow(judge, _VERDICTS)
     result = texts.cogroup(judged.unionByName(compared).groupBy("chunk")).applyInArrow(
         cut, "id long, n_bytes long, kept binary, removed array<struct<begin: long, end: long>>"
     )

@@ -1,7 +1,11 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
+import pyarrow as pa
+
+from centroidal.llm import repeated_spans
 from centroidal.llm.repeated_spans import PART_BYTES, PASSAGE, remove_repeated_passages
 
 
@@ -30,9 +34,9 @@ def brute_force(rows):
     return sorted(out, key=repr)
 
 
-def found(spark, rows):
+def found(spark, rows, **options):
     docs = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id long, text string, kept string")
-    got = remove_repeated_passages(docs).collect()
+    got = remove_repeated_passages(docs, **options).collect()
     return sorted(((r.doc_id, r.n_bytes, bytes(r.kept), tuple((x.begin, x.end) for x in r.removed)) for r in got), key=repr)
 
 
@@ -49,7 +53,9 @@ def test_matches_brute_force_on_mixed_texts(spark):
         parts = [noise(draw.randrange(60)) + draw.choice(shared)[draw.randrange(3) :] for _ in range(draw.randrange(4))]
         rows.append((i, "".join(parts) + noise(draw.randrange(80))))
     rows += [(i + 100, t) for i, t in rows[20:30]]
-    assert found(spark, rows) == brute_force(rows)
+    expected = brute_force(rows)
+    assert found(spark, rows) == expected
+    assert found(spark, rows, crowded=2) == expected
 
 
 def test_very_long_text_is_treated_whole(spark):
@@ -63,3 +69,32 @@ def test_very_long_text_is_treated_whole(spark):
 
 def test_empty_table(spark):
     assert found(spark, []) == []
+
+
+def test_footer_in_every_document_fills_no_bucket():
+    """The fullest bucket holds a small share of the keys, however many documents end alike."""
+    draw = random.Random(7)
+    footer = b" | all rights reserved, see the imprint "
+    texts = [draw.randbytes(60) + footer + draw.randbytes(60) for _ in range(4000)]
+    buckets, sent = 50, []
+    chunks = [repeated_spans.Chunk.parse(pa.table({"id": range(i, i + 500), "text": texts[i : i + 500]})) for i in range(0, 4000, 500)]
+
+    def ask(tables):
+        asked = pa.concat_tables(tables)
+        sent.append(asked)
+        keys = sorted(set(zip(asked["kind"].to_pylist(), asked["bucket"].to_pylist(), strict=True)))
+        rows = asked.to_pylist()
+        parts = [pa.Table.from_pylist([r for r in rows if (r["kind"], r["bucket"]) == key], asked.schema) for key in keys]
+        return pa.concat_tables([repeated_spans._judge(part, 100) for part in parts])
+
+    told = ask([repeated_spans._ask_about_phrases(n, chunk, buckets) for n, chunk in enumerate(chunks)]).to_pylist()
+    own = [pa.Table.from_pylist([r for r in told if r["chunk"] == n]) for n in range(len(chunks))]
+    answers = [repeated_spans.Answers(chunk, verdicts, buckets) for chunk, verdicts in zip(chunks, own, strict=True)]
+    assert sum(len(a.spread) for a in answers) >= 4000
+    ask([a.ask_about_strings(n) for n, a in enumerate(answers)])
+    load = Counter()
+    for row in pa.concat_tables(sent).to_pylist():
+        load[row["kind"], row["bucket"]] += len(row["ids"]) // 8
+    for kind in {kind for kind, _ in load}:
+        sizes = [n for (k, _), n in load.items() if k == kind]
+        assert max(sizes) < max(3 * sum(sizes) / len(sizes), 100)
