@@ -8,37 +8,44 @@ of them, so at any point a source is less than one block off its weight.
 When a source runs out, the others go on in their proportions and their
 blocks fall due sooner, until all rows are placed.  The slots are worked out
 for the whole run from the exact weights and one row count per source, so no
-rounding adds up; every row then looks up the slot of its block.
+rounding adds up.  They are written stretch by stretch, and what is carried on
+is at most one block per source, so the schedule is never held as a whole.
+Every row then looks up the slot of its block in the written table.
 """
 
 from __future__ import annotations
 
 import heapq
-from collections.abc import Mapping
+from collections.abc import Iterable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from centroidal.session import new_work_dir
+
 BLOCK_ROWS = 32
 #: Rows of a source that one task numbers, about.
 NUMBERED_ROWS = 10_000
 #: Blocks of a source whose slots are stored in one row.
 STORED_BLOCKS = 256
+#: Slots that are worked out and written at once.
+STRETCH_SLOTS = 1 << 20
 
 #: A time this close to a whole slot counts as whole; covers the error of floating-point sums.
 _NEAR = 1e-6
 
 
-def pfair_slots(blocks: Mapping[str, int], weights: Mapping[str, float] | None = None) -> dict[str, np.ndarray]:
-    """Slots of each source's blocks, in order; by default a source weighs as its number of blocks.
+def pfair_stretches(blocks: Mapping[str, int], weights: Mapping[str, float] | None = None, slots: int = STRETCH_SLOTS) -> Iterator[dict[str, np.ndarray]]:
+    """For each stretch of so many slots, those of every source's next blocks, in order.
 
-    Takes some numbers of memory and about a microsecond per block.
+    By default a source weighs as its number of blocks.  Takes about a
+    microsecond per block, and memory for one stretch and the sources.
     """
     names = [name for name, n in blocks.items() if n]
     if not names:
-        return {}
+        return
     counts = np.array([blocks[name] for name in names], np.int64)
     rates = np.array([(weights or blocks)[name] for name in names], float)
     rates /= rates.sum()
@@ -53,33 +60,73 @@ def pfair_slots(blocks: Mapping[str, int], weights: Mapping[str, float] | None =
         over = np.searchsorted(ends, clock)
         return gone[over] + clock * going[over]
 
-    total, first = int(counts.sum()), np.cumsum(counts) - counts
-    block, rate = np.arange(total) - np.repeat(first, counts), np.repeat(rates, counts)
-    release = np.floor(filled(block / rate) + _NEAR)
-    due = (block + 1) / rate
-    by_deadline = np.lexsort((due, np.ceil(filled(due) - _NEAR)))
-    urgency = np.empty(total, np.int64)
-    urgency[by_deadline] = np.arange(total)
-
-    by_release = np.argsort(release, kind="stable")
-    waiting = urgency[by_release].tolist()
-    released = np.searchsorted(release[by_release], np.arange(total), side="right")
+    total, released = int(counts.sum()), np.zeros(len(names), np.int64)
+    source, block = np.zeros(0, np.int64), np.zeros(0, np.int64)  # released, but not placed yet
+    for begin in range(0, total, slots):
+        size = min(slots, total - begin)
+        clock = np.interp(begin + size, np.append(0, filled(ends)), np.append(0, ends))
+        coming = np.minimum(counts, np.ceil(rates * clock).astype(np.int64) + 1) if begin + size < total else counts
+        n = np.maximum(coming - released, 0)
+        new_source = np.repeat(np.arange(len(names)), n)
+        new_block = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n - released, n)
+        release = np.floor(filled(new_block / rates[new_source]) + _NEAR).astype(np.int64) - begin
+        order = np.argsort(release, kind="stable")
+        order = order[: max(np.count_nonzero(release < size), size - len(source))]
+        released += np.bincount(new_source[order], minlength=len(names))
+        release = np.append(np.zeros(len(source), np.int64), release[order])
+        source, block = np.append(source, new_source[order]), np.append(block, new_block[order])
+
+        due = (block + 1) / rates[source]
+        by_deadline = np.lexsort((source, due, np.ceil(filled(due) - _NEAR)))
+        urgency = np.empty_like(by_deadline)
+        urgency[by_deadline] = np.arange(len(urgency))
+        chosen = by_deadline[_earliest_deadlines(urgency.tolist(), np.searchsorted(release, np.arange(size), side="right"))]
+        by_source = np.argsort(source[chosen], kind="stable")
+        bounds = np.searchsorted(source[chosen][by_source], np.arange(1, len(names)))
+        yield dict(zip(names, np.split(begin + by_source, bounds), strict=True))
+        source, block = np.delete(source, chosen), np.delete(block, chosen)
+
+
+def _earliest_deadlines(urgency: list[int], released: np.ndarray) -> list[int]:
+    """For each slot the most urgent block that is released by then and not placed yet."""
     ready: list[int] = []
-    chosen, at = np.empty(total, np.int64), 0
-    for slot, until in enumerate(np.maximum(released, np.arange(1, total + 1)).tolist()):
+    chosen, at = [], 0
+    for until in np.maximum(released, np.arange(1, len(released) + 1)).tolist():
         for i in range(at, until):
-            heapq.heappush(ready, waiting[i])
-        at = until
-        chosen[slot] = heapq.heappop(ready)
-    slots = np.empty(total, np.int64)
-    slots[by_deadline[chosen]] = np.arange(total)
-    return dict(zip(names, np.split(slots, first[1:]), strict=True))
-
-
-def _slot_table(slots: Mapping[str, np.ndarray]) -> pa.Table:
-    rows = [(name, i // STORED_BLOCKS, own[i : i + STORED_BLOCKS]) for name, own in slots.items() for i in range(0, len(own), STORED_BLOCKS)]
-    types = {"__source": pa.string(), "__stretch": pa.int64(), "__slots": pa.list_(pa.int64())}
-    return pa.table({name: pa.array([r[i] for r in rows], kind) for i, (name, kind) in enumerate(types.items())})
+            heapq.heappush(ready, urgency[i])
+        at = max(at, until)
+        chosen.append(heapq.heappop(ready))
+    return chosen
+
+
+def pfair_slots(blocks: Mapping[str, int], weights: Mapping[str, float] | None = None, slots: int = STRETCH_SLOTS) -> dict[str, np.ndarray]:
+    """Slots of each source's blocks, in order, for a schedule that fits in memory."""
+    stretches = list(pfair_stretches(blocks, weights, slots))
+    return {name: np.concatenate([stretch[name] for stretch in stretches]) for name in (stretches[0] if stretches else ())}
+
+
+def _stored_slots(spark: SparkSession, stretches: Iterable[Mapping[str, np.ndarray]]) -> DataFrame:
+    """Write the slots as they come, ``STORED_BLOCKS`` of a source in a row, and read them back."""
+    path = new_work_dir(spark, "slots")
+    kinds = {"source": pa.string(), "stretch": pa.int64(), "slots": pa.list_(pa.int64())}
+    waiting: dict[str, np.ndarray] = {}
+    written: dict[str, int] = {}
+
+    def write(rows: list[tuple]) -> None:
+        table = pa.table({name: pa.array([r[i] for r in rows], kind) for i, (name, kind) in enumerate(kinds.items())})
+        spark.createDataFrame(table).write.mode("append").parquet(path)
+
+    for stretch in stretches:
+        rows = []
+        for name, own in stretch.items():
+            own = np.append(waiting.get(name, own[:0]), own)
+            whole, first = len(own) // STORED_BLOCKS, written.get(name, 0)
+            rows += [(name, first + i, own[i * STORED_BLOCKS : (i + 1) * STORED_BLOCKS]) for i in range(whole)]
+            waiting[name], written[name] = own[whole * STORED_BLOCKS :], first + whole
+        if rows:
+            write(rows)
+    write([(name, written[name], own) for name, own in waiting.items() if len(own)])
+    return spark.read.schema("source string, stretch long, slots array<long>").parquet(path)
 
 
 def mix_sources(
@@ -104,28 +151,26 @@ def mix_sources(
     spark = docs.sparkSession
     docs = docs.drop("mix_slot", "mix_place")
     named = F.coalesce(F.concat(F.lit("="), F.col(source).cast("string")), F.lit(""))
-    total = docs.count()
-    parts = total // NUMBERED_ROWS + 1
-    rows = docs.withColumns({"__source": named, "__draw": F.xxhash64(doc_id)})
-    rows = rows.withColumn("__part", F.pmod(F.xxhash64(F.col("__draw")), F.lit(parts)))
-
-    sizes = rows.groupBy("__source", "__part").count()
-    before = F.sum("count").over(Window.partitionBy("__source").orderBy("__part").rowsBetween(Window.unboundedPreceding, -1))
-    offsets = sizes.select("__source", "__part", F.coalesce(before, F.lit(0)).alias("__before"))
-    counts = {r[0]: r[1] for r in sizes.groupBy("__source").agg(F.sum("count")).collect()}
+    parts = docs.count() // NUMBERED_ROWS + 1
+    rows = docs.select(F.struct("*").alias("row"), named.alias("source"), F.col(doc_id).alias("id"), F.xxhash64(doc_id).alias("draw"))
+    rows = rows.withColumn("part", F.pmod(F.xxhash64("draw"), F.lit(parts)))
+
+    sizes = rows.groupBy("source", "part").count()
+    before = F.sum("count").over(Window.partitionBy("source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
+    offsets = sizes.select("source", "part", F.coalesce(before, F.lit(0)).alias("before"))
+    counts = {r[0]: r[1] for r in sizes.groupBy("source").agg(F.sum("count")).collect()}
     if weights is None:
         shares = {name: n**power for name, n in counts.items()}
     else:
         shares = {"" if name is None else f"={name}": w for name, w in weights.items()}
         if missing := [name for name in counts if shares.get(name, 0) <= 0]:
             raise ValueError(f"sources without a positive weight: {missing[:5]}")
-    slots = pfair_slots({name: -(-n // block_rows) for name, n in counts.items()}, shares)
-    stored = spark.createDataFrame(_slot_table(slots))
-
-    order = Window.partitionBy("__source", "__part").orderBy("__draw", doc_id)
-    numbered = rows.withColumn("__row", F.row_number().over(order) - 1).join(offsets, ["__source", "__part"])
-    row = F.col("__row") + F.col("__before")
-    placed = numbered.withColumns({"__block": F.floor(row / block_rows).cast("long"), "mix_place": F.pmod(row, F.lit(block_rows)).cast("int")})
-    placed = placed.withColumn("__stretch", F.floor(F.col("__block") / STORED_BLOCKS).cast("long")).join(stored, ["__source", "__stretch"])
-    slot = F.get("__slots", F.pmod("__block", F.lit(STORED_BLOCKS)).cast("int"))
-    return placed.withColumn("mix_slot", slot).select(*docs.columns, "mix_slot", "mix_place")
+    stored = _stored_slots(spark, pfair_stretches({name: -(-n // block_rows) for name, n in counts.items()}, shares))
+
+    order = Window.partitionBy("source", "part").orderBy("draw", "id")
+    numbered = rows.withColumn("place", F.row_number().over(order) - 1).join(offsets, ["source", "part"])
+    place = F.col("place") + F.col("before")
+    placed = numbered.withColumns({"block": F.floor(place / block_rows).cast("long"), "mix_place": F.pmod(place, F.lit(block_rows)).cast("int")})
+    placed = placed.withColumn("stretch", F.floor(F.col("block") / STORED_BLOCKS).cast("long")).join(stored, ["source", "stretch"])
+    slot = F.get("slots", F.pmod("block", F.lit(STORED_BLOCKS)).cast("int"))
+    return placed.select("row.*", slot.alias("mix_slot"), "mix_place")
