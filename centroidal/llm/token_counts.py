@@ -2,9 +2,10 @@
 
 A long text is encoded in overlapping chunks.  Cutting a text anywhere spoils
 the tokens around the cut, so two chunks are spliced where both agree on a
-token boundary that no token could span: the start of a word, as the
-vocabulary has no piece that runs past the end of one.  If an overlap holds
-no such place, it is widened until one appears or the text ends.
+token boundary that no token could span: between two characters that no piece
+of the vocabulary holds side by side.  The start of a word is such a place, and
+text without spaces has others.  If an overlap holds none, it is widened until
+one appears or the text ends.
 """
 
 from __future__ import annotations
@@ -31,6 +32,7 @@ class TokenCounter:
             self.chars[i] = len(piece)
         for byte, i in enumerate(vocabulary.byte_ids):
             self.chars[i] = byte & 0xC0 != 0x80  # a character counts at its first byte
+        self.joined = {piece[i : i + 2] for piece in vocabulary.ids for i in range(len(piece) - 1)}
 
     def starts(self, text: str, begin: int, end: int) -> np.ndarray:
         """Where each token of ``text[begin:end]`` starts in the text (the added space: one before)."""
@@ -46,7 +48,7 @@ class TokenCounter:
             following = max(begin + 1, end - overlap)
             after = self.starts(text, following, following + self.chunk + overlap)
             common = np.intersect1d(starts[starts > max(spliced, following)], after)
-            stable = next((p for p in common[::-1].tolist() if text[p] in (" ", SPACE) and text[p - 1] not in (" ", SPACE)), None)
+            stable = next((p for p in common[::-1].tolist() if text[p - 1 : p + 1].replace(" ", SPACE) not in self.joined), None)
             if stable is None:  # no common boundary: encode more of the text past the cut
                 overlap *= 2
                 end = min(len(text), end + overlap)
