@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from centroidal.functions.vectors import coord_names, md5_rank
-from centroidal.operators.lloyd import PointSet, Vector, lloyd, squared_distances
+from centroidal.operators.lloyd import PointSet, Vector, in_cells, lloyd, squared_distances
 from centroidal.operators.seeding import DEFAULT_SEED, RANK_DIGITS
 from centroidal.session import persist
 from centroidal.sources.sinks import written
@@ -65,11 +65,12 @@ def _cut_blocks(points: PointSet, cuts: Sequence[Cut]) -> PointSet:
             for block, own in zip(batch.column(0), batch.column(1).to_pylist(), strict=True):
                 rows = np.frombuffer(block.as_buffer(), float).reshape(-1, dim + 1)
                 parts = route(rows, np.full(len(rows), own), cuts)
-                found = np.unique(parts)
-                yield pa.RecordBatch.from_arrays([pa.array([rows[parts == p].tobytes() for p in found], pa.binary()), pa.array(found, pa.int32())], ["block", "part"])
+                for p in np.unique(parts):
+                    ordered, cells = in_cells(rows[parts == p], dim)
+                    yield pa.RecordBatch.from_arrays([pa.array([ordered.tobytes()]), pa.array([p], pa.int32()), pa.array([cells.tobytes()])], ["block", "part", "cells"])
 
     after = copy.copy(points)
-    after.df = persist(points.df.mapInArrow(run, "block binary, part int"))
+    after.df = persist(points.df.mapInArrow(run, "block binary, part int, cells binary"))
     after.df.count()
     points.unpersist()
     return after

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from centroidal import kmeans_fit, kmeans_sweep
+from centroidal.operators import lloyd as lloyd_module
 from centroidal.operators.lloyd import PointSet, lloyd
 from tests import numpy_lloyd
 from tests.helpers import assert_close
@@ -190,3 +192,32 @@ def test_models_on_parts_equal_separate_fits(spark):
         assert_close([list(c) for c in run.centers], expected["centers"].tolist())
         assert (run.iterations, run.final_counts) == (expected["iterations"], expected["counts"].tolist())
     points.unpersist()
+
+
+def test_only_points_near_borders_are_compared(monkeypatch):
+    draw = np.random.default_rng(3)
+    x = np.concatenate([draw.normal(size=(30_001, 3)) * [1, 5, 50], draw.normal(size=(9_000, 3)) + [0, 0, 900]])
+    points, cells = lloyd_module.in_cells(np.column_stack([x, draw.integers(1, 4, len(x))]), 3)
+    assert sorted(map(tuple, points[:, :3])) == sorted(map(tuple, x))
+    centers = [(0.0, 0.0, -40.0), (0.0, 0.0, 40.0), (0.0, 0.0, 40.0), (0.0, 0.0, 900.0)]
+    compared = []
+
+    def counted(part, own):
+        compared.append(len(part))
+        return squared_distances(part, own)
+
+    squared_distances = lloyd_module.squared_distances
+    monkeypatch.setattr(lloyd_module, "squared_distances", counted)
+    run, _ = lloyd_module._kernel(3, [centers], [None])
+    block = pa.RecordBatch.from_pydict({"block": [points.tobytes()], "part": [0], "cells": [cells.tobytes()]})
+    found = [row for batch in run(iter([block])) for row in batch.to_pylist()]
+    assert sum(compared) < len(x) / 4
+
+    away = squared_distances(points[:, :3], np.array(centers))
+    label, weight = away.argmin(axis=1), points[:, 3]
+    assert [row["c"] for row in found] == [0, 1, 3]
+    for row in found:
+        own = label == row["c"]
+        assert row["n"] == weight[own].sum()
+        sums = (points[own, :3] * weight[own, None]).sum(axis=0)
+        np.testing.assert_allclose([row["s0"], row["s1"], row["s2"], row["sse"]], [*sums, (away.min(axis=1) * weight)[own].sum()], rtol=1e-9, atol=1e-6)
