@@ -7,13 +7,34 @@ is already there fails the write.  ``mode`` can ask for anything else.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from centroidal.session import new_work_dir, path_exists
 
 
+def _compress_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join the lines of each batch and compress them."""
+    for batch in batches:
+        if batch.num_rows:
+            text = b"\n".join(line or b"" for line in batch.column(0).to_pylist())
+            yield pa.RecordBatch.from_pydict({"size": [len(text)], "text": [pa.compress(text, "zstd", asbytes=True)]})
+
+
+def _restore_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for size, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+            yield pa.RecordBatch.from_pydict({"text": [pa.decompress(text.as_buffer(), size, "zstd", asbytes=True) if size else b""]})
+
+
+def compressed_lines(lines: DataFrame) -> DataFrame:
+    """``size, text``: many lines of the only column in a row, made where the lines are."""
+    return lines.select(F.col(lines.columns[0]).cast("binary")).mapInArrow(_compress_lines, "size long, text binary")
+
+
 def write_text(
     df: DataFrame,
     path: str,
@@ -23,12 +44,14 @@ def write_text(
 ) -> str:
     """Write one text line per row of ``value_col``.
 
-    ``single_file`` writes one part file: the rows are made in parallel and
-    only the writing is left to one task.
+    ``single_file`` writes one part file: the rows are made and compressed in
+    parallel, and only the writing is left to one task.
     """
     out = df.select(value_col)
     if single_file:
-        out = out.repartition(1)
+        # Lines that are joined by line breaks are written as they would be one by one.
+        joined = compressed_lines(out).repartition(1).mapInArrow(_restore_lines, "text binary")
+        out = joined.select(F.col("text").cast("string").alias(value_col))
     out.write.mode(mode).text(path)
     return path
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from centroidal.plans import jobs
-from centroidal.sources.sinks import read_text, write_text
+from centroidal.sources.sinks import compressed_lines, read_text, write_text
 
 
 def _points(spark):
@@ -53,3 +53,15 @@ def test_text_write_modes(spark, tmp_path):
         write_text(df, path)
     write_text(df.filter(F.col("value") != "1,2,3"), path, mode="overwrite")
     assert [r["value"] for r in read_text(spark, path).collect()] == ["4,5,6\r"]
+
+
+def test_one_text_file_gets_its_lines_compressed(spark, tmp_path):
+    lines = [f"{i * 37 % 9000 / 100},{i * 91 % 18000 / 100},{i % 977}" for i in range(25_000)] + ["", None, " é,1,2\r"]
+    df = spark.createDataFrame([(line,) for line in lines], "value string").repartition(3)
+    size = compressed_lines(df).agg(F.sum(F.length("text"))).first()[0]
+    assert size < sum(len(line or "") for line in lines) / 2
+    write_text(df, str(tmp_path / "text"), single_file=True)
+    (part,) = (tmp_path / "text").glob("part-*")
+    assert sorted(part.read_bytes().decode().split("\n")) == sorted([*(line or "" for line in lines), ""])
+    write_text(df.limit(0), str(tmp_path / "none"), single_file=True)
+    assert read_text(spark, str(tmp_path / "none")).count() == 0
