@@ -4,6 +4,8 @@ import math
 import random
 from collections import Counter
 
+import pyarrow as pa
+
 from centroidal.llm import text_search
 from centroidal.llm.text_search import K1, B, search_documents, words_of
 
@@ -53,6 +55,28 @@ def test_many_queries_take_several_passes(spark, monkeypatch):
     assert sorted((r.query_id, r["rank"], r.doc_id, round(r.score, 6)) for r in found) == brute_force(docs, docs_every(docs, 4), 7)
 
 
+def test_small_batches_find_the_same(spark, monkeypatch):
+    monkeypatch.setattr(text_search, "BATCH", 7)
+    monkeypatch.setattr(text_search, "ADDED_AT_ONCE", 3)
+    draw = random.Random(5)
+    docs = [(i, " ".join(f"w{int(draw.paretovariate(0.5)) % 300}" for _ in range(draw.randrange(60)))) for i in range(300)]
+    table = spark.createDataFrame(docs, "doc_id long, text string").repartition(2)
+    found = search_documents(table, table.where("doc_id % 5 = 0"), k=4, query_id="doc_id", query="text").collect()
+    assert sorted((r.query_id, r["rank"], r.doc_id, round(r.score, 6)) for r in found) == brute_force(docs, docs_every(docs, 5), 4)
+
+
+def test_queries_with_the_same_commonest_word_are_scored_together():
+    texts = [f"{('the', 'der')[i % 2]} w{i}" for i in range(10)]
+    asked = pa.RecordBatch.from_pydict({"id": list(range(10)), "draw": list(range(10)), "text": texts})
+    queries = text_search.Queries(pa.Table.from_batches(text_search._pack_queries([asked])))
+    holders = [(w, 1 if w not in text_search._codes(["the", "der"]) else 90) for w in queries.vocabulary.tolist()]
+    queries.weigh(pa.table({"word": [w for w, _ in holders], "docs": [n for _, n in holders]}), 100)
+    odd = [i % 2 for i in queries.ids.tolist()]
+    assert odd in (sorted(odd), sorted(odd, reverse=True))
+    own = [queries.vocabulary[queries.words[a:b]].tolist() for a, b in zip(queries.begins, queries.begins[1:], strict=False)]
+    assert [sorted(w) for w in own] == [sorted(text_search._codes(texts[i].split()).tolist()) for i in queries.ids]
+
+
 def docs_every(docs, n):
     return [(i, t) for i, t in docs if i % n == 0]
 
