@@ -1,78 +1,250 @@
-"""Exact nearest neighbours by widening cells.
-
-Space is cut into cells fine enough that none is crowded.  Every asking point
-reads its own cell and those around it; all entries within one cell width are
-sure to be there.  Points whose neighbours are not all that close ask again in
-cells four times as wide, where only lonely points still ask, so late rounds
-are small however many entries a wide cell holds: these are read in packed
-blocks by many tasks.
+"""Exact nearest neighbours, region by region.
+
+Space is cut into regions that hold about equally many entries, by halving a
+small sample of them.  Every asking point first looks in its own region.  The
+distance of its k-th entry there shows which other regions can hold nearer
+ones: mostly none, and only these are asked in a second round.  So each entry
+travels once a round, and each point asks a few regions however large the
+tables are.  Within a region, groups of neighbouring points are compared with
+the small cells of entries around them.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
-from functools import reduce
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from centroidal.operators.lloyd import squared_distances
 from centroidal.sources.sinks import written
 
-#: Entries or asking points in a packed block, and distances that a task holds at once.
-BLOCK_POINTS = 4096
-DISTANCES_AT_ONCE = 1 << 20
-#: Most entries in a cell of the first round.
-CROWD = 500
-#: Cells are at least the data's range divided by this wide, so that their numbers stay exact.
-MOST_CELLS = 2.0**48
+#: Most entries or asking points in a packed block.
+BLOCK_POINTS = 1 << 16
+#: Entries in a region, about.
+CROWD = 1 << 14
+#: Sampled entries per region; they only decide where regions end.
+SAMPLED = 64
+#: Most halvings of space, which bounds the sample; beyond, regions hold more entries.
+MOST_HALVINGS = 14
+#: Most points in a cell within a region.
+CELL_POINTS = 32
 
 
-def _cells(axes: Sequence[str], width: float) -> list[Column]:
-    return [F.floor(F.col(x) / width).alias(f"c{i}") for i, x in enumerate(axes)]
+@dataclass
+class Regions:
+    """Halvings of space: ``side`` and ``value`` by node, and the box of every region."""
 
+    halvings: int
+    side: np.ndarray
+    value: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
 
-def _packed(rows: DataFrame, axes: Sequence[str], block: str, tag: str) -> DataFrame:
-    """Rows ``c0, ..., axes..., tag`` of a cell in blocks of at most ``BLOCK_POINTS``: coordinates and tags."""
-    dim = len(axes)
-    cells = [f"c{i}" for i in range(dim)]
+    def of(self, x: np.ndarray) -> np.ndarray:
+        """The region that holds each point."""
+        node = np.ones(len(x), np.int64)
+        for _ in range(self.halvings):
+            node = 2 * node + (x[np.arange(len(x)), self.side[node]] > self.value[node])
+        return node - (1 << self.halvings)
+
+
+def _cut_space(entries: DataFrame, axes: Sequence[str]) -> Regions:
+    total = entries.count()
+    halvings = min(MOST_HALVINGS, max(0, math.ceil(math.log2(max(total, 1) / CROWD))))
+    count = 1 << halvings
+    regions = Regions(halvings, np.zeros(count, np.int64), np.full(count, np.inf), np.full((count, len(axes)), -np.inf), np.full((count, len(axes)), np.inf))
+    if not halvings:
+        return regions
+    sample = entries.select(*axes).sample(min(1.0, SAMPLED * count / total), seed=1).toArrow()
+    parts = {1: np.column_stack([c.to_numpy() for c in sample.columns])}
+    for node in range(1, count):
+        x = parts.pop(node)
+        span = count >> node.bit_length() - 1
+        first = node * span - count
+        side, value = 0, np.inf
+        if len(x) > 1:
+            side = int(np.argmax(x.max(axis=0) - x.min(axis=0)))
+            own = x[:, side]
+            value = np.partition(own, (len(own) - 1) // 2)[(len(own) - 1) // 2]
+            if value == own.max():
+                value = own[own < value].max(initial=-np.inf)
+                value = value if value > -np.inf else np.inf
+        regions.side[node], regions.value[node] = side, value
+        regions.high[first : first + span // 2, side] = value
+        regions.low[first + span // 2 : first + span, side] = value
+        left = x[:, side] <= value
+        parts[2 * node], parts[2 * node + 1] = x[left], x[~left]
+    return regions
+
+
+def _packed(rows: DataFrame, numbers: Sequence[str], block: str) -> DataFrame:
+    """Rows ``region, numbers..., tag`` in blocks of a region: ``region, number, <block>, <block>_tags``."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+        own, number, room = None, 0, BLOCK_POINTS
+
+        def packed() -> pa.RecordBatch:
+            table = pa.Table.from_batches(held).combine_chunks()
+            x = np.column_stack([c.to_numpy() for c in table.columns[1:-1]])
+            tags = table.column(len(numbers) + 1).combine_chunks()
+            tags = pa.ListArray.from_arrays(pa.array([0, len(tags)], pa.int32()), tags.chunk(0) if isinstance(tags, pa.ChunkedArray) else tags)
+            return pa.RecordBatch.from_arrays([pa.array([own], pa.int32()), pa.array([number], pa.int32()), pa.array([x.tobytes()], pa.binary()), tags], names)
+
         for batch in batches:
-            own = np.column_stack([c.to_numpy() for c in batch.columns[:dim]])
-            x = np.column_stack([c.to_numpy() for c in batch.columns[dim:-1]])
-            edges = [0, *(np.flatnonzero((own[1:] != own[:-1]).any(axis=1)) + 1).tolist(), len(own)]
-            cuts = [(i, min(i + BLOCK_POINTS, b)) for a, b in zip(edges, edges[1:], strict=False) for i in range(a, b, BLOCK_POINTS)]
-            blocks = pa.array([x[a:b].tobytes() for a, b in cuts], pa.binary())
-            tags = pa.ListArray.from_arrays([*(a for a, _ in cuts), len(own)], batch.column(2 * dim))
-            yield pa.RecordBatch.from_arrays([*[pa.array(c) for c in own[[a for a, _ in cuts]].T], blocks, tags], [*cells, block, f"{block}_tags"])
+            regions = batch.column(0).to_numpy()
+            edges = [0, *(np.flatnonzero(np.diff(regions)) + 1).tolist(), len(regions)]
+            for start, end in zip(edges, edges[1:], strict=False):
+                while start < end:
+                    if held and (not room or regions[start] != own):
+                        yield packed()
+                        number = number + 1 if regions[start] == own else 0
+                        held, room = [], BLOCK_POINTS
+                    taken = min(room, end - start)
+                    held.append(batch.slice(start, taken))
+                    own, room, start = int(regions[start]), room - taken, start + taken
+        if held:
+            yield packed()
+
+    names = ["region", "number", block, f"{block}_tags"]
+    schema = f"region int, number int, {block} binary, {block}_tags array<{dict(rows.dtypes)['tag']}>"
+    return rows.select("region", *numbers, "tag").repartition("region").sortWithinPartitions("region").mapInArrow(pack, schema)
+
+
+def _placed(rows: DataFrame, axes: Sequence[str], regions: Regions) -> DataFrame:
+    """``rows`` with the ``region`` of each."""
+    names = [*rows.columns, "region"]
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x = np.column_stack([batch.column(a).to_numpy() for a in axes])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(regions.of(x).astype(np.int32))], names)
+
+    return rows.mapInArrow(place, ", ".join([*[f"`{c}` {t}" for c, t in rows.dtypes], "region int"]))
+
+
+def _in_cells(x: np.ndarray) -> np.ndarray:
+    """Places of neighbouring points, a cell in each row; places beyond the last point repeat the first ones."""
+    halvings = max(0, math.ceil(math.log2(len(x) / CELL_POINTS)))
+    place = np.arange(-(-len(x) // 2**halvings) << halvings)
+    for done in range(halvings):
+        cells = place.reshape(1 << done, -1)
+        own = x[cells % len(x)]
+        side = np.take_along_axis(own, (own.max(axis=1) - own.min(axis=1)).argmax(axis=1)[:, None, None], axis=2)[:, :, 0]
+        place = np.take_along_axis(cells, np.argpartition(side, cells.shape[1] // 2, axis=1), axis=1)
+    return place.reshape(1 << halvings, -1)
 
-    kind = dict(rows.dtypes)[tag]
-    schema = ", ".join([*[f"{c} long" for c in cells], f"{block} binary", f"{block}_tags array<{kind}>"])
-    order = [*cells, *axes]
-    return rows.select(*order, tag).repartitionByRange(*order).sortWithinPartitions(*order, tag).mapInArrow(pack, schema)
 
+def _gaps(low: np.ndarray, high: np.ndarray, lows: np.ndarray, highs: np.ndarray) -> np.ndarray:
+    """Squared distances from a box to others, rounded down amply."""
+    return np.square(np.maximum(np.maximum(lows - high, low - highs), 0)).sum(axis=-1) * (1 - 1e-12)
 
-def _nearest_in_blocks(pairs: DataFrame, dim: int, k: int, id_kind: str, tag_kind: str) -> DataFrame:
-    """``id, distance_sq, tag``: for every asking point of a pair of blocks its nearest ``k`` entries there."""
+
+def _search(x: np.ndarray, limit: np.ndarray, y: np.ndarray, rank: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """For groups of asking points: their places, and row, entry and squared distance of the ``k`` nearest within the limit."""
+    groups, cells = _in_cells(x), _in_cells(y)
+    entries = y[cells % len(y)]
+    low, high = entries.min(axis=1), entries.max(axis=1)
+    repeated = np.where(cells < len(y), 0.0, np.inf)
+    # enough cells for k entries, and a few more for a close bound
+    enough = min(len(cells), -(-k // max(1, cells.shape[1] - 1)) + 3)
+    for group in groups:
+        group = group[group < len(x)]
+        own, bound = x[group], limit[group]
+        gap = _gaps(own.min(axis=0), own.max(axis=0), low, high)
+        first = np.argpartition(gap, enough - 1)[:enough]
+        away = squared_distances(own, entries[first].reshape(-1, x.shape[1])) + repeated[first].ravel()
+        if away.shape[1] >= k:
+            bound = np.minimum(bound, np.partition(away, k - 1, axis=1)[:, k - 1])
+        near = np.flatnonzero(gap <= bound.max())
+        away = squared_distances(own, entries[near].reshape(-1, x.shape[1]))
+        row, column = np.nonzero(away <= bound[:, None])
+        away, entry = away[row, column], cells[near].ravel()[column]
+        order = np.lexsort((rank[entry % len(y)], away, row))
+        order = order[entry[order] < len(y)]
+        ranked = row[order]
+        order = order[np.arange(len(order)) - np.searchsorted(ranked, ranked) < k]
+        yield group, row[order], entry[order], away[order]
+
+
+def _found_in_blocks(pairs: DataFrame, axes: Sequence[str], k: int, kinds: tuple[str, str], regions: Regions | None = None, crowded: frozenset[int] = frozenset()) -> DataFrame:
+    """``id, axes..., reach, found, visits`` for every asking point of ``region, asking, asking_tags, entries, entries_tags``.
+
+    ``found`` holds its nearest entries there, ``reach`` the squared distance
+    of the k-th, and ``visits`` the other regions within it (its own, as
+    ``-1 - region``, if that has more blocks); without ``regions`` it stays empty.
+    """
+    dim = len(axes)
+    names = ["id", *axes, "reach", "found", "visits"]
+
+    def others(home: int, x: np.ndarray, reach: np.ndarray) -> list[list[int]]:
+        near = np.flatnonzero(_gaps(x.min(axis=0), x.max(axis=0), regions.low, regions.high) <= reach.max())
+        near = near[near != home]
+        again = [-1 - home] if home in crowded else []
+        within = _gaps(x[:, None], x[:, None], regions.low[near], regions.high[near]) <= reach[:, None]
+        return [again + near[w].tolist() for w in within] if again or within.any() else [[]] * len(x)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for asking, ids, entries, tags in zip(*batch.columns, strict=True):
-                x = np.frombuffer(asking.as_buffer(), float).reshape(-1, dim)
-                y = np.frombuffer(entries.as_buffer(), float).reshape(-1, dim)
-                step = max(1, DISTANCES_AT_ONCE // len(y))
-                for start in range(0, len(x), step):
-                    part = x[start : start + step]
-                    away = sum(np.square(part[:, i : i + 1] - y[:, i]) for i in range(dim))
-                    # of equally distant entries, which are sorted by tag within a place, all that could count are kept
-                    least = np.partition(away, k - 1, axis=1)[:, k - 1 : k] if len(y) > k else np.inf
-                    row, column = np.nonzero(away <= least)
-                    yield pa.RecordBatch.from_arrays([ids.values.take(pa.array(row + start)), pa.array(away[row, column]), tags.values.take(pa.array(column))], ["id", "distance_sq", "tag"])
+            for region, asking, ids, block, tags in zip(*batch.columns, strict=True):
+                home = region.as_py()
+                x = np.frombuffer(asking.as_buffer(), float).reshape(-1, dim + 1)
+                x, limit = x[:, :dim], x[:, dim]
+                places, sizes, entries, distances, reaches, visits = [], [], [], [], [], []
+                if block.is_valid:
+                    y = np.frombuffer(block.as_buffer(), float).reshape(-1, dim)
+                    rank = pc.rank(tags.values, tiebreaker="dense").to_numpy()
+                    found = _search(x, limit, y, rank, k)
+                else:
+                    none = np.zeros(0, np.int64)
+                    found = iter([(np.arange(len(x)), none, none, np.zeros(0))])
+                for group, row, entry, away in found:
+                    size = np.bincount(row, minlength=len(group))
+                    reach = limit[group].copy()
+                    full = size == k
+                    reach[full] = away[np.cumsum(size)[full] - 1]
+                    visits += others(home, x[group], reach) if regions else [[]] * len(group)
+                    for held, part in zip((places, sizes, entries, distances, reaches), (group, size, entry, away, reach), strict=True):
+                        held.append(part)
+                place = np.concatenate(places)
+                tag = tags.values.take(pa.array(np.concatenate(entries))) if block.is_valid else pa.nulls(0, batch.column(4).type.value_type)
+                hits = pa.StructArray.from_arrays([pa.array(np.concatenate(distances)), tag], ["distance_sq", "tag"])
+                hits = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *np.concatenate(sizes)]), pa.int32()), hits)
+                columns = [ids.values.take(pa.array(place)), *[pa.array(c) for c in x[place].T], pa.array(np.concatenate(reaches)), hits, pa.array(visits, pa.list_(pa.int32()))]
+                yield pa.RecordBatch.from_arrays(columns, names)
+
+    schema = ", ".join([f"id {kinds[0]}", *[f"{a} double" for a in axes], "reach double", f"found array<struct<distance_sq: double, tag: {kinds[1]}>>", "visits array<int>"])
+    return pairs.select("region", "asking", "asking_tags", "entries", "entries_tags").mapInArrow(search, schema)
 
-    return pairs.mapInArrow(search, f"id {id_kind}, distance_sq double, tag {tag_kind}")
+
+def nearest_lists(asking: DataFrame, entries: DataFrame, axes: Sequence[str], k: int) -> DataFrame:
+    """``id, found`` for every asking point: its ``k`` nearest entries as ``distance_sq, tag``, the nearest first.
+
+    See ``nearest_entries``.
+    """
+    kinds = dict(asking.dtypes)["id"], dict(entries.dtypes)["tag"]
+    regions = _cut_space(entries, axes)
+    blocks = written(_packed(_placed(entries.select(*axes, "tag"), axes, regions), axes, "entries"), "entries")
+    crowded = frozenset(r["region"] for r in blocks.where("number > 0").select("region").distinct().collect())
+
+    asked = _placed(asking.select(*axes, F.col("id").alias("tag"), F.lit(math.inf).alias("reach")), axes, regions)
+    pairs = _packed(asked, [*axes, "reach"], "asking").drop("number").join(blocks.where("number = 0"), "region", "left")
+    near = written(_found_in_blocks(pairs, axes, k, kinds, regions, crowded), "neighbours")
+
+    visits = near.select(*axes, "reach", F.col("id").alias("tag"), F.explode("visits").alias("region"))
+    again = _packed(visits, [*axes, "reach"], "asking").select(F.col("region").alias("visit"), "asking", "asking_tags")
+    again = again.withColumn("region", F.when(F.col("visit") < 0, -1 - F.col("visit")).otherwise(F.col("visit")))
+    pairs = again.join(blocks, "region").where("visit >= 0 OR number > 0")
+    more = _found_in_blocks(pairs, axes, k, kinds).where(F.size("found") > 0)
+    open_lists = near.where(F.size("visits") > 0).select("id", "found").union(more.select("id", "found"))
+    merged = open_lists.groupBy("id").agg(F.slice(F.array_sort(F.flatten(F.collect_list("found"))), 1, k).alias("found"))
+    return near.where(F.size("visits") == 0).select("id", "found").union(merged)
 
 
 def nearest_entries(asking: DataFrame, entries: DataFrame, axes: Sequence[str], k: int) -> DataFrame:
@@ -80,44 +252,7 @@ def nearest_entries(asking: DataFrame, entries: DataFrame, axes: Sequence[str],
 
     ``asking`` has ``id`` (unique) and ``entries`` has ``tag``, both with
     finite coordinates ``axes``.  Distances are squared Euclidean ones; of
-    equally distant entries the smaller tag comes first.  Points that ask are
-    best found among the entries or near them: each group of them that has no
-    ``k`` entries around reads those of a wide area.
+    equally distant entries the smaller tag comes first.
     """
-    dim = len(axes)
-    cells = [f"c{i}" for i in range(dim)]
-    both = asking.select(*axes).union(entries.select(*axes))
-    ends = both.agg(*[f(x) for x in axes for f in (F.min, F.max)]).first()
-    kinds = dict(asking.dtypes)["id"], dict(entries.dtypes)["tag"]
-    largest = max([abs(v) for v in ends if v is not None], default=0.0)
-    spread = max([high - low for low, high in zip(ends[::2], ends[1::2], strict=True) if low is not None], default=0.0)
-    if not math.isfinite(spread):
-        raise ValueError("coordinates are too far apart")
-    last = max(spread, largest * 2.0**-40, 1e-300) * 1.001
-    first, rounds = last, 0
-
-    def crowd(width: float) -> int:
-        return entries.groupBy(*_cells(axes, width)).count().agg(F.max("count")).first()[0] or 0
-
-    while first / 16 > largest / MOST_CELLS and crowd(first) > CROWD:
-        first, rounds = first / 16, rounds + 2
-
-    done = []
-    step = F.col("i")
-    around = [F.floor(step / 3**i) % 3 - 1 for i in range(dim)]
-    by_distance = Window.partitionBy("id").orderBy("distance_sq", "tag")
-    for number in range(rounds + 1):
-        width = first * 4**number
-        blocks = _packed(entries.select(*_cells(axes, width), *axes, "tag"), axes, "entries", "tag")
-        near = asking.select("id", *axes, *_cells(axes, width), F.explode(F.sequence(F.lit(0), F.lit(3**dim - 1))).alias("i"))
-        near = near.select("id", *axes, *[(F.col(c) + a).cast("long").alias(c) for c, a in zip(cells, around, strict=True)])
-        pairs = _packed(near, axes, "asking", "id").join(blocks, cells).select("asking", "asking_tags", "entries", "entries_tags")
-        found = _nearest_in_blocks(pairs, dim, k, *kinds).withColumn("place", F.row_number().over(by_distance)).where(F.col("place") <= k)
-        found = written(found.select("id", "place", "distance_sq", "tag"), "neighbours")
-        if number == rounds:
-            done.append(found)
-            break
-        sure = found.where((F.col("place") == k) & (F.col("distance_sq") <= width * width)).select("id")
-        done.append(found.join(sure, "id", "left_semi"))
-        asking = written(asking.join(sure, "id", "left_anti"), "asking")
-    return reduce(DataFrame.union, done)
+    found = nearest_lists(asking, entries, axes, k).select("id", F.posexplode("found").alias("place", "entry"))
+    return found.select("id", (F.col("place") + 1).alias("place"), "entry.distance_sq", "entry.tag")

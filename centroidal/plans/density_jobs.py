@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from centroidal.operators.density import density_clusters
-from centroidal.operators.neighbours import nearest_entries
+from centroidal.operators.neighbours import nearest_lists
 from centroidal.operators.validation import invalid_points, valid_points
 from centroidal.plans.common import DIM, load_points, load_valid_points
 from centroidal.session import join_path, new_work_dir
@@ -44,10 +44,16 @@ def isolation_scores(points: DataFrame, neighbour: int = 10) -> DataFrame:
     rows = written(points.select("point_id", *coordinates).distinct(), "points")
     vectors = written(rows.groupBy(*axes).agg(F.min("point_id").alias("id"), F.count("*").alias("n")), "vectors")
     # Each vector stands for n points, itself for n - 1 others.
-    nearest = nearest_entries(vectors.select("id", *axes), vectors.select(*axes, F.col("n").alias("tag")), axes, neighbour + 1)
-    so_far = F.sum("tag").over(Window.partitionBy("id").orderBy("place"))
-    reached = nearest.withColumn("others", so_far - 1).where(F.col("others") >= neighbour)
-    scores = vectors.join(reached.groupBy("id").agg(F.sqrt(F.min("distance_sq")).alias("isolation")), "id", "left")
+    nearest = nearest_lists(vectors.select("id", *axes), vectors.select(*axes, F.col("n").alias("tag")), axes, neighbour + 1)
+    start = F.struct(F.lit(-1).cast("long").alias("others"), F.lit(None).cast("double").alias("reached"))
+
+    def add(so_far: Column, entry: Column) -> Column:
+        others = so_far["others"] + entry["tag"]
+        reached = F.coalesce(so_far["reached"], F.when(others >= neighbour, entry["distance_sq"]))
+        return F.struct(others.alias("others"), reached.alias("reached"))
+
+    reached = nearest.select("id", F.sqrt(F.aggregate("found", start, add)["reached"]).alias("isolation"))
+    scores = vectors.join(reached, "id", "left")
     return rows.join(scores.select(*axes, "isolation"), axes).select("point_id", "isolation")
 
 

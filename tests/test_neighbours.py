@@ -57,6 +57,21 @@ def test_ties_go_to_the_smaller_tag(spark):
     assert got == {("a", 1): ("m", 1.0), ("a", 2): ("n", 1.0), ("b", 1): ("far", 100.0), ("b", 2): ("n", 2401.0)}
 
 
+def test_many_regions_in_as_few_rounds_as_one(spark, monkeypatch):
+    steps = []
+    monkeypatch.setattr(neighbours, "written", lambda df, purpose, write=neighbours.written: steps.append(purpose) or write(df, purpose))
+    monkeypatch.setattr(neighbours, "CROWD", 15)
+    draw = np.random.default_rng(9)
+    y = np.vstack([draw.integers(0, 12, size=(300, 2)), [[1e7, 0], [0, -1e7]]]).astype(float)
+    x = np.vstack([draw.integers(-3, 15, size=(80, 2)), [[9e6, 5]]]).astype(float)
+    asking = spark.createDataFrame([(i, *v) for i, v in enumerate(x.tolist())], "id long, x double, y double")
+    entries = spark.createDataFrame([(f"t{i}", *v) for i, v in enumerate(y.tolist())], "tag string, x double, y double")
+    got = sorted(tuple(r) for r in nearest_entries(asking, entries, ["x", "y"], 3).collect())
+    away = [sorted((float(np.square(a - b).sum()), f"t{j}") for j, b in enumerate(y))[:3] for a in x]
+    assert got == [(i, place, *entry) for i, own in enumerate(away) for place, entry in enumerate(own, 1)]
+    assert steps == ["entries", "neighbours"]
+
+
 def test_density_job_writes_all_points(spark, tmp_path):
     rows = [(i, [i / 10, 0.0, 0.0]) for i in range(12)] + [(50, [99.0, 0.0, 0.0]), (60, [1.0]), (61, [None, 1.0, 1.0])]
     out = run_density_clusters_job(spark.createDataFrame(rows, POINT), str(tmp_path / "out"))
