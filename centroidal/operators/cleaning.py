@@ -149,8 +149,10 @@ def parse_records(
     finite = is_finite(values[0])
     for v in values[1:]:
         finite = finite & is_finite(v)
+    # Filters stay above an explode.  Below, every use of a field would cut the line again,
+    # and make it again where it is itself a cleaned record.
     out = (
-        lines.withColumn("_fields", _head(F.col(value_col), positions))
+        lines.withColumn("_fields", F.explode(F.array(_head(F.col(value_col), positions))))
         .filter(_numeric(fields, positions))
         .filter(finite)
         .withColumn(features_col, F.array(*values))

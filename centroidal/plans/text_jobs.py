@@ -14,7 +14,7 @@ from centroidal.operators.kmeans import KMeansResult, kmeans_fit, kmeans_sweep
 from centroidal.operators.seeding import distinct_seed_rows, sample_rows
 from centroidal.plans.common import MAX_ITER, parse_k_values
 from centroidal.session import join_path
-from centroidal.sources.sinks import read_text, write_partitioned, write_table, write_whole
+from centroidal.sources.sinks import read_text, write_partitioned, write_table, write_whole, written
 from centroidal.sources.text import parse_point_lines, read_points
 
 TOL = 1e-3
@@ -66,7 +66,8 @@ def run_sweep_text_job(
     ks = sorted(r["k"] for r in parse_k_values(read_text(spark, k_path)).collect())
     if not ks:
         raise ValueError("the list of cluster counts is empty")
-    points = read_points(spark, points_path)
+    # The text is parsed once, not for every k.
+    points = written(read_points(spark, points_path), "text-points")
     lines = numbered_lines(read_text(spark, points_path))
     seeds = [v for _, v in distinct_seed_rows(lines, ks[-1], seed, "line_key", dim=_dimension(points))]
     if len(seeds) < ks[-1]:
