@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from centroidal.functions.vectors import coord_names, md5_rank
 from centroidal.operators.lloyd import PointSet, Vector, in_cells, lloyd, squared_distances
 from centroidal.operators.seeding import DEFAULT_SEED, RANK_DIGITS
-from centroidal.session import persist
 from centroidal.sources.sinks import written
 
 
@@ -70,8 +69,7 @@ def _cut_blocks(points: PointSet, cuts: Sequence[Cut]) -> PointSet:
                     yield pa.RecordBatch.from_arrays([pa.array([ordered.tobytes()]), pa.array([p], pa.int32()), pa.array([cells.tobytes()])], ["block", "part", "cells"])
 
     after = copy.copy(points)
-    after.df = persist(points.df.mapInArrow(run, "block binary, part int, cells binary"))
-    after.df.count()
+    after.keep(points.df.mapInArrow(run, "block binary, part int, cells binary"))
     points.unpersist()
     return after
 

@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from centroidal.operators.lloyd import squared_distances
+from centroidal.operators.regions import Regions, cut_space, whole_space
 from centroidal.sources.sinks import written
 
 #: Most entries or asking points in a packed block.
@@ -36,51 +36,13 @@ MOST_HALVINGS = 14
 CELL_POINTS = 32
 
 
-@dataclass
-class Regions:
-    """Halvings of space: ``side`` and ``value`` by node, and the box of every region."""
-
-    halvings: int
-    side: np.ndarray
-    value: np.ndarray
-    low: np.ndarray
-    high: np.ndarray
-
-    def of(self, x: np.ndarray) -> np.ndarray:
-        """The region that holds each point."""
-        node = np.ones(len(x), np.int64)
-        for _ in range(self.halvings):
-            node = 2 * node + (x[np.arange(len(x)), self.side[node]] > self.value[node])
-        return node - (1 << self.halvings)
-
-
 def _cut_space(entries: DataFrame, axes: Sequence[str]) -> Regions:
     total = entries.count()
     halvings = min(MOST_HALVINGS, max(0, math.ceil(math.log2(max(total, 1) / CROWD))))
-    count = 1 << halvings
-    regions = Regions(halvings, np.zeros(count, np.int64), np.full(count, np.inf), np.full((count, len(axes)), -np.inf), np.full((count, len(axes)), np.inf))
     if not halvings:
-        return regions
-    sample = entries.select(*axes).sample(min(1.0, SAMPLED * count / total), seed=1).toArrow()
-    parts = {1: np.column_stack([c.to_numpy() for c in sample.columns])}
-    for node in range(1, count):
-        x = parts.pop(node)
-        span = count >> node.bit_length() - 1
-        first = node * span - count
-        side, value = 0, np.inf
-        if len(x) > 1:
-            side = int(np.argmax(x.max(axis=0) - x.min(axis=0)))
-            own = x[:, side]
-            value = np.partition(own, (len(own) - 1) // 2)[(len(own) - 1) // 2]
-            if value == own.max():
-                value = own[own < value].max(initial=-np.inf)
-                value = value if value > -np.inf else np.inf
-        regions.side[node], regions.value[node] = side, value
-        regions.high[first : first + span // 2, side] = value
-        regions.low[first + span // 2 : first + span, side] = value
-        left = x[:, side] <= value
-        parts[2 * node], parts[2 * node + 1] = x[left], x[~left]
-    return regions
+        return whole_space(0, len(axes))
+    sample = entries.select(*axes).sample(min(1.0, SAMPLED * 2**halvings / total), seed=1).toArrow()
+    return cut_space(np.column_stack([c.to_numpy() for c in sample.columns]), halvings)
 
 
 def _packed(rows: DataFrame, numbers: Sequence[str], block: str) -> DataFrame:

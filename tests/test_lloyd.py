@@ -221,3 +221,37 @@ def test_only_points_near_borders_are_compared(monkeypatch):
         assert row["n"] == weight[own].sum()
         sums = (points[own, :3] * weight[own, None]).sum(axis=0)
         np.testing.assert_allclose([row["s0"], row["s1"], row["s2"], row["sse"]], [*sums, (away.min(axis=1) * weight)[own].sum()], rtol=1e-9, atol=1e-6)
+
+
+def test_a_pass_reads_only_blocks_near_borders(spark, monkeypatch):
+    monkeypatch.setattr(lloyd_module, "REGION_POINTS", 64)
+    draw = np.random.default_rng(5)
+    x = np.concatenate([draw.normal(size=(4_000, 3)), draw.normal(size=(4_000, 3)) + [9, 0, 0], np.ones((1_000, 3))])
+    rows = spark.createDataFrame([(v, i % 2) for i, v in enumerate(x.tolist())], "features array<double>, half int").repartition(3)
+    centers = [(0.0, 0.0, 0.0), (5.0, 1.0, 0.0), (9.0, 0.0, 0.0)]
+    points = PointSet(rows, 3, part_col="half")
+    read = []
+    kernel = lloyd_module._add_blocks
+
+    def noted(*given):
+        totals, near_border = kernel(*given)
+        read.append(len(near_border))
+        return totals, near_border
+
+    monkeypatch.setattr(lloyd_module, "_add_blocks", noted)
+    try:
+        found = lloyd(points, {0: centers, 1: centers, 2: centers[:1]}, tol=1e-3, max_iter=5, parts={0: 0, 1: 1})
+        assert len(points.ids) > 100
+        assert 0 < max(read) < len(points.ids) / 2
+    finally:
+        points.unpersist()
+    for key, own in {0: x[::2], 1: x[1::2]}.items():
+        now = np.array(centers)
+        for _ in range(found[key].iterations):
+            label = lloyd_module.squared_distances(own, now).argmin(axis=1)
+            now = np.array([own[label == c].mean(axis=0) for c in range(3)])
+        np.testing.assert_allclose(found[key].centers, now, rtol=1e-9, atol=1e-9)
+        away = lloyd_module.squared_distances(own, now)
+        assert found[key].final_counts == np.bincount(away.argmin(axis=1)).tolist()
+        assert found[key].final_sse == pytest.approx(away.min(axis=1).sum())
+    np.testing.assert_allclose(found[2].centers[0], x.mean(axis=0), rtol=1e-9, atol=1e-9)
